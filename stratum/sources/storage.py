@@ -124,3 +124,56 @@ class Warehouse:
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
+
+
+# -- in-place style changes, each written as a new version ------------------------------
+def rewrite(wh: Warehouse, layer: str, table: str, transform) -> DataFrame:
+    """Replace a table by ``transform(current rows)``; the old version stays until the new commits."""
+    return wh.full_refresh(transform(wh.read(layer, table)), layer, table)
+
+
+def delete_where(wh: Warehouse, layer: str, table: str, cond) -> DataFrame:
+    """Remove rows where ``cond`` is true; rows where it is NULL stay."""
+    from pyspark.sql import functions as F
+
+    return rewrite(wh, layer, table, lambda df: df.where(~F.coalesce(cond, F.lit(False))))
+
+
+def update_where(wh: Warehouse, layer: str, table: str, assignments) -> DataFrame:
+    """Apply ``[(column, value, cond), ...]`` in order, each to the rows its ``cond`` selects."""
+    from pyspark.sql import functions as F
+
+    def apply(df: DataFrame) -> DataFrame:
+        for col, value, cond in assignments:
+            df = df.withColumn(col, F.when(F.coalesce(cond, F.lit(False)), value).otherwise(F.col(col)))
+        return df
+
+    return rewrite(wh, layer, table, apply)
+
+
+def retype_columns(wh: Warehouse, layer: str, table: str, types) -> DataFrame:
+    """Change declared column types: ``{column: (spark_type, max_chars or None)}``.
+
+    Text longer than ``max_chars`` keeps its first ``max_chars`` characters (a
+    lenient load: no row is rejected); the declared type is kept in the column
+    metadata as ``declared_type``.
+    """
+    from pyspark.sql import functions as F
+
+    def apply(df: DataFrame) -> DataFrame:
+        cols = []
+        for name in df.columns:
+            if name not in types:
+                cols.append(F.col(name))
+                continue
+            spark_type, max_chars = types[name]
+            c = F.col(name)
+            if max_chars is not None:
+                c = F.substring(c, 1, max_chars)
+                declared = f"varchar({max_chars})"
+            else:
+                declared = spark_type
+            cols.append(c.try_cast(spark_type).alias(name, metadata={"declared_type": declared}))
+        return df.select(*cols)
+
+    return rewrite(wh, layer, table, apply)
