@@ -1,8 +1,9 @@
 """Approximate profiling that stays cheap on full-size tables.
 
-Distinct counts use Spark's HyperLogLog++ sketch (``approx_count_distinct``),
-which merges fixed-size sketches instead of shuffling values.  Sketches are
-not exact at small cardinalities, so values whose estimate is small are then
+Distinct counts use Spark's HyperLogLog sketch aggregate (``hll_sketch_agg``,
+Apache DataSketches), which merges compact, bounded-size sketches instead of
+shuffling values and stays in sparse mode for small groups.  Sketches are not
+exact at small cardinalities, so values whose estimate is small are then
 counted exactly: a second pass restricted to those low-cardinality columns or
 groups, whose distinct sets are bounded by the estimate.
 """
@@ -11,20 +12,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-DEFAULT_RSD = 0.01
+# log2 of the sketch's register count: 2^16 registers give a relative
+# standard error of about 0.4%, 2^14 about 0.8%.
+COLUMN_LG_K = 16
+GROUP_LG_K = 14
 # Estimates at or below this are recounted exactly (well above the 1,000
 # distinct values that must be exact, given a 1% standard error).
 EXACT_BELOW = 2_000
 
 
+_SKETCHABLE = (T.IntegerType, T.LongType, T.StringType, T.BinaryType)
+
+
+def _sketch_input(df: DataFrame, col: str) -> Column:
+    """Sketchable form of a column: other types via their (injective) text form."""
+    c = F.col(col)
+    return c if isinstance(df.schema[col].dataType, _SKETCHABLE) else c.cast("string")
+
+
+def approx_distinct(df: DataFrame, col: str, lg_k: int) -> Column:
+    """Aggregate: estimated number of distinct non-NULL values of ``col``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(df, col), lg_k))
+
+
 def approx_column_distinct(
     df: DataFrame,
     table_name: str,
     columns: Sequence[str] | None = None,
-    rsd: float = DEFAULT_RSD,
+    lg_k: int = COLUMN_LG_K,
     exact_below: int = EXACT_BELOW,
 ) -> DataFrame:
     """``(table_name, column_name, approx_distinct, n_rows)`` per column.
@@ -36,7 +55,7 @@ def approx_column_distinct(
     cols = list(columns or df.columns)
     first = df.agg(
         F.count(F.lit(1)).alias("__n"),
-        *[F.approx_count_distinct(F.col(c), rsd).alias(c) for c in cols],
+        *[approx_distinct(df, c, lg_k).alias(c) for c in cols],
     ).first()
     n_rows = int(first["__n"])
     estimates = {c: float(first[c]) for c in cols}
@@ -55,7 +74,7 @@ def approx_distinct_by_group(
     df: DataFrame,
     group: str,
     value: str,
-    rsd: float = DEFAULT_RSD,
+    lg_k: int = GROUP_LG_K,
     exact_below: int = EXACT_BELOW,
 ) -> DataFrame:
     """``(group, approx)``: estimated distinct non-NULL ``value`` per group, exact for small groups.
@@ -65,7 +84,7 @@ def approx_distinct_by_group(
     pairs of those groups only.  The group column is compared NULL-safely, so a
     NULL group is a group of its own.
     """
-    est = df.groupBy(group).agg(F.approx_count_distinct(F.col(value), rsd).alias("__est"))
+    est = df.groupBy(group).agg(approx_distinct(df, value, lg_k).alias("__est"))
     small = est.where(F.col("__est") <= exact_below).select(F.col(group).alias("__g"))
     pairs = df.where(F.col(value).isNotNull()).select(group, value)
     exact = (
