@@ -20,8 +20,13 @@ INT_DATE_PATTERN = r"^[0-9]{8}$"
 
 
 def parse_iso_date(c: ColumnLike) -> Column:
+    """``yyyy-MM-dd`` text to a date; other layouts and impossible days give NULL.
+
+    Once the layout is checked, Spark's own date cast (a fast fixed-layout
+    parser) reads it; ``try_cast`` turns impossible days into NULL.
+    """
     col = as_col(c)
-    return F.when(col.rlike(ISO_DATE_PATTERN), F.try_to_date(col, "yyyy-MM-dd"))
+    return F.when(col.rlike(ISO_DATE_PATTERN), col.try_cast("date"))
 
 
 def invalid_text_date(c: ColumnLike) -> Column:
@@ -39,9 +44,19 @@ def parse_us_date(c: ColumnLike) -> Column:
 
 
 def parse_int_date(c: ColumnLike) -> Column:
-    """Integer ``yyyymmdd`` to a date; 0, wrong length or impossible days give NULL."""
-    s = as_col(c).cast("string")
-    return F.when(s.rlike(INT_DATE_PATTERN), F.try_to_date(s, "yyyyMMdd"))
+    """Integer ``yyyymmdd`` to a date; 0, wrong length or impossible days give NULL.
+
+    Pure integer arithmetic: eight digits means 10000101..99991231, and the day
+    must exist in its month (checked against the month's last day) before
+    ``make_date`` runs, so no text is parsed per row.
+    """
+    i = as_col(c)
+    year = F.floor(i / 10000).cast("int")
+    month = (F.floor(i / 100) % 100).cast("int")
+    day = (i % 100).cast("int")
+    shaped = (i >= 10000101) & (i <= 99991231) & (month >= 1) & (month <= 12) & (day >= 1)
+    month_end = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(shaped, F.when(day <= month_end, F.make_date(year, month, day)))
 
 
 def int_date_is_plausible(c: ColumnLike, lo: int, hi: int) -> Column:

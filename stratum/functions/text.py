@@ -17,13 +17,14 @@ def as_col(c: ColumnLike) -> Column:
 
 
 def space_trim(c: ColumnLike) -> Column:
-    """Strip leading and trailing U+0020 spaces only."""
-    return F.btrim(as_col(c), F.lit(" "))
+    """Strip leading and trailing U+0020 spaces only (Spark's ``trim`` keeps tabs, CR, U+00A0)."""
+    return F.trim(as_col(c))
 
 
 def scrub(c: ColumnLike) -> Column:
     """Remove every CR and LF anywhere in the value, then trim spaces."""
-    return space_trim(F.translate(as_col(c), "\r\n", ""))
+    no_breaks = F.replace(F.replace(as_col(c), F.lit("\r"), F.lit("")), F.lit("\n"), F.lit(""))
+    return space_trim(no_breaks)
 
 
 def upper_trim(c: ColumnLike) -> Column:

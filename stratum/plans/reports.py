@@ -37,6 +37,7 @@ from stratum.plans.silver import (
     SILVER_LOCATIONS_SQL,
     SILVER_SALES_SQL,
     SILVER_CATEGORIES_SQL,
+    PRODUCT_ORDER_SQL,
     SILVER_PRODUCTS_SQL,
     int_date_sql,
 )
@@ -100,11 +101,18 @@ def product_end_date_audit(layers: Layers) -> DataFrame:
     typed = layers.raw("crm_prd_info").select(
         "prd_id",
         "prd_key",
+        "prd_nm",
+        "prd_cost",
+        "prd_line",
         parse_iso_date("prd_start_dt").alias("prd_start_dt"),
         parse_iso_date("prd_end_dt").alias("stored_end_dt"),
     )
-    derived = derive_end_dates(typed, ["prd_key"], "prd_start_dt", ["prd_id"], "derived_end_dt")
-    return compare_end_dates(derived, "stored_end_dt", "derived_end_dt", "ends_agree")
+    tiebreak = ["prd_id", "prd_nm", "prd_cost", "prd_line", "stored_end_dt"]
+    derived = derive_end_dates(typed, ["prd_key"], "prd_start_dt", tiebreak, "derived_end_dt")
+    audit = compare_end_dates(derived, "stored_end_dt", "derived_end_dt", "ends_agree")
+    return audit.select(
+        "prd_id", "prd_key", "prd_start_dt", "stored_end_dt", "derived_end_dt", "ends_agree"
+    )
 
 
 _DATE_COLUMNS = (
@@ -460,12 +468,11 @@ ORDER BY 1 ASC
 """
 
 PRODUCT_END_DATE_AUDIT_SQL = f"""
-SELECT prd_id, prd_key, s AS prd_start_dt, e AS stored_end_dt,
-       CAST(lead(s) OVER (PARTITION BY prd_key ORDER BY s ASC NULLS FIRST, prd_id ASC NULLS FIRST)
-            - INTERVAL 1 DAY AS DATE) AS derived_end_dt,
-       e = CAST(lead(s) OVER (PARTITION BY prd_key ORDER BY s ASC NULLS FIRST, prd_id ASC NULLS FIRST)
-            - INTERVAL 1 DAY AS DATE) AS ends_agree
-FROM (SELECT *, {iso_date_sql('prd_start_dt')} AS s, {iso_date_sql('prd_end_dt')} AS e FROM crm_prd_info)
+SELECT prd_id, prd_key, s AS prd_start_dt, e AS stored_end_dt, d AS derived_end_dt, e = d AS ends_agree
+FROM (SELECT *, CAST(lead(s) OVER (PARTITION BY prd_key ORDER BY {PRODUCT_ORDER_SQL})
+                     - INTERVAL 1 DAY AS DATE) AS d
+      FROM (SELECT *, {iso_date_sql('prd_start_dt')} AS s, {iso_date_sql('prd_end_dt')} AS e
+            FROM crm_prd_info))
 """
 
 UNPARSEABLE_VALUES_SQL = " UNION ALL ".join(

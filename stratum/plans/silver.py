@@ -34,6 +34,9 @@ from stratum.rules import DEFAULT, Rules
 
 # Tie order of customer versions that share a create date (raw text, NULLs first).
 CUSTOMER_TIEBREAK = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
+# Tie order of product versions that share a start date: the id, then the other
+# loaded columns, so only identical rows remain tied (NULLs first).
+PRODUCT_TIEBREAK = ("prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt")
 
 
 def _maybe_stamp(df: DataFrame, at) -> DataFrame:
@@ -73,11 +76,11 @@ def silver_products(bronze: DataFrame, rules: Rules = DEFAULT, at=None) -> DataF
     """Split the key, clean the name, default the cost, decode the line, rebuild validity.
 
     The end date is derived among rows sharing the full source key (before it
-    is shortened), ordered by start (NULLs first) then ``prd_id``.  The
-    extract's own end date is discarded.
+    is shortened), ordered by start (NULLs first), then ``prd_id`` and the
+    other loaded columns.  The extract's own end date is discarded.
     """
     df = bronze.withColumn("prd_start_dt", F.col("prd_start_dt").cast("date"))
-    df = derive_end_dates(df, ["prd_key"], "prd_start_dt", ["prd_id"], "__end")
+    df = derive_end_dates(df, ["prd_key"], "prd_start_dt", PRODUCT_TIEBREAK, "__end")
     name = scrub("prd_nm") if rules.scrub_text else F.col("prd_nm")
     cost = F.coalesce(F.col("prd_cost"), F.lit(0)) if rules.default_null_cost else F.col("prd_cost")
     out = df.select(
@@ -210,10 +213,14 @@ FROM (
 ) WHERE rn = 1
 """
 
+PRODUCT_ORDER_SQL = (
+    f"{iso_date_sql('prd_start_dt')} ASC NULLS FIRST, prd_id ASC NULLS FIRST, prd_nm ASC NULLS FIRST, "
+    f"prd_cost ASC NULLS FIRST, prd_line ASC NULLS FIRST, {iso_date_sql('prd_end_dt')} ASC NULLS FIRST"
+)
+
 _PRODUCT_BASE_SQL = f"""
 SELECT *, {iso_date_sql('prd_start_dt')} AS s,
-       CAST(lead({iso_date_sql('prd_start_dt')}) OVER (PARTITION BY prd_key
-            ORDER BY {iso_date_sql('prd_start_dt')} ASC NULLS FIRST, prd_id ASC NULLS FIRST)
+       CAST(lead({iso_date_sql('prd_start_dt')}) OVER (PARTITION BY prd_key ORDER BY {PRODUCT_ORDER_SQL})
             - INTERVAL 1 DAY AS DATE) AS e
 FROM crm_prd_info
 """
