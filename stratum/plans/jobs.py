@@ -77,6 +77,13 @@ def load_bronze(spark, source_dir, warehouse=None) -> DataFrame:
     return P.load_bronze(spark, source_dir, _wh(spark, warehouse))
 
 
+def load_log_summary(spark, source_dir, warehouse=None) -> DataFrame:
+    """Run the bronze load and read back its log: one row per table load plus the total time."""
+    wh = _wh(spark, warehouse)
+    P.load_bronze(spark, source_dir, wh).collect()
+    return wh.read("log", "load_log")
+
+
 def country_code_update(spark, source_dir, warehouse=None) -> DataFrame:
     return P.country_code_update(spark, source_dir, _wh(spark, warehouse))
 

@@ -281,3 +281,10 @@ SELECT 'dim_customers' AS table_name, (SELECT count(*) FROM ({G.DIM_CUSTOMERS_SQ
 UNION ALL SELECT 'dim_products', (SELECT count(*) FROM ({G.DIM_PRODUCTS_SQL}))
 UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM ({G.FACT_SALES_SQL}))
 """
+
+LOAD_LOG_SUMMARY_SQL = """
+SELECT t AS table_name, 'SUCCESS' AS status
+FROM (VALUES ('crm_cust_info'), ('crm_prd_info'), ('crm_sales_details'), ('erp_cust_az12'),
+             ('erp_loc_a101'), ('erp_px_cat_g1v2')) v(t)
+UNION ALL SELECT 'TOTAL_EXECUTION', 'INFO'
+"""

@@ -63,6 +63,7 @@ CASES = [
     ("retype_location_columns", jobs.retype_location_columns, P.RETYPE_LOCATION_COLUMNS_SQL),
     ("append_sales_load", jobs.append_sales_load, P.APPEND_SALES_LOAD_SQL),
     ("load_bronze", jobs.load_bronze, P.LOAD_BRONZE_SQL),
+    ("load_log_summary", jobs.load_log_summary, P.LOAD_LOG_SUMMARY_SQL),
 ]
 
 
