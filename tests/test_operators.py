@@ -167,3 +167,15 @@ def test_approx_distinct_by_group(spark):
     out = {r.g: r.approx for r in approx_distinct_by_group(df, "g", "v").collect()}
     assert out["small"] == 50.0 and out[None] == 2.0
     assert abs(out["big"] - 30000) / 30000 < 0.05
+
+
+def test_derive_end_dates_with_a_hot_key_matches_a_window(spark):
+    from pyspark.sql import Window
+
+    rows = [("HOT" if i % 3 == 0 else f"K{i % 50}", i, dt.date(2020, 1, 1) + dt.timedelta(days=i % 400)) for i in range(3000)]
+    rows += [(None, 9001, dt.date(2020, 5, 1)), (None, 9002, None), ("HOT", 9003, None)]
+    df = spark.createDataFrame(rows, "k string, id int, s date")
+    got = {r.id: r.e for r in derive_end_dates(df, ["k"], "s", ["id"], "e").collect()}
+    w = Window.partitionBy("k").orderBy(F.col("s").asc_nulls_first(), F.col("id").asc_nulls_first())
+    want = {r.id: r.e for r in df.withColumn("e", F.date_sub(F.lead("s").over(w), 1)).collect()}
+    assert got == want
