@@ -67,13 +67,13 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
     """Customer dimension rows before numbering: CRM customers with ERP attributes.
 
     Both lookups join on the conformed customer number; unmatched customers keep
-    NULLs and a repeated lookup number multiplies the customer's rows.
+    NULLs and a repeated lookup number multiplies the customer's rows.  The
+    lookups are broadcast when their counted size allows, else salted on hot keys.
     """
     demo = demographics.select(F.col("cid").alias("__d_cid"), "bdate", "gen")
     loc = locations.select(F.col("cid").alias("__l_cid"), "cntry")
-    joined = customers.join(demo, F.col("cst_key") == F.col("__d_cid"), "left").join(
-        loc, F.col("cst_key") == F.col("__l_cid"), "left"
-    )
+    joined = left_join_checked(customers, demo, "cst_key", "__d_cid")
+    joined = left_join_checked(joined, loc, "cst_key", "__l_cid")
     return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -98,7 +98,7 @@ def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions (open end date) with their category attributes."""
     cats = categories.select(F.col("id").alias("__cat_id"), "cat", "subcat", "maintenance")
     current = products.where(F.col("prd_end_dt").isNull())
-    joined = current.join(cats, F.col("cat_id") == F.col("__cat_id"), "left")
+    joined = left_join_checked(current, cats, "cat_id", "__cat_id")
     return joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),

@@ -18,7 +18,7 @@ from stratum.functions import amount_rule_broken, parse_int_date, prefer_master,
 from stratum.functions.dates import invalid_text_date, parse_iso_date
 from stratum.operators import quality as Q
 from stratum.operators.cleanse import lookup_keys
-from stratum.operators.joins import find_orphans
+from stratum.operators.joins import find_orphans, left_join_checked
 from stratum.operators.history import compare_end_dates, derive_end_dates
 from stratum.operators.profile import approx_column_distinct as _approx_columns
 from stratum.operators.profile import approx_distinct_by_group
@@ -208,7 +208,7 @@ def gender_reconciliation(layers: Layers) -> DataFrame:
     """Distinct (CRM gender, ERP gender, picked gender) triples; locations play no part."""
     customers = layers.silver("crm_cust_info").select("cst_key", F.col("cst_gndr").alias("crm_gender"))
     demo = layers.silver("erp_cust_az12").select(F.col("cid").alias("__cid"), F.col("gen").alias("erp_gender"))
-    joined = customers.join(demo, F.col("cst_key") == F.col("__cid"), "left")
+    joined = left_join_checked(customers, demo, "cst_key", "__cid")
     return joined.select(
         "crm_gender", "erp_gender", prefer_master("crm_gender", "erp_gender").alias("gender")
     ).distinct()

@@ -64,10 +64,12 @@ def test_scans_read_only_needed_columns(spark, sf001):
 
 
 def test_null_filters_reach_the_scan(spark, sf001):
-    text = plan_text(jobs.product_version_counts(spark, sf001))
-    assert "Scan parquet" in text
+    # rows without a customer key are dropped, so the customer join becomes an
+    # inner join and the NOT NULL filter reaches the sales scan, which reads
+    # only the columns the summary needs
     text = plan_text(jobs.customer_sales_summary(spark, sf001))
-    assert "PushedFilters" in text
+    assert "PushedFilters: [IsNotNull(sls_cust_id)]" in text
+    assert "sls_ship_dt" not in text.split("ReadSchema:")[1].split("\n")[0]
 
 
 def test_top_products_is_a_partial_top_n(spark, sf001):
