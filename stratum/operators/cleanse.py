@@ -60,3 +60,22 @@ def null_invalid_dates(df: DataFrame, cols: Iterable[str]) -> DataFrame:
 def stamp_load_time(df: DataFrame, at, name: str = "dwh_create_date") -> DataFrame:
     """Add the audit column: one value captured once per run by the caller."""
     return df.withColumn(name, F.lit(at).cast("timestamp_ntz"))
+
+
+def split_composite_key(
+    df: DataFrame, col: str, prefix_out: str, rest_out: str, prefix_len: int = 5, rest_from: int = 7
+) -> DataFrame:
+    """Split a positional key: the first ``prefix_len`` characters with '-' turned to '_',
+    and the characters from ``rest_from`` on (empty when the key is shorter).  No trimming."""
+    c = F.col(col)
+    return df.withColumns(
+        {
+            prefix_out: F.replace(F.substring(c, 1, prefix_len), F.lit("-"), F.lit("_")),
+            rest_out: F.substring(c, rest_from, 1 << 30),
+        }
+    )
+
+
+def truncate_to_date(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Datetime columns to dates (the time of day is dropped)."""
+    return df.withColumns({c: F.col(c).cast("date") for c in cols})

@@ -117,3 +117,26 @@ def find_orphans(fact: DataFrame, key_columns: Sequence[str]) -> DataFrame:
     for k in key_columns:
         cond = F.col(k).isNull() if cond is None else cond | F.col(k).isNull()
     return fact.where(cond)
+
+
+def resolve_surrogate_keys(
+    fact: DataFrame,
+    dims: Sequence[tuple],
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Swap natural keys for surrogate keys.
+
+    ``dims`` holds ``(dim, fact_key, natural_key, surrogate_key, dim_rows,
+    attributes)`` per dimension.  Each dimension contributes its surrogate key
+    and the listed attribute columns, joined with :func:`left_join_checked`; an
+    unmatched fact row keeps NULLs and several matches multiply it.  The
+    fact's natural key columns are dropped.
+    """
+    out = fact
+    for dim, fact_key, natural, surrogate, rows, attributes in dims:
+        nk = f"__nk_{surrogate}"
+        lookup = dim.select(F.col(natural).alias(nk), surrogate, *attributes)
+        out = left_join_checked(
+            out, lookup, fact_key, nk, right_rows=rows, broadcast_rows=broadcast_rows
+        ).drop(nk, fact_key)
+    return out

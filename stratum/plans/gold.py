@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions import prefer_master
-from stratum.operators.joins import DEFAULT_BROADCAST_ROWS, left_join_checked
+from stratum.operators.joins import DEFAULT_BROADCAST_ROWS, left_join_checked, resolve_surrogate_keys
+from stratum.operators.cleanse import current_versions
 from stratum.operators.keys import assign_surrogate_key
 from stratum.plans.silver import (
     SILVER_CATEGORIES_SQL,
@@ -97,7 +98,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
 def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions (open end date) with their category attributes."""
     cats = categories.select(F.col("id").alias("__cat_id"), "cat", "subcat", "maintenance")
-    current = products.where(F.col("prd_end_dt").isNull())
+    current = current_versions(products, "prd_end_dt")
     joined = left_join_checked(current, cats, "cat_id", "__cat_id")
     return joined.select(
         F.col("prd_id").alias("product_id"),
@@ -143,16 +144,6 @@ def fact_sales(
     the fact in the same join, so reports by country or category need no second
     join of the fact.
     """
-    prod = products.select(
-        F.col("product_number").alias("__p_number"),
-        "product_key",
-        *[F.col(c).alias(c) for c in product_attributes],
-    )
-    cust = customers.select(
-        F.col("customer_id").alias("__c_id"),
-        "customer_key",
-        *[F.col(c).alias(c) for c in customer_attributes],
-    )
     lines = sales.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_prd_key").alias("__prd_key"),
@@ -164,11 +155,13 @@ def fact_sales(
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
     )
-    with_product = left_join_checked(
-        lines, prod, "__prd_key", "__p_number", right_rows=products_rows, broadcast_rows=broadcast_rows
-    )
-    with_customer = left_join_checked(
-        with_product, cust, "__cust_id", "__c_id", right_rows=customers_rows, broadcast_rows=broadcast_rows
+    with_customer = resolve_surrogate_keys(
+        lines,
+        [
+            (products, "__prd_key", "product_number", "product_key", products_rows, product_attributes),
+            (customers, "__cust_id", "customer_id", "customer_key", customers_rows, customer_attributes),
+        ],
+        broadcast_rows=broadcast_rows,
     )
     extra = [*product_attributes, *customer_attributes]
     return with_customer.select(*FACT_COLUMNS, *extra)

@@ -26,7 +26,14 @@ from stratum.plans.layers import Layers
 from stratum.rules import DEFAULT, Rules
 from stratum.schemas import EXTRACTS, LOAD_LOG, SILVER
 from stratum.sources.extracts import read_extract
-from stratum.sources.storage import Warehouse, delete_where, retype_columns, update_where
+from stratum.sources.storage import (
+    Warehouse,
+    delete_where,
+    logged_load,
+    publish_view,
+    retype_columns,
+    update_where,
+)
 
 GOLD_VIEWS = ("dim_customers", "dim_products", "fact_sales")
 
@@ -50,23 +57,20 @@ def load_bronze(spark: SparkSession, source_dir: str, wh: Warehouse) -> DataFram
     """
     started = time.monotonic()
     results = {}
-    log = []
+    log: list[tuple] = []
     for name in EXTRACTS:
-        obs = Observation(f"bronze_{name}")
         try:
-            typed = B.TYPERS[name](read_extract(spark, source_dir, name)).observe(
-                obs, F.count(F.lit(1)).alias("n")
-            )
-            wh.full_refresh(typed, "bronze", name)
-            loaded = int(obs.get["n"])
-            status, message = "SUCCESS", f"{loaded} rows loaded"
+            typed = B.TYPERS[name](read_extract(spark, source_dir, name))
         except Exception as exc:  # the log records the real outcome, then the job stops
-            loaded, status, message = None, "FAILED", str(exc)[:500]
-        results[name] = [loaded, loaded, status]
-        log.append((name, _now(), status, message))
-        if status == "FAILED":
+            log.append((name, _now(), "FAILED", str(exc)[:500]))
+            append_log(wh, log)
+            raise RuntimeError(f"bronze load of {name} failed") from exc
+        try:
+            loaded = logged_load(wh, typed, "bronze", name, log)
+        except Exception as exc:
             append_log(wh, log)
-            raise RuntimeError(f"bronze load of {name} failed: {message}")
+            raise RuntimeError(f"bronze load of {name} failed") from exc
+        results[name] = [loaded, loaded, "SUCCESS"]
     kept = delete_where(
         wh, "bronze", "crm_cust_info", F.col("cst_create_date_invalid")
     ).count()
@@ -126,10 +130,9 @@ def publish_gold(spark: SparkSession, source_dir: str, wh: Warehouse, rules: Rul
     wh.full_refresh(layers.dim_customers(), "gold", "dim_customers")
     wh.full_refresh(layers.dim_products(), "gold", "dim_products")
     stored = stored_layers(spark, source_dir, wh, rules, gold=True)
-    fact = stored.fact_sales()
-    stored.dim_customers().createOrReplaceTempView("dim_customers")
-    stored.dim_products().createOrReplaceTempView("dim_products")
-    fact.createOrReplaceTempView("fact_sales")
+    publish_view(stored.dim_customers(), "dim_customers")
+    publish_view(stored.dim_products(), "dim_products")
+    publish_view(stored.fact_sales(), "fact_sales")
     counts = [spark.table(v).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(v).alias("table_name"), "n_rows") for v in GOLD_VIEWS]
     out = counts[0]
     for c in counts[1:]:

@@ -27,7 +27,12 @@ from stratum.functions import (
     within_as_of,
 )
 from stratum.functions.codes import GENDER, GENDER_SYNONYMS, MARITAL_STATUS, PRODUCT_LINE
-from stratum.operators.cleanse import drop_null_keys, stamp_load_time
+from stratum.operators.cleanse import (
+    drop_null_keys,
+    split_composite_key,
+    stamp_load_time,
+    truncate_to_date,
+)
 from stratum.operators.history import derive_end_dates, latest_per_key
 from stratum.plans.bronze import iso_date_sql, invalid_date_sql
 from stratum.rules import DEFAULT, Rules
@@ -79,14 +84,15 @@ def silver_products(bronze: DataFrame, rules: Rules = DEFAULT, at=None) -> DataF
     is shortened), ordered by start (NULLs first), then ``prd_id`` and the
     other loaded columns.  The extract's own end date is discarded.
     """
-    df = bronze.withColumn("prd_start_dt", F.col("prd_start_dt").cast("date"))
+    df = truncate_to_date(bronze, ["prd_start_dt"])
     df = derive_end_dates(df, ["prd_key"], "prd_start_dt", PRODUCT_TIEBREAK, "__end")
+    df = split_composite_key(df, "prd_key", "cat_id", "__number")
     name = scrub("prd_nm") if rules.scrub_text else F.col("prd_nm")
     cost = F.coalesce(F.col("prd_cost"), F.lit(0)) if rules.default_null_cost else F.col("prd_cost")
     out = df.select(
         "prd_id",
-        F.replace(F.substring("prd_key", 1, 5), F.lit("-"), F.lit("_")).alias("cat_id"),
-        F.substring("prd_key", 7, 1 << 30).alias("prd_key"),
+        "cat_id",
+        F.col("__number").alias("prd_key"),
         name.alias("prd_nm"),
         cost.cast("int").alias("prd_cost"),
         decode_codes("prd_line", PRODUCT_LINE).alias("prd_line"),

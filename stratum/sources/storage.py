@@ -17,7 +17,9 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 WAREHOUSE_CONF = "stratum.warehouse.dir"
 
@@ -96,8 +98,16 @@ class Warehouse:
         return f"{self.path(layer, table)}/append-after-v{(version or 0):06d}"
 
     # -- writes ----------------------------------------------------------------
-    def full_refresh(self, df: DataFrame, layer: str, table: str) -> DataFrame:
-        """Replace the table's rows with ``df`` (a new committed version) and return the stored table."""
+    def full_refresh(
+        self, df: DataFrame, layer: str, table: str, schema: StructType | None = None
+    ) -> DataFrame:
+        """Replace the table's rows with ``df`` (a new committed version) and return the stored table.
+
+        With ``schema``, columns are selected by name and cast to the declared
+        types (``try_cast``: a value that does not fit becomes NULL).
+        """
+        if schema is not None:
+            df = df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
         versions = self._versions(layer, table)
         nxt = (versions[-1] + 1) if versions else 1
         df.write.mode("errorifexists").parquet(f"{self.path(layer, table)}/v{nxt:06d}")
@@ -127,6 +137,31 @@ class Warehouse:
 
 
 # -- in-place style changes, each written as a new version ------------------------------
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose ``df`` as a named relation that later queries read with ``spark.table(name)``."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
+def logged_load(wh: Warehouse, df: DataFrame, layer: str, table: str, log_rows: list) -> int | None:
+    """Full-refresh ``table`` with ``df``, counting rows while writing, and record the outcome.
+
+    Appends ``(table, time, 'SUCCESS' | 'FAILED', message)`` to ``log_rows`` and
+    returns the row count (None when the load failed; the error is re-raised).
+    """
+    import datetime as dt
+
+    obs = Observation(f"load_{layer}_{table}")
+    try:
+        wh.full_refresh(df.observe(obs, F.count(F.lit(1)).alias("n")), layer, table)
+        n = int(obs.get["n"])
+        log_rows.append((table, dt.datetime.now().replace(microsecond=0), "SUCCESS", f"{n} rows loaded"))
+        return n
+    except Exception as exc:
+        log_rows.append((table, dt.datetime.now().replace(microsecond=0), "FAILED", str(exc)[:500]))
+        raise
+
+
 def rewrite(wh: Warehouse, layer: str, table: str, transform) -> DataFrame:
     """Replace a table by ``transform(current rows)``; the old version stays until the new commits."""
     return wh.full_refresh(transform(wh.read(layer, table)), layer, table)
@@ -134,15 +169,11 @@ def rewrite(wh: Warehouse, layer: str, table: str, transform) -> DataFrame:
 
 def delete_where(wh: Warehouse, layer: str, table: str, cond) -> DataFrame:
     """Remove rows where ``cond`` is true; rows where it is NULL stay."""
-    from pyspark.sql import functions as F
-
     return rewrite(wh, layer, table, lambda df: df.where(~F.coalesce(cond, F.lit(False))))
 
 
 def update_where(wh: Warehouse, layer: str, table: str, assignments) -> DataFrame:
     """Apply ``[(column, value, cond), ...]`` in order, each to the rows its ``cond`` selects."""
-    from pyspark.sql import functions as F
-
     def apply(df: DataFrame) -> DataFrame:
         for col, value, cond in assignments:
             df = df.withColumn(col, F.when(F.coalesce(cond, F.lit(False)), value).otherwise(F.col(col)))
@@ -158,8 +189,6 @@ def retype_columns(wh: Warehouse, layer: str, table: str, types) -> DataFrame:
     lenient load: no row is rejected); the declared type is kept in the column
     metadata as ``declared_type``.
     """
-    from pyspark.sql import functions as F
-
     def apply(df: DataFrame) -> DataFrame:
         cols = []
         for name in df.columns:
