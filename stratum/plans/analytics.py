@@ -87,6 +87,54 @@ def top_products_by_revenue(layers: Layers, n: int = 10) -> DataFrame:
     )
 
 
+def sales_by_product_line_year(layers: Layers) -> DataFrame:
+    """Lines, orders, revenue and quantity per decoded product line and order year."""
+    fact = layers.fact_sales(product_attributes=["product_line"])
+    return fact.groupBy(
+        "product_line", F.year("order_date").cast("int").alias("order_year")
+    ).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_distinct("order_number").alias("n_orders"),
+        _sum_or_null("sales_amount").alias("sales_amount"),
+        _sum_or_null("quantity").alias("quantity"),
+    )
+
+
+# Age bands (in whole years at the as-of day) used by the customer profile.
+AGE_BANDS = ((0, 25, "under 25"), (25, 35, "25-34"), (35, 50, "35-49"), (50, 65, "50-64"), (65, 200, "65 and over"))
+
+
+def customers_by_age_band(layers: Layers) -> DataFrame:
+    """Customers (dimension rows) and their revenue per age band at the as-of day.
+
+    Age is completed years at the as-of day (one less before that year's
+    birthday); a missing birthdate is the band 'unknown'.  Revenue sums the
+    customer's fact rows.
+    """
+    as_of = layers.rules.as_of
+    fact = layers.fact_sales(customer_attributes=["birthdate"])
+    b = F.col("birthdate")
+    before_birthday = (F.month(b) > as_of.month) | ((F.month(b) == as_of.month) & (F.dayofmonth(b) > as_of.day))
+    age = F.lit(as_of.year) - F.year(b) - F.when(before_birthday, 1).otherwise(0)
+    band = None
+    for lo, hi, label in AGE_BANDS:
+        cond = (age >= lo) & (age < hi)
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+    band = band.otherwise(F.lit("unknown"))
+    dims = layers.dim_customers().select("customer_key", "birthdate")
+    customers = dims.groupBy(band.alias("age_band")).agg(F.count(F.lit(1)).alias("n_customers"))
+    revenue = fact.where(F.col("customer_key").isNotNull()).groupBy(band.alias("age_band")).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        _sum_or_null("sales_amount").alias("sales_amount"),
+    )
+    return customers.join(revenue, "age_band", "full_outer").select(
+        "age_band",
+        F.coalesce("n_customers", F.lit(0)).cast("bigint").alias("n_customers"),
+        F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
+        "sales_amount",
+    )
+
+
 def product_version_counts(layers: Layers) -> DataFrame:
     return layers.silver("crm_prd_info").groupBy("cat_id", "prd_key").agg(
         F.count(F.lit(1)).alias("n_versions"),
@@ -232,3 +280,34 @@ SELECT prd_id, cat_id, prd_key, prd_nm, prd_cost, prd_line, prd_start_dt, prd_en
 FROM ({SILVER_PRODUCTS_SQL}) p
 WHERE EXISTS (SELECT 1 FROM ({SILVER_SALES_SQL}) s WHERE s.sls_prd_key = p.prd_key)
 """
+
+SALES_BY_PRODUCT_LINE_YEAR_SQL = f"""
+SELECT p.product_line, CAST(year(f.order_date) AS INTEGER) AS order_year, count(*) AS n_lines,
+       count(DISTINCT f.order_number) AS n_orders,
+       CAST(sum(f.sales_amount) AS BIGINT) AS sales_amount, CAST(sum(f.quantity) AS BIGINT) AS quantity
+FROM ({FACT_SALES_SQL}) f LEFT JOIN ({DIM_PRODUCTS_SQL}) p ON f.product_key = p.product_key
+GROUP BY 1, 2
+"""
+
+_AGE_SQL = (
+    "(2025 - year(birthdate) - CASE WHEN month(birthdate) > 1 OR (month(birthdate) = 1 "
+    "AND day(birthdate) > 1) THEN 1 ELSE 0 END)"
+)
+
+_AGE_BAND_SQL = (
+    "CASE WHEN birthdate IS NULL THEN 'unknown' "
+    + " ".join(
+        f"WHEN {_AGE_SQL} >= {lo} AND {_AGE_SQL} < {hi} THEN '{label}'" for lo, hi, label in AGE_BANDS
+    )
+    + " ELSE 'unknown' END"
+)
+
+CUSTOMERS_BY_AGE_BAND_SQL = f"""
+WITH d AS ({DIM_CUSTOMERS_SQL}),
+c AS (SELECT {_AGE_BAND_SQL} AS age_band, count(*) AS n_customers FROM d GROUP BY 1),
+r AS (SELECT {_AGE_BAND_SQL} AS age_band, count(*) AS n_lines, CAST(sum(f.sales_amount) AS BIGINT) AS sales_amount
+      FROM ({FACT_SALES_SQL}) f JOIN d ON f.customer_key = d.customer_key GROUP BY 1)
+SELECT coalesce(c.age_band, r.age_band) AS age_band, coalesce(n_customers, 0) AS n_customers,
+       coalesce(n_lines, 0) AS n_lines, sales_amount
+FROM c FULL OUTER JOIN r ON c.age_band = r.age_band
+"""

@@ -200,6 +200,8 @@ sales_by_category_month = _report(A.sales_by_category_month)
 customer_sales_summary = _report(A.customer_sales_summary)
 top_products_by_revenue = _report(A.top_products_by_revenue)
 product_version_counts = _report(A.product_version_counts)
+sales_by_product_line_year = _report(A.sales_by_product_line_year)
+customers_by_age_band = _report(A.customers_by_age_band)
 sales_repair_counts = _report(A.sales_repair_counts)
 fact_sales_point_in_time = _report(A.fact_sales_point_in_time)
 products_without_category = _report(A.products_without_category)

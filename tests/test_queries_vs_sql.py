@@ -34,6 +34,8 @@ CASES = [
     ("customer_sales_summary", jobs.customer_sales_summary, A.CUSTOMER_SALES_SUMMARY_SQL),
     ("top_products_by_revenue", jobs.top_products_by_revenue, A.TOP_PRODUCTS_BY_REVENUE_SQL),
     ("product_version_counts", jobs.product_version_counts, A.PRODUCT_VERSION_COUNTS_SQL),
+    ("sales_by_product_line_year", jobs.sales_by_product_line_year, A.SALES_BY_PRODUCT_LINE_YEAR_SQL),
+    ("customers_by_age_band", jobs.customers_by_age_band, A.CUSTOMERS_BY_AGE_BAND_SQL),
     ("sales_repair_counts", jobs.sales_repair_counts, A.SALES_REPAIR_COUNTS_SQL),
     ("fact_sales_point_in_time", jobs.fact_sales_point_in_time, A.FACT_SALES_POINT_IN_TIME_SQL),
     ("products_without_category", jobs.products_without_category, A.PRODUCTS_WITHOUT_CATEGORY_SQL),
