@@ -24,6 +24,16 @@ def assign_surrogate_key(
 ) -> DataFrame:
     """Return ``df`` with a dense ``name`` column (LongType, first) numbering rows 1..N.
 
+    See :func:`assign_surrogate_key_counted`, which also returns N.
+    """
+    return assign_surrogate_key_counted(df, name, order_by, num_partitions)[0]
+
+
+def assign_surrogate_key_counted(
+    df: DataFrame, name: str, order_by: Sequence[Column], num_partitions: int | None = None
+) -> tuple[DataFrame, int]:
+    """Number rows 1..N in ``order_by`` order; return the numbered frame and N.
+
     ``order_by`` must be a total order of the rows up to exact duplicates (add
     tie-breaking columns); exact duplicates may take either of their numbers.
     The input is materialised with ``DataFrame.checkpoint`` into the session's
@@ -50,4 +60,4 @@ def assign_surrogate_key(
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), part.cast("int") + 1)
     position = F.col(_ROW) - F.shiftleft(part, _PART_BITS)
     key = (offset + position + F.lit(1)).cast("long").alias(name)
-    return stable.select(key, *[F.col(c) for c in df.columns])
+    return stable.select(key, *[F.col(c) for c in df.columns]), running

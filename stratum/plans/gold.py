@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stratum.functions import prefer_master
 from stratum.operators.joins import DEFAULT_BROADCAST_ROWS, left_join_checked, resolve_surrogate_keys
 from stratum.operators.cleanse import current_versions
-from stratum.operators.keys import assign_surrogate_key
+from stratum.operators.keys import assign_surrogate_key_counted
 from stratum.plans.silver import (
     SILVER_CATEGORIES_SQL,
     SILVER_CUSTOMERS_SQL,
@@ -90,9 +90,16 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """Ten-column customer dimension numbered by customer id, then every other column."""
+    return dim_customers_counted(customers, demographics, locations)[0]
+
+
+def dim_customers_counted(
+    customers: DataFrame, demographics: DataFrame, locations: DataFrame
+) -> tuple[DataFrame, int]:
+    """The customer dimension and its exact row count (known from the numbering)."""
     rows = customer_rows(customers, demographics, locations)
     order = [F.col(c).asc_nulls_first() for c in CUSTOMER_COLUMNS]
-    return assign_surrogate_key(rows, "customer_key", order)
+    return assign_surrogate_key_counted(rows, "customer_key", order)
 
 
 def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -121,9 +128,14 @@ PRODUCT_ORDER = ("start_date", "product_number") + tuple(
 
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Eleven-column product dimension numbered by start date, product number, then the rest."""
+    return dim_products_counted(products, categories)[0]
+
+
+def dim_products_counted(products: DataFrame, categories: DataFrame) -> tuple[DataFrame, int]:
+    """The product dimension and its exact row count (known from the numbering)."""
     rows = product_rows(products, categories)
     order = [F.col(c).asc_nulls_first() for c in PRODUCT_ORDER]
-    return assign_surrogate_key(rows, "product_key", order)
+    return assign_surrogate_key_counted(rows, "product_key", order)
 
 
 def fact_sales(

@@ -82,26 +82,30 @@ class Layers:
     def product_rows(self) -> DataFrame:
         return G.product_rows(self.silver("crm_prd_info"), self.silver("erp_px_cat_g1v2"))
 
+    def _dimension(self, which: str) -> tuple[DataFrame, int | None]:
+        def build():
+            if which == "dim_customers":
+                return G.dim_customers_counted(
+                    self.silver("crm_cust_info"),
+                    self.silver("erp_cust_az12"),
+                    self.silver("erp_loc_a101"),
+                )
+            return G.dim_products_counted(self.silver("crm_prd_info"), self.silver("erp_px_cat_g1v2"))
+
+        built = self._once(which, build)
+        return built if isinstance(built, tuple) else (built, None)
+
     def dim_customers(self) -> DataFrame:
-        return self._once(
-            "dim_customers",
-            lambda: G.dim_customers(
-                self.silver("crm_cust_info"),
-                self.silver("erp_cust_az12"),
-                self.silver("erp_loc_a101"),
-            ),
-        )
+        return self._dimension("dim_customers")[0]
 
     def dim_products(self) -> DataFrame:
-        return self._once(
-            "dim_products",
-            lambda: G.dim_products(self.silver("crm_prd_info"), self.silver("erp_px_cat_g1v2")),
-        )
+        return self._dimension("dim_products")[0]
 
     def dim_rows(self, which: str) -> int:
-        """Exact row count of a numbered dimension (cheap: it is materialised)."""
-        dim = self.dim_customers() if which == "customers" else self.dim_products()
-        return self._once(f"{which}_rows", lambda: dim.count())
+        """Exact row count of a numbered dimension (known from numbering, else counted)."""
+        name = "dim_customers" if which == "customers" else "dim_products"
+        dim, n = self._dimension(name)
+        return n if n is not None else self._once(f"{name}_rows", lambda: dim.count())
 
     def fact_sales(self, product_attributes=(), customer_attributes=()) -> DataFrame:
         return G.fact_sales(
