@@ -162,6 +162,7 @@ def dim_products(spark, source_dir) -> DataFrame:
 def fact_sales(spark, source_dir) -> DataFrame:
     """Sales fact with surrogate keys, published with both dimensions under their names."""
     layers = _layers(spark, source_dir)
+    layers.dimensions()
     layers.dim_customers().createOrReplaceTempView("dim_customers")
     layers.dim_products().createOrReplaceTempView("dim_products")
     fact = layers.fact_sales()

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stratum.plans import bronze as B
 from stratum.plans import gold as G
 from stratum.plans import silver as S
+from stratum.plans.parallel import run_concurrently
 from stratum.rules import DEFAULT, Rules
 from stratum.sources.extracts import read_extract
 
@@ -107,7 +108,14 @@ class Layers:
         dim, n = self._dimension(name)
         return n if n is not None else self._once(f"{name}_rows", lambda: dim.count())
 
+    def dimensions(self) -> None:
+        """Number both dimensions, as two concurrent jobs when neither exists yet."""
+        missing = [d for d in ("dim_customers", "dim_products") if d not in self._memo]
+        if len(missing) == 2:
+            run_concurrently({d: (lambda d=d: self._dimension(d)) for d in missing})
+
     def fact_sales(self, product_attributes=(), customer_attributes=()) -> DataFrame:
+        self.dimensions()
         return G.fact_sales(
             self.silver("crm_sales_details"),
             self.dim_products(),

@@ -23,6 +23,7 @@ from stratum.plans import gold as G
 from stratum.plans import reports as R
 from stratum.plans import silver as S
 from stratum.plans.layers import Layers
+from stratum.plans.parallel import run_concurrently
 from stratum.rules import DEFAULT, Rules
 from stratum.schemas import EXTRACTS, LOAD_LOG, SILVER
 from stratum.sources.extracts import read_extract
@@ -51,26 +52,29 @@ def append_log(wh: Warehouse, rows: list[tuple]) -> None:
 def load_bronze(spark: SparkSession, source_dir: str, wh: Warehouse) -> DataFrame:
     """Load the six extracts into typed bronze tables, log each load, purge bad customers.
 
-    Returns ``(table_name, rows_loaded, rows_kept, status)``.  Row counts are
-    observed while the table is written (no second pass).  The purge rewrites
-    the customer table without rows whose create date was present but invalid.
+    Returns ``(table_name, rows_loaded, rows_kept, status)``.  The six loads are
+    independent and run as concurrent jobs; each logs its real outcome, and any
+    failure stops the job after all loads have ended.  Row counts are observed
+    while the table is written (no second pass).  The purge rewrites the
+    customer table without rows whose create date was present but invalid.
     """
     started = time.monotonic()
-    results = {}
     log: list[tuple] = []
-    for name in EXTRACTS:
+
+    def load(name: str) -> int:
         try:
             typed = B.TYPERS[name](read_extract(spark, source_dir, name))
-        except Exception as exc:  # the log records the real outcome, then the job stops
-            log.append((name, _now(), "FAILED", str(exc)[:500]))
-            append_log(wh, log)
-            raise RuntimeError(f"bronze load of {name} failed") from exc
-        try:
-            loaded = logged_load(wh, typed, "bronze", name, log)
         except Exception as exc:
-            append_log(wh, log)
-            raise RuntimeError(f"bronze load of {name} failed") from exc
-        results[name] = [loaded, loaded, "SUCCESS"]
+            log.append((name, _now(), "FAILED", str(exc)[:500]))
+            raise
+        return logged_load(wh, typed, "bronze", name, log)
+
+    try:
+        loaded = run_concurrently({name: (lambda n=name: load(n)) for name in EXTRACTS})
+    except Exception as exc:  # the log records the real outcome, then the job stops
+        append_log(wh, log)
+        raise RuntimeError("bronze load failed") from exc
+    results = {name: [loaded[name], loaded[name], "SUCCESS"] for name in EXTRACTS}
     kept = delete_where(
         wh, "bronze", "crm_cust_info", F.col("cst_create_date_invalid")
     ).count()
@@ -109,12 +113,15 @@ def load_silver(spark: SparkSession, wh: Warehouse, rules: Rules = DEFAULT) -> D
     """
     started = time.monotonic()
     at = _now()
-    rows = []
-    for name in EXTRACTS:
+
+    def refresh(name: str) -> int:
         model = S.MODELS[name](wh.read("bronze", name), rules, at)
         obs = Observation(f"silver_{name}")
         wh.full_refresh(model.observe(obs, F.count(F.lit(1)).alias("n")), "silver", name)
-        rows.append((name, int(obs.get["n"])))
+        return int(obs.get["n"])
+
+    counts = run_concurrently({name: (lambda n=name: refresh(n)) for name in EXTRACTS})
+    rows = [(name, counts[name]) for name in EXTRACTS]
     elapsed = int(round(time.monotonic() - started))
     append_log(wh, [("load_silver", _now(), "INFO", f"{elapsed} seconds")])
     return spark.createDataFrame(rows, "table_name string, n_rows bigint")
@@ -127,8 +134,12 @@ def publish_gold(spark: SparkSession, source_dir: str, wh: Warehouse, rules: Rul
     surrogate keys are exactly those of the published dimensions.
     """
     layers = stored_layers(spark, source_dir, wh, rules)
-    wh.full_refresh(layers.dim_customers(), "gold", "dim_customers")
-    wh.full_refresh(layers.dim_products(), "gold", "dim_products")
+    run_concurrently(
+        {
+            "dim_customers": lambda: wh.full_refresh(layers.dim_customers(), "gold", "dim_customers"),
+            "dim_products": lambda: wh.full_refresh(layers.dim_products(), "gold", "dim_products"),
+        }
+    )
     stored = stored_layers(spark, source_dir, wh, rules, gold=True)
     publish_view(stored.dim_customers(), "dim_customers")
     publish_view(stored.dim_products(), "dim_products")
@@ -161,8 +172,12 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, wh: Warehouse, rules
     load_bronze(spark, source_dir, wh).collect()
     load_silver(spark, wh, rules).collect()
     publish_gold(spark, source_dir, wh, rules).collect()
-    write_silver_quality_report(spark, source_dir, wh, rules)
-    write_gold_quality_report(spark, source_dir, wh, rules)
+    run_concurrently(
+        {
+            "silver_quality": lambda: write_silver_quality_report(spark, source_dir, wh, rules),
+            "gold_quality": lambda: write_gold_quality_report(spark, source_dir, wh, rules),
+        }
+    )
     return spark.table("fact_sales")
 
 

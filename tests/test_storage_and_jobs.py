@@ -81,7 +81,9 @@ def test_failed_stage_stops_and_keeps_earlier_tables(spark, sf001, tmp_path):
     with pytest.raises(Exception):
         P.warehouse_refresh(spark, broken, wh)
     assert wh.read("bronze", "crm_sales_details").count() == before
-    assert wh.read("log", "load_log").where("status = 'FAILED'").count() == 1
+    # every extract is missing, so each of the six concurrent loads logs its failure
+    failed = wh.read("log", "load_log").where("status = 'FAILED'")
+    assert sorted(r.table_name for r in failed.collect()) == sorted(RAW)
 
 
 def test_silver_stamps_one_time_per_run(spark, sf001):
