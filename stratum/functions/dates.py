@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from stratum.functions.text import ColumnLike, as_col
 
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-INT_DATE_PATTERN = r"^[0-9]{8}$"
 
 
 def parse_iso_date(c: ColumnLike) -> Column:

@@ -8,13 +8,12 @@ domain checks aggregate, and they combine map-side before shuffling.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratum.functions import amount_rule_broken, parse_int_date, prefer_master, untrimmed
+from stratum.functions import parse_int_date, prefer_master, untrimmed
 from stratum.functions.dates import invalid_text_date, parse_iso_date
 from stratum.operators import quality as Q
 from stratum.operators.cleanse import lookup_keys
@@ -324,6 +323,7 @@ def silver_quality_report(layers: Layers) -> DataFrame:
 
 # -- gold checks -----------------------------------------------------------------
 def dimension_key_duplicates(layers: Layers) -> DataFrame:
+    layers.dimensions()
     dc, dp = layers.dim_customers(), layers.dim_products()
     parts = []
     for table, df, col in [
