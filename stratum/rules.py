@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, replace
 
-# The fixed reference day used for "future" birthdates, so results repeat.
+# The fixed as-of day used for "future" birthdates, so results repeat.
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
 # Earliest plausible birthdate; older ones are reported by the range check.

@@ -9,7 +9,7 @@ from stratum.plans import jobs
 from stratum.plans import pipelines as P
 from stratum.plans import reports as R
 from stratum.plans import silver as S
-from tests.oracle import assert_matches, duck
+from tests.duck_sql import assert_matches, duck
 
 CASES = [
     ("bronze_customers", jobs.bronze_customers, B.BRONZE_CUSTOMERS_SQL),

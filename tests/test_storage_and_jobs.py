@@ -18,7 +18,7 @@ from stratum.sources.delimited import load_csv, load_tsv
 from stratum.sources.extracts import read_extract
 from stratum.sources.storage import Warehouse, delete_where, retype_columns, update_where
 from stratum.streaming.sales import daily_sales_totals, ingest_sales
-from tests.oracle import assert_matches, duck, rows
+from tests.duck_sql import assert_matches, duck, rows
 
 
 def fresh(spark) -> Warehouse:
