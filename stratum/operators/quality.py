@@ -122,6 +122,32 @@ def rule_counts(df: DataFrame, table_name: str, rules: Mapping[str, Column]) ->
     )
 
 
+def table_checks(
+    df: DataFrame,
+    table_name: str,
+    rules: Mapping[str, Column] | None = None,
+    domains: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """One scan of ``df`` for all its row rules and value domains.
+
+    Returns ``(check, table_name, kind, n_rows)``: for each rule the number of
+    rows where it holds (kind 'rule'), for each domain ``{check: column}`` the
+    number of distinct values with NULL counting as one (kind 'domain').
+    """
+    rules = dict(rules or {})
+    domains = dict(domains or {})
+    aggs = [F.count_if(F.coalesce(c, F.lit(False))).cast("bigint").alias(n) for n, c in rules.items()]
+    aggs += [domain_size(F.col(col)).cast("bigint").alias(n) for n, col in domains.items()]
+    names = list(rules) + list(domains)
+    kinds = ["rule"] * len(rules) + ["domain"] * len(domains)
+    triples = ", ".join(f"'{n}', '{k}', `{n}`" for n, k in zip(names, kinds))
+    return (
+        df.agg(*aggs)
+        .selectExpr(f"stack({len(names)}, {triples}) AS (check, kind, n_rows)")
+        .select("check", F.lit(table_name).alias("table_name"), "kind", F.col("n_rows").cast("bigint"))
+    )
+
+
 def count_as_check(df: DataFrame, check: str, table_name: str, kind: str = "rule") -> DataFrame:
     """Count ``df``'s rows as one report row."""
     return df.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")).select(

@@ -69,6 +69,10 @@ class Layers:
         return df
 
     # -- silver ----------------------------------------------------------------
+    @property
+    def reads_stored_silver(self) -> bool:
+        return self._silver_reader is not None
+
     def silver(self, name: str) -> DataFrame:
         if self._silver_reader is not None:
             return self._silver_reader(name)

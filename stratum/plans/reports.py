@@ -30,6 +30,7 @@ from stratum.plans.gold import (
     FACT_SALES_SQL,
 )
 from stratum.plans.layers import Layers
+from stratum.plans.silver import silver_sales
 from stratum.plans.silver import (
     SILVER_CUSTOMERS_SQL,
     SILVER_DEMOGRAPHICS_SQL,
@@ -261,44 +262,46 @@ def silver_quality_report(layers: Layers) -> DataFrame:
     """The sixteen silver checks: ``(check, table_name, kind, n_rows, passed)``."""
     cust = layers.silver("crm_cust_info")
     prd = layers.silver("crm_prd_info")
-    sales = layers.silver("crm_sales_details")
     demo = layers.silver("erp_cust_az12")
     loc = layers.silver("erp_loc_a101")
     cat = layers.silver("erp_px_cat_g1v2")
+    due_rule = {"due_date_plausible": Q.implausible_int_date(F.col("__raw_due"), MIN_INT_DATE, MAX_INT_DATE)}
+    order_rule = {
+        "sales_dates_ordered": Q.dates_out_of_order(
+            [("sls_order_dt", "sls_ship_dt"), ("sls_order_dt", "sls_due_dt")]
+        )
+    }
     raw_sales = layers.bronze("crm_sales_details")
+    if layers.reads_stored_silver:
+        sales = layers.silver("crm_sales_details")
+        sales_rules = [
+            Q.table_checks(raw_sales.withColumn("__raw_due", F.col("sls_due_dt")), "crm_sales_details", rules=due_rule),
+            Q.table_checks(sales, "crm_sales_details", rules=order_rule),
+        ]
+    else:
+        # raw due date carried beside the cleaned columns: one scan for both sales rules
+        sales = silver_sales(raw_sales, layers.rules, carry=(F.col("sls_due_dt").alias("__raw_due"),))
+        sales_rules = [Q.table_checks(sales, "crm_sales_details", rules={**due_rule, **order_rule})]
     rows = [
         Q.count_as_check(Q.find_bad_keys(cust, ["cst_id"]), "cust_id_unique", "crm_cust_info"),
-        Q.rule_counts(cust, "crm_cust_info", {"cust_key_trimmed": untrimmed("cst_key")}),
-        Q.domain_check(cust, "cst_marital_status", "marital_domain", "crm_cust_info"),
+        Q.table_checks(
+            cust,
+            "crm_cust_info",
+            rules={"cust_key_trimmed": untrimmed("cst_key")},
+            domains={"marital_domain": "cst_marital_status"},
+        ),
         Q.count_as_check(Q.find_bad_keys(prd, ["prd_id"]), "prd_id_unique", "crm_prd_info"),
-        Q.rule_counts(
+        Q.table_checks(
             prd,
             "crm_prd_info",
-            {
+            rules={
                 "prd_nm_trimmed": untrimmed("prd_nm"),
                 "prd_cost_valid": Q.bad_number(F.col("prd_cost")),
                 "prd_dates_ordered": F.col("prd_end_dt") < F.col("prd_start_dt"),
             },
+            domains={"prd_line_domain": "prd_line"},
         ),
-        Q.domain_check(prd, "prd_line", "prd_line_domain", "crm_prd_info"),
-        Q.rule_counts(
-            raw_sales,
-            "crm_sales_details",
-            {
-                "due_date_plausible": Q.implausible_int_date(
-                    F.col("sls_due_dt"), MIN_INT_DATE, MAX_INT_DATE
-                )
-            },
-        ),
-        Q.rule_counts(
-            sales,
-            "crm_sales_details",
-            {
-                "sales_dates_ordered": Q.dates_out_of_order(
-                    [("sls_order_dt", "sls_ship_dt"), ("sls_order_dt", "sls_due_dt")]
-                )
-            },
-        ),
+        *sales_rules,
         Q.count_as_check(
             Q.check_amount_consistency(sales, "sls_sales", "sls_quantity", "sls_price"),
             "sales_amount_consistent",
@@ -309,14 +312,14 @@ def silver_quality_report(layers: Layers) -> DataFrame:
             "bdate_range",
             "erp_cust_az12",
         ),
-        Q.domain_check(demo, "gen", "gen_domain", "erp_cust_az12"),
-        Q.domain_check(loc, "cntry", "cntry_domain", "erp_loc_a101"),
-        Q.rule_counts(
+        Q.table_checks(demo, "erp_cust_az12", domains={"gen_domain": "gen"}),
+        Q.table_checks(loc, "erp_loc_a101", domains={"cntry_domain": "cntry"}),
+        Q.table_checks(
             cat,
             "erp_px_cat_g1v2",
-            {"cat_trimmed": untrimmed("cat") | untrimmed("subcat") | untrimmed("maintenance")},
+            rules={"cat_trimmed": untrimmed("cat") | untrimmed("subcat") | untrimmed("maintenance")},
+            domains={"maintenance_domain": "maintenance"},
         ),
-        Q.domain_check(cat, "maintenance", "maintenance_domain", "erp_px_cat_g1v2"),
     ]
     return Q.finish_report(rows)
 

@@ -102,11 +102,14 @@ def silver_products(bronze: DataFrame, rules: Rules = DEFAULT, at=None) -> DataF
     return _maybe_stamp(out, at)
 
 
-def silver_sales(bronze: DataFrame, rules: Rules = DEFAULT, at=None) -> DataFrame:
+def silver_sales(
+    bronze: DataFrame, rules: Rules = DEFAULT, at=None, carry: tuple = ()
+) -> DataFrame:
     """Clean keys, convert integer dates, repair amount and price from the raw row.
 
     Both repairs read the raw amount, quantity and price of the same row in one
-    projection; no row is dropped.
+    projection; no row is dropped.  ``carry`` adds extra columns computed from
+    the raw row (for checks that need raw and cleaned values in one scan).
     """
     a, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
     out = bronze.select(
@@ -119,6 +122,7 @@ def silver_sales(bronze: DataFrame, rules: Rules = DEFAULT, at=None) -> DataFram
         repair_amount(a, q, p).alias("sls_sales"),
         F.col("sls_quantity").cast("int").alias("sls_quantity"),
         repair_price(a, q, p).alias("sls_price"),
+        *carry,
     )
     return _maybe_stamp(out, at)
 

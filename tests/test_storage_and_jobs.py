@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stratum.plans import gold as G
 from stratum.plans import jobs
 from stratum.plans import pipelines as P
+from stratum.plans import reports as R
 from stratum.plans import silver as S
 from stratum.plans.layers import Layers
 from stratum.schemas import RAW
@@ -66,7 +67,9 @@ def test_warehouse_refresh_returns_the_fact_and_reruns_identically(spark, sf001)
     assert log.where("status = 'SUCCESS'").count() == 6
     report = {r.check: r.passed for r in wh.read("reports", "gold_quality").collect()}
     assert report["customer_key_unique"] and report["product_key_unique"]
-    assert set(wh.read("reports", "silver_quality").columns) == {"check", "table_name", "kind", "n_rows", "passed"}
+    # the reports over stored tables equal the reports computed from the extracts
+    assert_matches(wh.read("reports", "silver_quality"), duck(sf001), R.SILVER_QUALITY_REPORT_SQL)
+    assert_matches(wh.read("reports", "gold_quality"), duck(sf001), R.GOLD_QUALITY_REPORT_SQL)
     P.warehouse_refresh(spark, sf001, wh)
     second = {key: bag(wh.read(*key), drop=("dwh_create_date",)) for key in first}
     assert first == second
