@@ -7,8 +7,9 @@ the dimension is broadcast only when its row count (known exactly, because
 dimensions are materialised) is under a bound; otherwise both sides are
 shuffled on ``(key, salt)``.  Keys that hold a large share of the fact rows
 (found in one pass with Spark's frequent-items sketch) and NULL keys are spread
-over ``salt_buckets`` salts on the fact side, while only the dimension rows of
-those few hot keys are replicated, so no single task receives a hot key.
+over ``salt_buckets`` salts (by default the session's shuffle partition count)
+on the fact side, while only the dimension rows of those few hot keys are
+replicated, so no single task receives a hot key.
 """
 
 from __future__ import annotations
@@ -22,7 +23,10 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 # A key is treated as hot when it may hold at least this share of the rows.
 DEFAULT_HOT_SHARE = 0.01
-DEFAULT_SALT_BUCKETS = 32
+# Fewest salts for a hot key; by default a hot key is spread over as many salts
+# as the session has shuffle partitions, so its share of the work per task
+# shrinks as the cluster's shuffle is sized up for larger data.
+MIN_SALT_BUCKETS = 8
 
 _SALT = "__salt"
 
@@ -46,7 +50,7 @@ def left_join_checked(
     *,
     right_rows: int | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    salt_buckets: int | None = None,
     hot_keys: Sequence | None = None,
     condition: Column | None = None,
 ) -> DataFrame:
@@ -63,6 +67,9 @@ def left_join_checked(
         return left.join(F.broadcast(right), on, "left")
 
     hot = list(hot_keys) if hot_keys is not None else find_hot_keys(left, left_key)
+    if salt_buckets is None:
+        partitions = left.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+        salt_buckets = max(MIN_SALT_BUCKETS, int(partitions) if partitions.isdigit() else 200)
     lk = F.col(left_key)
     spread = lk.isNull() | (lk.isin(hot) if hot else F.lit(False))
     salted_left = left.withColumn(

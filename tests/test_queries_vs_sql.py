@@ -90,3 +90,16 @@ def test_pipeline_counts(spark, sf001):
     con = duck(sf001)
     assert_matches(jobs.load_silver(spark, sf001), con, P.LOAD_SILVER_SQL)
     assert_matches(jobs.publish_gold(spark, sf001), con, P.PUBLISH_GOLD_SQL)
+
+
+def test_fact_through_salted_shuffle_joins_matches_sql(spark, odd):
+    from stratum.plans.layers import Layers
+
+    layers = Layers.from_extracts(spark, odd)
+    fact = G.fact_sales(
+        layers.silver("crm_sales_details"),
+        layers.dim_products(),
+        layers.dim_customers(),
+        broadcast_rows=0,
+    )
+    assert_matches(fact, duck(odd), G.FACT_SALES_SQL)
