@@ -196,35 +196,51 @@ def append_sales_load(spark: SparkSession, source_dir: str, wh: Warehouse, runs:
 
 MERGE_STATE = "crm_cust_info_merge_state"
 
+def _newest_first() -> list:
+    return [F.col("cst_create_date").desc_nulls_last()] + [
+        F.col(c).asc_nulls_first() for c in S.CUSTOMER_TIEBREAK
+    ]
 
-def merge_customers(wh: Warehouse, batch: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
-    """Upsert a batch of purged bronze customer rows into silver by ``cst_id``.
 
-    The merge state keeps each id's winning row as loaded (raw text), because
-    the tie order compares raw text; the silver customer table is its cleaned
-    projection.  A new id is inserted, a stored id is replaced only by a row
-    that wins under the newest-version rule, nothing is deleted, and applying a
-    batch twice changes nothing.
+def merge_customers(wh: Warehouse, batch: DataFrame) -> None:
+    """Upsert a batch of purged bronze customer rows by ``cst_id``: an append to the merge log.
+
+    The merge state keeps rows as loaded (raw text), because the tie order of
+    the newest-version rule compares raw text.  Appending costs only the batch;
+    which row of an id wins is decided when the state is read or compacted, so
+    a new id is inserted, a stored id is replaced only by a row that wins,
+    nothing is deleted, and applying a batch twice changes nothing.
     """
     incoming = batch.where(F.col("cst_id").isNotNull()).select(*B.CUSTOMER_COLUMNS, "cst_create_date")
-    if wh.exists("silver", MERGE_STATE):
-        incoming = wh.read("silver", MERGE_STATE).unionByName(incoming)
-    winners = latest_per_key(
-        incoming,
-        ["cst_id"],
-        [F.col("cst_create_date").desc_nulls_last()]
-        + [F.col(c).asc_nulls_first() for c in S.CUSTOMER_TIEBREAK],
-    )
-    state = wh.full_refresh(winners, "silver", MERGE_STATE)
+    wh.append_rows(incoming, "silver", MERGE_STATE)
+
+
+def _merge_winners(wh: Warehouse) -> DataFrame:
+    # row_number() == 1 is limited per id before the shuffle, so repeats of a hot
+    # id are reduced map-side.
+    return latest_per_key(wh.read("silver", MERGE_STATE), ["cst_id"], _newest_first())
+
+
+def compact_customer_merges(wh: Warehouse) -> DataFrame:
+    """Rewrite the merge state as one winning row per id (later appends start afresh)."""
+    return wh.full_refresh(_merge_winners(wh), "silver", MERGE_STATE)
+
+
+def merged_customers(wh: Warehouse, rules: Rules = DEFAULT, at=None) -> DataFrame:
+    """The cleaned silver customers of the current merge state."""
     flat = replace(rules, keep_latest_customer=False)
-    return wh.full_refresh(S.silver_customers(state, flat, _now()), "silver", "crm_cust_info")
+    return S.silver_customers(_merge_winners(wh), flat, at)
 
 
-def customer_merge(spark: SparkSession, wh: Warehouse, batches: Iterable[DataFrame]) -> DataFrame:
-    out = None
+def customer_merge(
+    spark: SparkSession, wh: Warehouse, batches: Iterable[DataFrame], compact: bool = True
+) -> DataFrame:
+    """Merge every batch, optionally compact the state, and store the silver customer table."""
     for b in batches:
-        out = merge_customers(wh, b)
-    return out
+        merge_customers(wh, b)
+    if compact:
+        compact_customer_merges(wh)
+    return wh.full_refresh(merged_customers(wh, DEFAULT, _now()), "silver", "crm_cust_info")
 
 
 def country_code_update(spark: SparkSession, source_dir: str, wh: Warehouse) -> DataFrame:

@@ -105,10 +105,16 @@ def test_customer_merge_any_batch_order_and_replays(spark, odd):
     expected = bag(S.silver_customers(bronze), drop=("dwh_create_date",))
     h = F.abs(F.xxhash64(*bronze.columns)) % 3
     parts = [bronze.where(h == i) for i in range(3)]
-    for order in ([0, 1, 2], [2, 0, 1, 0, 2]):
+    for order, compact in (([0, 1, 2], True), ([2, 0, 1, 0, 2], False)):
         wh = fresh(spark)
-        out = P.customer_merge(spark, wh, [parts[i] for i in order])
+        out = P.customer_merge(spark, wh, [parts[i] for i in order], compact=compact)
         assert bag(out, drop=("dwh_create_date",)) == expected
+    # compaction between batches, then replays of earlier batches
+    wh = fresh(spark)
+    P.customer_merge(spark, wh, [parts[1], parts[0]])
+    out = P.customer_merge(spark, wh, [parts[2], parts[1]], compact=False)
+    assert bag(out, drop=("dwh_create_date",)) == expected
+    assert wh.read("silver", P.MERGE_STATE).count() > out.count()  # replays sit in the log until compacted
 
 
 # Made-up customer rows for the loader tests: padding, CR inside values, quotes,
