@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from collections.abc import Iterable
 from dataclasses import replace
 
@@ -116,7 +117,7 @@ def load_silver(spark: SparkSession, wh: Warehouse, rules: Rules = DEFAULT) -> D
 
     def refresh(name: str) -> int:
         model = S.MODELS[name](wh.read("bronze", name), rules, at)
-        obs = Observation(f"silver_{name}")
+        obs = Observation(f"silver_{name}_{uuid.uuid4().hex[:8]}")
         wh.full_refresh(model.observe(obs, F.count(F.lit(1)).alias("n")), "silver", name)
         return int(obs.get["n"])
 

@@ -151,7 +151,7 @@ def logged_load(wh: Warehouse, df: DataFrame, layer: str, table: str, log_rows:
     """
     import datetime as dt
 
-    obs = Observation(f"load_{layer}_{table}")
+    obs = Observation(f"load_{layer}_{table}_{uuid.uuid4().hex[:8]}")
     try:
         wh.full_refresh(df.observe(obs, F.count(F.lit(1)).alias("n")), layer, table)
         n = int(obs.get["n"])
