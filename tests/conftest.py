@@ -35,10 +35,12 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .config("stratum.warehouse.dir", f"{scratch}/warehouse")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    # the session's shared checkpoint folder is used; a scratch one only when none is set
+    if not (session.sparkContext.getCheckpointDir() or session.conf.get("spark.checkpoint.dir", None)):
+        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
     session.stop()
