@@ -50,9 +50,10 @@ def append_log(wh: Warehouse, rows: list[tuple]) -> None:
     wh.append_rows(df, "log", "load_log")
 
 
-def load_bronze(spark: SparkSession, source_dir: str, wh: Warehouse) -> DataFrame:
+def load_bronze(spark: SparkSession, source_dir: str, wh: Warehouse, layout: str = "parquet") -> DataFrame:
     """Load the six extracts into typed bronze tables, log each load, purge bad customers.
 
+    ``layout`` names the extract files' format (``"parquet"`` or ``"csv"``).
     Returns ``(table_name, rows_loaded, rows_kept, status)``.  The six loads are
     independent and run as concurrent jobs; each logs its real outcome, and any
     failure stops the job after all loads have ended.  Row counts are observed
@@ -64,7 +65,7 @@ def load_bronze(spark: SparkSession, source_dir: str, wh: Warehouse) -> DataFram
 
     def load(name: str) -> int:
         try:
-            typed = B.TYPERS[name](read_extract(spark, source_dir, name))
+            typed = B.TYPERS[name](read_extract(spark, source_dir, name, layout))
         except Exception as exc:
             log.append((name, _now(), "FAILED", str(exc)[:500]))
             raise

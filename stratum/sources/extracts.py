@@ -10,11 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratum.schemas import RAW
+from stratum.sources.delimited import load_csv
 
 
-def read_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def read_extract(spark: SparkSession, source_dir: str, name: str, layout: str = "parquet") -> DataFrame:
+    """One extract under its declared schema.
+
+    ``layout`` is ``"parquet"`` (``<name>.parquet``) or ``"csv"`` (``<name>.csv``:
+    comma-separated, header, ``"`` quoting with doubled inner quotes, ``\\N`` for
+    NULL, LF record ends), read with :func:`stratum.sources.delimited.load_csv`.
+    """
     schema = RAW[name]
-    df = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    base = source_dir.rstrip("/")
+    if layout == "csv":
+        return load_csv(spark, f"{base}/{name}.csv", schema)
+    if layout != "parquet":
+        raise ValueError(f"unknown extract layout {layout!r}")
+    df = spark.read.parquet(f"{base}/{name}.parquet")
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

@@ -193,3 +193,15 @@ def test_published_gold_relations_share_keys(spark, sf001):
     fact = spark.table("fact_sales")
     dims = spark.table("dim_customers").select("customer_key")
     assert fact.where(F.col("customer_key").isNotNull()).join(dims, "customer_key", "left_anti").count() == 0
+
+
+def test_bronze_load_from_comma_separated_extracts(spark, odd):
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in RAW:
+        _write_comma_file(read_extract(spark, odd, name), f"{scratch}/{name}.csv")
+    from_csv, from_parquet = fresh(spark), fresh(spark)
+    a = P.load_bronze(spark, scratch, from_csv, layout="csv")
+    b = P.load_bronze(spark, odd, from_parquet)
+    assert bag(a) == bag(b)
+    for name in RAW:
+        assert bag(from_csv.read("bronze", name)) == bag(from_parquet.read("bronze", name))
