@@ -30,6 +30,7 @@ from stratum.plans.gold import (
     FACT_SALES_SQL,
 )
 from stratum.plans.layers import Layers
+from stratum.plans.parallel import run_concurrently
 from stratum.plans.silver import silver_sales
 from stratum.plans.silver import (
     SILVER_CUSTOMERS_SQL,
@@ -176,7 +177,9 @@ def invalid_date_rows(layers: Layers) -> DataFrame:
 
 
 def approx_column_distinct(layers: Layers) -> DataFrame:
-    parts = [_approx_columns(layers.raw(t), t) for t in EXTRACTS]
+    """Sketch-based distinct counts of every extract column; the six tables profile concurrently."""
+    done = run_concurrently({t: (lambda t=t: _approx_columns(layers.raw(t), t)) for t in EXTRACTS})
+    parts = [done[t] for t in EXTRACTS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
