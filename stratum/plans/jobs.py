@@ -80,7 +80,7 @@ def load_bronze(spark, source_dir, warehouse=None) -> DataFrame:
 def load_log_summary(spark, source_dir, warehouse=None) -> DataFrame:
     """Run the bronze load and read back its log: one row per table load plus the total time."""
     wh = _wh(spark, warehouse)
-    P.load_bronze(spark, source_dir, wh).collect()
+    P.load_bronze(spark, source_dir, wh)
     return wh.read("log", "load_log")
 
 
@@ -140,7 +140,7 @@ def append_sales_load(spark, source_dir, warehouse=None) -> DataFrame:
 def load_silver(spark, source_dir, warehouse=None) -> DataFrame:
     """Bronze load, then one-call refresh of the six silver tables; rows written per table."""
     wh = _wh(spark, warehouse)
-    P.load_bronze(spark, source_dir, wh).collect()
+    P.load_bronze(spark, source_dir, wh)
     return P.load_silver(spark, wh)
 
 
@@ -178,8 +178,8 @@ def preview_products(spark, source_dir) -> DataFrame:
 def publish_gold(spark, source_dir, warehouse=None) -> DataFrame:
     """Bronze load and silver refresh, then publish the star schema; rows per relation."""
     wh = _wh(spark, warehouse)
-    P.load_bronze(spark, source_dir, wh).collect()
-    P.load_silver(spark, wh).collect()
+    P.load_bronze(spark, source_dir, wh)
+    P.load_silver(spark, wh)
     return P.publish_gold(spark, source_dir, wh)
 
 

@@ -171,9 +171,9 @@ def write_gold_quality_report(
 
 def warehouse_refresh(spark: SparkSession, source_dir: str, wh: Warehouse, rules: Rules = DEFAULT) -> DataFrame:
     """Bronze load, silver refresh, gold publish and both quality reports; returns the fact."""
-    load_bronze(spark, source_dir, wh).collect()
-    load_silver(spark, wh, rules).collect()
-    publish_gold(spark, source_dir, wh, rules).collect()
+    load_bronze(spark, source_dir, wh)
+    load_silver(spark, wh, rules)
+    publish_gold(spark, source_dir, wh, rules)
     run_concurrently(
         {
             "silver_quality": lambda: write_silver_quality_report(spark, source_dir, wh, rules),
