@@ -23,8 +23,11 @@ def available_jobs() -> dict:
     for name, fn in vars(jobs).items():
         if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", "") != jobs.__name__:
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "source_dir"]:
+        params = list(inspect.signature(fn).parameters.values())
+        runnable = [p.name for p in params[:2]] == ["spark", "source_dir"] and all(
+            p.default is not inspect.Parameter.empty for p in params[2:]
+        )
+        if runnable:
             out[name] = fn
     return out
 
