@@ -19,8 +19,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is broadcast to every executor.
+# Largest dimension (in rows, and in estimated bytes) that is broadcast to every executor.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 512 * 1024 * 1024
+# Assumed width of a text value when estimating the size of a broadcast side.
+TEXT_WIDTH = 64
 # A key is treated as hot when it may hold at least this share of the rows.
 DEFAULT_HOT_SHARE = 0.01
 # Fewest salts for a hot key; by default a hot key is spread over as many salts
@@ -31,6 +34,15 @@ MIN_SALT_BUCKETS = 8
 _SALT = "__salt"
 
 
+def estimated_row_bytes(df: DataFrame) -> int:
+    """Rough in-memory width of one row: 8 bytes per fixed-width field, more for text."""
+    width = 8
+    for field in df.schema.fields:
+        name = field.dataType.typeName()
+        width += TEXT_WIDTH if name in ("string", "binary") else 8
+    return width
+
+
 def find_hot_keys(df: DataFrame, key: str, min_share: float = DEFAULT_HOT_SHARE) -> list:
     """Keys that may hold at least ``min_share`` of the rows (false positives possible).
 
@@ -58,12 +70,14 @@ def left_join_checked(
 
     ``right`` must not share column names with ``left``.  Every left row is kept
     once when nothing matches, and is multiplied by its matches otherwise.
+    ``right`` is broadcast only when its counted rows are at most
+    ``broadcast_rows`` and their estimated size at most 512 MiB.
     """
     on = left[left_key] == right[right_key]
     if condition is not None:
         on = on & condition
     n_right = right.count() if right_rows is None else right_rows
-    if n_right <= broadcast_rows:
+    if n_right <= broadcast_rows and n_right * estimated_row_bytes(right) <= DEFAULT_BROADCAST_BYTES:
         return left.join(F.broadcast(right), on, "left")
 
     hot = list(hot_keys) if hot_keys is not None else find_hot_keys(left, left_key)
