@@ -93,27 +93,35 @@ def retype_location_columns(spark, source_dir, warehouse=None) -> DataFrame:
 
 
 # -- silver -------------------------------------------------------------------------
-def _silver_job(name: str):
+def _silver_job(table: str, job_name: str, doc: str):
     def job(spark, source_dir, warehouse=None) -> DataFrame:
         wh = _wh(spark, warehouse)
-        model = _layers(spark, source_dir, DEFAULT, _run_time()).silver(name)
-        return wh.full_refresh(model, "silver", name)
+        model = _layers(spark, source_dir, DEFAULT, _run_time()).silver(table)
+        return wh.full_refresh(model, "silver", table)
 
+    job.__name__ = job.__qualname__ = job_name
+    job.__doc__ = doc
     return job
 
 
-silver_customers = _silver_job("crm_cust_info")
-silver_customers.__doc__ = "One cleaned row per customer id, newest version kept (stored)."
-silver_products = _silver_job("crm_prd_info")
-silver_products.__doc__ = "Product history with split keys and rebuilt validity (stored)."
-silver_sales = _silver_job("crm_sales_details")
-silver_sales.__doc__ = "Sales lines with clean keys, dates and repaired money (stored)."
-silver_demographics = _silver_job("erp_cust_az12")
-silver_demographics.__doc__ = "Demographics aligned with the CRM customer number (stored)."
-silver_locations = _silver_job("erp_loc_a101")
-silver_locations.__doc__ = "Locations with aligned customer numbers and country names (stored)."
-silver_categories = _silver_job("erp_px_cat_g1v2")
-silver_categories.__doc__ = "Category lookup without stray line breaks and padding (stored)."
+silver_customers = _silver_job(
+    "crm_cust_info", "silver_customers", "One cleaned row per customer id, newest version kept (stored)."
+)
+silver_products = _silver_job(
+    "crm_prd_info", "silver_products", "Product history with split keys and rebuilt validity (stored)."
+)
+silver_sales = _silver_job(
+    "crm_sales_details", "silver_sales", "Sales lines with clean keys, dates and repaired money (stored)."
+)
+silver_demographics = _silver_job(
+    "erp_cust_az12", "silver_demographics", "Demographics aligned with the CRM customer number (stored)."
+)
+silver_locations = _silver_job(
+    "erp_loc_a101", "silver_locations", "Locations with aligned customer numbers and country names (stored)."
+)
+silver_categories = _silver_job(
+    "erp_px_cat_g1v2", "silver_categories", "Category lookup without stray line breaks and padding (stored)."
+)
 
 
 def silver_customers_all_versions(spark, source_dir) -> DataFrame:
@@ -192,6 +200,7 @@ def _report(fn):
     def job(spark, source_dir) -> DataFrame:
         return fn(_layers(spark, source_dir))
 
+    job.__name__ = job.__qualname__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
 
