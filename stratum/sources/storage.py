@@ -54,6 +54,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    return _exists(spark, path)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A warehouse root holding one folder per layer (``bronze``, ``silver``, ``gold``, ...)."""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from stratum.plans.silver import silver_sales
 from stratum.schemas import RAW
+from stratum.sources.storage import path_exists
 
 
 def _lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -90,8 +91,13 @@ def daily_sales_totals(
     return current_daily_totals(spark, table_dir)
 
 
+DAILY_TOTALS = "order_date date, n_lines bigint, sales_amount bigint, quantity bigint"
+
+
 def current_daily_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     """The newest total of every order date (one row per date, NULL dates as one row)."""
+    if not path_exists(spark, table_dir):  # nothing has arrived yet
+        return spark.createDataFrame([], DAILY_TOTALS)
     log = spark.read.parquet(table_dir)
     latest = log.groupBy("order_date").agg(
         F.max_by(F.struct("n_lines", "sales_amount", "quantity"), F.col("batch_id")).alias("t")

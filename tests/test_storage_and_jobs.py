@@ -205,3 +205,10 @@ def test_bronze_load_from_comma_separated_extracts(spark, odd):
     assert bag(a) == bag(b)
     for name in RAW:
         assert bag(from_csv.read("bronze", name)) == bag(from_parquet.read("bronze", name))
+
+
+def test_daily_totals_before_anything_arrives(spark):
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    from stratum.streaming.sales import current_daily_totals
+
+    assert current_daily_totals(spark, f"{scratch}/daily").count() == 0
