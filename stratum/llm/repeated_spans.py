@@ -13,7 +13,8 @@ edge finds every repetition:
 * everything else is unique and leaves the graph after one shuffle.
 
 Copies are first settled inside each task, and one witness per task and sequence goes
-on, so that a passage found in a third of all documents makes no hot key.
+on, so that a passage found in a third of all documents makes no hot key. The same holds
+for branching: a task that sees several paths of an edge sends on two of them.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ EDGE_WORDS = 8
 #: Rows whose copies a task settles at once.
 POOL_ROWS = 1_000_000
 
-#: What is known of a row: nothing yet; it repeats; it repeats and others stand for it.
-OPEN, REPEATED, SETTLED = 0, 1, 2
+#: What is known of a row, as bits: it repeats; other rows stand for it; its edge branches.
+REPEATED, STOOD_FOR, BRANCHING = 1, 2, 4
 
 _SIGN, _MARKS, _SPANS = "__text_hash", "__marks", "__spans"
 
@@ -65,11 +66,11 @@ def remove_repeated_spans(
         lambda batches: _paths(batches, window),
         StructType(place + numbers("edge", "sequence", "start", "count", "known")),
     )
-    marks = _dealt(paths, "edge", "sequence").mapInArrow(
-        _judge_paths, StructType(place + numbers("edge", "start", "count", "known", "branching"))
+    marks = _dealt(paths, "edge").mapInArrow(
+        _judge_paths, StructType(place + numbers("start", "count", "known", "branching"))
     )
     marks = marks.groupBy("id", "sign").agg(
-        F.collect_list(F.struct("edge", "start", "count", "known", "branching")).alias(_MARKS)
+        F.collect_list(F.struct("start", "count", "known", "branching")).alias(_MARKS)
     )
     windows = _attach(keyed, marks, id_col).mapInArrow(
         lambda batches: _windows(batches, id_col, text_col, window),
@@ -86,8 +87,8 @@ def remove_repeated_spans(
 
 
 def _dealt(rows: DataFrame, *keys: str) -> DataFrame:
-    """Bring equal edges together, sorted so that equal sequences are neighbours."""
-    return rows.repartition(keys[0]).sortWithinPartitions(*keys)
+    """Bring equal keys together, sorted so that equal sequences are neighbours."""
+    return rows.repartition(*keys).sortWithinPartitions("edge", "sequence")
 
 
 def _attach(docs: DataFrame, lists: DataFrame, id_col: str) -> DataFrame:
@@ -142,11 +143,12 @@ def _paths(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
                 "known": np.zeros(len(start), np.int64),
             }
 
-    yield from _settled(found())
+    yield from _settled(found(), paths=True)
 
 
-def _settled(parts: Iterator[dict]) -> Iterator[pa.RecordBatch]:
-    """Settle copies met in one task: all but one witness per sequence are sent anywhere."""
+def _settled(parts: Iterator[dict], paths: bool) -> Iterator[pa.RecordBatch]:
+    """Settle what one task can see: all rows but one per sequence, and of paths all but two
+    per edge, are sent anywhere."""
     held: list[dict] = []
     rows = 0
 
@@ -159,8 +161,14 @@ def _settled(parts: Iterator[dict]) -> Iterator[pa.RecordBatch]:
         edge, sequence = out["edge"][order], out["sequence"][order]
         same = (edge[1:] == edge[:-1]) & (sequence[1:] == sequence[:-1])
         again, witness = order[1:][same], order[:-1][same]
-        out["known"][witness] = REPEATED
-        out["known"][again] = SETTLED
+        out["known"][witness] |= REPEATED
+        out["known"][again] = REPEATED | STOOD_FOR
+        if paths:
+            one_each = order[np.concatenate(([True], ~same))]
+            edge = out["edge"][one_each]
+            third = one_each[2:][edge[2:] == edge[:-2]]
+            out["known"][third] |= STOOD_FOR | BRANCHING
+            again = np.concatenate((again, third))
         out["edge"][again] = mix(out["edge"][again] + again.astype(np.uint64))
         out["edge"], out["sequence"] = out["edge"].view(np.int64), out["sequence"].view(np.int64)
         return pa.RecordBatch.from_arrays([pa.array(v) if isinstance(v, np.ndarray) else v for v in out.values()], names=list(out))
@@ -175,39 +183,31 @@ def _settled(parts: Iterator[dict]) -> Iterator[pa.RecordBatch]:
         yield flush()
 
 
-def _groups(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per row: what is known, whether it is first of its sequence, its sequence's and edge's number.
-
-    Settled rows stand for nothing here and form sequences of their own.
-    """
+def _judged(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per row: what is known, whether it repeats, and the number of its edge and sequence."""
     edge, sequence, known = (batch.column(c).to_numpy() for c in ("edge", "sequence", "known"))
     new_edge = np.concatenate(([True], edge[1:] != edge[:-1]))
     new = new_edge | np.concatenate(([True], sequence[1:] != sequence[:-1]))
-    return known, new, np.cumsum(new) - 1, np.cumsum(new_edge) - 1
-
-
-def _repeats(known: np.ndarray, sequence: np.ndarray) -> np.ndarray:
-    stands = known != SETTLED
-    n = np.bincount(sequence, weights=stands)
-    return ~stands | (known == REPEATED) | (n[sequence] > 1)
+    number = np.cumsum(new) - 1
+    n = np.bincount(number, weights=known & STOOD_FOR == 0)
+    return known, (known & REPEATED > 0) | (n[number] > 1), np.cumsum(new_edge) - 1, number
 
 
 def _judge_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, ["edge"]):
         if not batch.num_rows:
             continue
-        known, _, sequence, edge = _groups(batch)
-        stands = np.flatnonzero(known != SETTLED)
+        known, repeated, edge, sequence = _judged(batch)
+        stands = np.flatnonzero(known & STOOD_FOR == 0)
         one_each = stands[np.unique(sequence[stands], return_index=True)[1]]
         ways = np.bincount(edge[one_each], minlength=edge[-1] + 1)
-        branching = np.zeros(len(known), np.int64)
-        branching[one_each] = ways[edge[one_each]] > 1
-        repeated = _repeats(known, sequence)
+        branching = (known & BRANCHING > 0).astype(np.int64)
+        branching[one_each] |= ways[edge[one_each]] > 1
         keep = pa.array(np.flatnonzero(repeated | (branching > 0)))
         out = with_columns(
-            batch, ["sequence"], known=pa.array(repeated.astype(np.int64)), branching=pa.array(branching)
+            batch, ["edge", "sequence"], known=pa.array(repeated.astype(np.int64)), branching=pa.array(branching)
         ).take(keep)
-        yield out.select(["id", "sign", "edge", "start", "count", "known", "branching"])
+        yield out.select(["id", "sign", "start", "count", "known", "branching"])
 
 
 def _windows(batches: Iterator[pa.RecordBatch], id_col: str, text_col: str, window: int) -> Iterator[pa.RecordBatch]:
@@ -223,7 +223,7 @@ def _windows(batches: Iterator[pa.RecordBatch], id_col: str, text_col: str, wind
             marks = batch.column(_MARKS)
             sizes = np.diff(marks.offsets.to_numpy())
             doc = np.repeat(np.arange(batch.num_rows), sizes)
-            edge, start, count, known, branching = (marks.flatten().field(k).to_numpy() for k in range(5))
+            start, count, known, branching = (marks.flatten().field(k).to_numpy() for k in range(4))
             start = start + first[doc]
 
             # Repeated paths that touch are joined to one span.
@@ -241,9 +241,10 @@ def _windows(batches: Iterator[pa.RecordBatch], id_col: str, text_col: str, wind
             each = count[at]
             places = np.arange(each.sum()) - np.repeat(_starts(each)[:-1], each) + np.repeat(start[at], each)
             of = np.repeat(at, each)
-            hashes = np.zeros(0, np.uint64)
+            edges = hashes = np.zeros(0, np.uint64)
             if len(at):
                 words = word_hashes([w for x in split for w in x])
+                edges = short_sequences(words, min(EDGE_WORDS, window))[places]
                 hashes = Sequences(words).hash(places, places + window)
             own = np.concatenate((span_doc, doc[of]))
             begin = np.concatenate((span_start, places)) - first[own]
@@ -252,21 +253,20 @@ def _windows(batches: Iterator[pa.RecordBatch], id_col: str, text_col: str, wind
             yield {
                 "id": batch.column(id_col).take(pa.array(own)),
                 "sign": batch.column(_SIGN).take(pa.array(own)),
-                "edge": np.concatenate((anywhere, edge[of].view(np.uint64))),
+                "edge": np.concatenate((anywhere, edges)),
                 "sequence": np.concatenate((mix(anywhere + begin[: len(heads)].astype(np.uint64)), hashes)),
                 "start": begin,
                 "stop": end,
-                "known": np.concatenate((np.full(len(heads), SETTLED), np.where(known[of] > 0, REPEATED, OPEN))),
+                "known": np.concatenate((np.full(len(heads), REPEATED | STOOD_FOR), np.where(known[of] > 0, REPEATED, 0))),
             }
 
-    yield from _settled(found())
+    yield from _settled(found(), paths=False)
 
 
 def _judge_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, ["edge", "sequence"]):
         if batch.num_rows:
-            known, _, sequence, _ = _groups(batch)
-            rows = pa.array(np.flatnonzero(_repeats(known, sequence)))
+            rows = pa.array(np.flatnonzero(_judged(batch)[1]))
             yield batch.select(["id", "sign", "start", "stop"]).take(rows)
 
 

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 MEMORY_UNITS = 1_000_000
 #: Marks a unit that no space precedes.
 _BARE = "\x00"
-_OTHER_SPACE = re.compile(r"[ \n][ \n]|[^\S \n]|\A[ \n]|[ \n]\Z|\x00")
+_SPACE = re.compile(r"\s")
 
 
 class IdEncoder:
@@ -26,23 +26,35 @@ class IdEncoder:
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {}
+        # None marks what other or doubled white space leaves behind; its text is encoded whole.
+        self._known: dict[str, bytes | None] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        plain = [bool(x) and not _OTHER_SPACE.search(x) for x in texts]
         units = [
-            (_BARE + x.replace("\n", " \n " + _BARE)).split(" ") if ok else [x or ""] for x, ok in zip(texts, plain)
+            (_BARE + x.replace("\n", " \n " + _BARE)).split(" ") if x and _BARE not in x else [""] for x in texts
         ]
         if len(self._known) > MEMORY_UNITS:
             self._known.clear()
-        new = list(set().union(*(u for u, ok in zip(units, plain) if ok)).difference(self._known))
+        self._known |= {"": None, _BARE: None}
+        self._learn(set().union(*units).difference(self._known))
+        known = self._known.__getitem__
+        ids: list[bytes | None] = []
+        for own in units:
+            try:
+                ids.append(b"".join(map(known, own)))
+            except TypeError:
+                ids.append(None)
+        whole = iter(self._encoded([x or "" for x, own in zip(texts, ids) if own is None]))
+        return [next(whole) if own is None else own for own in ids]
+
+    def _learn(self, units: set[str]) -> None:
+        odd = {u for u in units if u != "\n" and _SPACE.search(u)}
+        self._known.update(dict.fromkeys(odd))
+        new = list(units - odd)
         for at in range(0, len(new), 5000):
             part = new[at : at + 5000]
             spelled = [u[1:] if u[0] == _BARE else u if u == "\n" else " " + u for u in part]
             self._known.update(zip(part, self._encoded(spelled)))
-        whole = iter(self._encoded([u[0] for u, ok in zip(units, plain) if not ok]))
-        known = self._known.__getitem__
-        return [b"".join(map(known, u)) if ok else next(whole) for u, ok in zip(units, plain)]
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
