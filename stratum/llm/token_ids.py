@@ -9,7 +9,9 @@ encoded whole.
 from __future__ import annotations
 
 import re
+import string
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -19,6 +21,7 @@ MEMORY_UNITS = 1_000_000
 #: Marks a unit that no space precedes.
 _BARE = "\x00"
 _SPACE = re.compile(r"\s")
+_MARKS = string.punctuation
 
 
 class IdEncoder:
@@ -36,7 +39,7 @@ class IdEncoder:
         if len(self._known) > MEMORY_UNITS:
             self._known.clear()
         self._known |= {"": None, _BARE: None}
-        self._learn(set().union(*units).difference(self._known))
+        joined = self._learn(set().union(*units).difference(self._known))
         known = self._known.__getitem__
         ids: list[bytes | None] = []
         for own in units:
@@ -44,17 +47,41 @@ class IdEncoder:
                 ids.append(b"".join(map(known, own)))
             except TypeError:
                 ids.append(None)
+        # Words with punctuation are too many to keep, and quickly put together again.
+        for unit in joined:
+            del self._known[unit]
         whole = iter(self._encoded([x or "" for x, own in zip(texts, ids) if own is None]))
         return [next(whole) if own is None else own for own in ids]
 
-    def _learn(self, units: set[str]) -> None:
-        odd = {u for u in units if u != "\n" and _SPACE.search(u)}
+    def _learn(self, units: set[str]) -> list[str]:
+        """Encode new units; returns those put together from a word and the punctuation after it."""
+        joined, words, marks = [], [], []
+        for unit in units:
+            if not unit[-1].isalnum() and (word := unit.rstrip(_MARKS)).lstrip(_BARE).isalpha():
+                joined.append(unit)
+                words.append(word)
+                marks.append(_BARE + unit[len(word) :])
+        parts = units.difference(joined).union(words, marks).difference(self._known)
+        plain = [u for u in parts if u.isalpha()]
+        for at in range(0, len(plain), 1000):
+            self._known.update(zip(plain[at : at + 1000], self._encoded_words(plain[at : at + 1000])))
+        others = parts.difference(plain)
+        odd = {u for u in others if u != "\n" and _SPACE.search(u)}
         self._known.update(dict.fromkeys(odd))
-        new = list(units - odd)
-        for at in range(0, len(new), 5000):
-            part = new[at : at + 5000]
-            spelled = [u[1:] if u[0] == _BARE else u if u == "\n" else " " + u for u in part]
-            self._known.update(zip(part, self._encoded(spelled)))
+        new = list(others - odd)
+        self._known.update(zip(new, self._encoded([u[1:] if u[0] == _BARE else u if u == "\n" else " " + u for u in new])))
+        known = self._known.__getitem__
+        self._known.update(zip(joined, map(add, map(known, words), map(known, marks))))
+        return joined
+
+    def _encoded_words(self, words: list[str]) -> list[bytes]:
+        """Encode words of letters alone as one text and cut the ids where a word ends."""
+        found = self._tokenizer.encode(" " + " ".join(words), add_special_tokens=False)
+        ends = np.flatnonzero(np.diff(np.array(found.word_ids), append=-1)) + 1
+        if len(ends) != len(words):  # a letter whose lower case is more than letters
+            return self._encoded([" " + w for w in words])
+        ids, cuts = np.array(found.ids, "<u4").tobytes(), [0, *(4 * ends).tolist()]
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
