@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 #: Pivots, taken from the vectors with the smallest hash of their id.
 PIVOTS = 48
 QUERY_BLOCK, CANDIDATE_BLOCK = 256, 4096
+#: Candidate blocks that a task compares a query block with; what the first ones give prunes the next.
+BLOCKS_PER_TASK = 4
 #: Candidates of one query evaluated before its bound is looked at again.
 _STEP = 512
 _BLOCKS = "ids binary, vectors binary, distances binary"
@@ -41,13 +43,17 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     query's own id is no candidate. Equal scores go to the smaller id. Shorter vectors count as
     ending in zeros. Scores are exact while they stay below 2**53.
     """
-    width = vectors.agg(F.max(F.size("vector"))).first()[0] or 0
+    width, n = vectors.agg(F.coalesce(F.max(F.size("vector")), F.lit(0)), F.count("*")).first()
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).select("vector").collect()
     pivots = np.array([[*r["vector"], *[0.0] * (width - len(r["vector"]))] for r in sample]).reshape(len(sample), width)
-    blocks = lambda rows, size: rows.repartition("id").mapInArrow(lambda b: _blocks(b, pivots, size), _BLOCKS).checkpoint()
-    left = blocks(queries, QUERY_BLOCK).toDF("q_ids", "q_vectors", "q_distances")
+
+    def blocks(rows: DataFrame, count: int, size: int, per_task: int) -> DataFrame:
+        parts = rows.repartition(1 + count // (size * per_task))
+        return parts.mapInArrow(lambda b: _blocks(b, pivots, size), _BLOCKS).checkpoint()
+
+    left = blocks(queries, queries.count(), QUERY_BLOCK, 1).toDF("q_ids", "q_vectors", "q_distances")
     # Every query is compared with every vector, one block with another.
-    found = left.crossJoin(blocks(vectors, CANDIDATE_BLOCK)).mapInArrow(
+    found = left.crossJoin(blocks(vectors, n, CANDIDATE_BLOCK, BLOCKS_PER_TASK)).mapInArrow(
         lambda b: _search(b, len(pivots), width, k), "query_id long, vec_id long, score long"
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
