@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions.text import ColumnLike, as_col
 
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_iso_date(c: ColumnLike) -> Column:
@@ -38,7 +38,7 @@ def parse_us_date(c: ColumnLike) -> Column:
     """Month/day/year text (``M/d/yyyy``) to a date, NULL for anything else."""
     col = as_col(c)
     return F.when(
-        col.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(col, "M/d/yyyy")
+        col.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"), F.try_to_date(col, "M/d/yyyy")
     )
 
 
@@ -61,7 +61,7 @@ def parse_int_date(c: ColumnLike) -> Column:
 def int_date_is_plausible(c: ColumnLike, lo: int, hi: int) -> Column:
     """Positive, eight digits and within ``[lo, hi]``; calendar validity is not tested."""
     col = as_col(c)
-    return (col > 0) & (F.length(col.cast("string")) == 8) & (col <= hi) & (col >= lo)
+    return col.between(max(lo, 10000000), min(hi, 99999999))
 
 
 def within_as_of(c: ColumnLike, as_of: dt.date) -> Column:

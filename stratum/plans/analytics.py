@@ -101,7 +101,7 @@ def sales_by_product_line_year(layers: Layers) -> DataFrame:
 
 
 # Age bands (in whole years at the as-of day) used by the customer profile.
-AGE_BANDS = ((0, 25, "under 25"), (25, 35, "25-34"), (35, 50, "35-49"), (50, 65, "50-64"), (65, 200, "65 and over"))
+AGE_BANDS = ((0, 25, "under 25"), (25, 35, "25-34"), (35, 50, "35-49"), (50, 65, "50-64"), (65, None, "65 and over"))
 
 
 def customers_by_age_band(layers: Layers) -> DataFrame:
@@ -118,7 +118,7 @@ def customers_by_age_band(layers: Layers) -> DataFrame:
     age = F.lit(as_of.year) - F.year(b) - F.when(before_birthday, 1).otherwise(0)
     band = None
     for lo, hi, label in AGE_BANDS:
-        cond = (age >= lo) & (age < hi)
+        cond = age >= lo if hi is None else (age >= lo) & (age < hi)
         band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
     band = band.otherwise(F.lit("unknown"))
     dims = layers.dim_customers().select("customer_key", "birthdate")
@@ -294,13 +294,11 @@ _AGE_SQL = (
     "AND day(birthdate) > 1) THEN 1 ELSE 0 END)"
 )
 
-_AGE_BAND_SQL = (
-    "CASE WHEN birthdate IS NULL THEN 'unknown' "
-    + " ".join(
-        f"WHEN {_AGE_SQL} >= {lo} AND {_AGE_SQL} < {hi} THEN '{label}'" for lo, hi, label in AGE_BANDS
-    )
-    + " ELSE 'unknown' END"
-)
+_AGE_BAND_SQL = f"""
+CASE WHEN {_AGE_SQL} >= 65 THEN '65 and over' WHEN {_AGE_SQL} >= 50 THEN '50-64'
+     WHEN {_AGE_SQL} >= 35 THEN '35-49' WHEN {_AGE_SQL} >= 25 THEN '25-34'
+     WHEN {_AGE_SQL} >= 0 THEN 'under 25' ELSE 'unknown' END
+"""
 
 CUSTOMERS_BY_AGE_BAND_SQL = f"""
 WITH d AS ({DIM_CUSTOMERS_SQL}),

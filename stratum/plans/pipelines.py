@@ -67,7 +67,7 @@ def load_bronze(spark: SparkSession, source_dir: str, wh: Warehouse, layout: str
         try:
             typed = B.TYPERS[name](read_extract(spark, source_dir, name, layout))
         except Exception as exc:
-            log.append((name, _now(), "FAILED", str(exc)[:500]))
+            log.append((name, _now(), "FAILED", str(exc)))
             raise
         return logged_load(wh, typed, "bronze", name, log)
 
@@ -77,9 +77,14 @@ def load_bronze(spark: SparkSession, source_dir: str, wh: Warehouse, layout: str
         append_log(wh, log)
         raise RuntimeError("bronze load failed") from exc
     results = {name: [loaded[name], loaded[name], "SUCCESS"] for name in EXTRACTS}
-    kept = delete_where(
-        wh, "bronze", "crm_cust_info", F.col("cst_create_date_invalid")
-    ).count()
+    try:
+        kept = delete_where(
+            wh, "bronze", "crm_cust_info", F.col("cst_create_date_invalid")
+        ).count()
+    except Exception as exc:
+        log.append(("crm_cust_info", _now(), "FAILED", f"purge: {exc}"))
+        append_log(wh, log)
+        raise RuntimeError("bronze purge failed") from exc
     results["crm_cust_info"][1] = kept
     elapsed = int(round(time.monotonic() - started))
     log.append(("TOTAL_EXECUTION", _now(), "INFO", f"{elapsed} seconds"))
@@ -123,6 +128,8 @@ def load_silver(spark: SparkSession, wh: Warehouse, rules: Rules = DEFAULT) -> D
         return int(obs.get["n"])
 
     counts = run_concurrently({name: (lambda n=name: refresh(n)) for name in EXTRACTS})
+    if wh.exists("silver", MERGE_STATE):  # merges go on from the customers just loaded
+        _start_merge_state(wh)
     rows = [(name, counts[name]) for name in EXTRACTS]
     elapsed = int(round(time.monotonic() - started))
     append_log(wh, [("load_silver", _now(), "INFO", f"{elapsed} seconds")])
@@ -174,12 +181,8 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, wh: Warehouse, rules
     load_bronze(spark, source_dir, wh)
     load_silver(spark, wh, rules)
     publish_gold(spark, source_dir, wh, rules)
-    run_concurrently(
-        {
-            "silver_quality": lambda: write_silver_quality_report(spark, source_dir, wh, rules),
-            "gold_quality": lambda: write_gold_quality_report(spark, source_dir, wh, rules),
-        }
-    )
+    write_silver_quality_report(spark, source_dir, wh, rules)
+    write_gold_quality_report(spark, source_dir, wh, rules)
     return spark.table("fact_sales")
 
 
@@ -198,6 +201,13 @@ def append_sales_load(spark: SparkSession, source_dir: str, wh: Warehouse, runs:
 
 MERGE_STATE = "crm_cust_info_merge_state"
 
+
+def _start_merge_state(wh: Warehouse) -> None:
+    """Fill the merge state with the bronze rows behind the stored silver customers."""
+    bronze = wh.read("bronze", "crm_cust_info").where(F.col("cst_id").isNotNull())
+    wh.full_refresh(bronze.select(*B.CUSTOMER_COLUMNS, "cst_create_date"), "silver", MERGE_STATE)
+
+
 def _newest_first() -> list:
     return [F.col("cst_create_date").desc_nulls_last()] + [
         F.col(c).asc_nulls_first() for c in S.CUSTOMER_TIEBREAK
@@ -237,7 +247,13 @@ def merged_customers(wh: Warehouse, rules: Rules = DEFAULT, at=None) -> DataFram
 def customer_merge(
     spark: SparkSession, wh: Warehouse, batches: Iterable[DataFrame], compact: bool = True
 ) -> DataFrame:
-    """Merge every batch, optionally compact the state, and store the silver customer table."""
+    """Merge every batch into the stored customers, optionally compact the state, and store the table.
+
+    The first merge after a silver load starts from the customers loaded there.
+    """
+    stored = wh.exists("silver", "crm_cust_info") and wh.exists("bronze", "crm_cust_info")
+    if stored and not wh.exists("silver", MERGE_STATE):
+        _start_merge_state(wh)
     for b in batches:
         merge_customers(wh, b)
     if compact:

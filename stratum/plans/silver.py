@@ -112,9 +112,10 @@ def silver_sales(
     the raw row (for checks that need raw and cleaned values in one scan).
     """
     a, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
+    key = scrub if rules.scrub_text else F.col
     out = bronze.select(
-        scrub("sls_ord_num").alias("sls_ord_num"),
-        scrub("sls_prd_key").alias("sls_prd_key"),
+        key("sls_ord_num").alias("sls_ord_num"),
+        key("sls_prd_key").alias("sls_prd_key"),
         F.col("sls_cust_id").cast("bigint").alias("sls_cust_id"),
         parse_int_date("sls_order_dt").alias("sls_order_dt"),
         parse_int_date("sls_ship_dt").alias("sls_ship_dt"),
@@ -147,7 +148,7 @@ def silver_demographics(bronze: DataFrame, rules: Rules = DEFAULT, at=None) -> D
 def silver_locations(bronze: DataFrame, rules: Rules = DEFAULT, at=None) -> DataFrame:
     """Drop separators from the customer number; country codes to names."""
     out = bronze.select(
-        strip_key_separators(scrub("cid")).alias("cid"),
+        strip_key_separators(scrub("cid") if rules.scrub_text else "cid").alias("cid"),
         normalize_country("cntry").alias("cntry"),
     )
     return _maybe_stamp(out, at)

@@ -4,7 +4,9 @@ Every field is read as text and then converted with ``try_*`` functions, so a
 malformed value becomes NULL instead of failing the load (Spark's ANSI mode
 would raise on a plain cast).  Records are split on LF only, so a CR inside a
 value (or ending the last field) is kept as data instead of ending the record;
-this keeps files splittable, unlike ``multiLine``.
+this keeps files splittable, unlike ``multiLine``.  In a file whose header line
+ends in CRLF, the CR before each LF is part of the line end and is dropped from
+the last field, which must then be unquoted.
 """
 
 from __future__ import annotations
@@ -38,6 +40,15 @@ def _as_text(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
 
 
+def _without_line_end(raw: DataFrame, path: str, line_sep: str) -> DataFrame:
+    """Drop the CR that a CRLF file leaves on the last column."""
+    header = raw.sparkSession.read.option("lineSep", line_sep).text(path).first()
+    if line_sep != "\n" or header is None or not header[0].endswith("\r"):
+        return raw
+    last = raw.columns[-1]
+    return raw.withColumn(last, F.regexp_replace(last, r"\r\z", ""))
+
+
 def load_csv(
     spark: SparkSession,
     path: str,
@@ -65,7 +76,7 @@ def load_csv(
     )
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
-    return _typed(reader.csv(path), schema)
+    return _typed(_without_line_end(reader.csv(path), path, line_sep), schema)
 
 
 def load_tsv(
@@ -93,4 +104,4 @@ def load_tsv(
         .option("encoding", "UTF-8")
         .csv(path)
     )
-    return _typed(raw, schema, date_format)
+    return _typed(_without_line_end(raw, path, line_sep), schema, date_format)

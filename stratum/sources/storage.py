@@ -163,7 +163,7 @@ def logged_load(wh: Warehouse, df: DataFrame, layer: str, table: str, log_rows:
         log_rows.append((table, dt.datetime.now().replace(microsecond=0), "SUCCESS", f"{n} rows loaded"))
         return n
     except Exception as exc:
-        log_rows.append((table, dt.datetime.now().replace(microsecond=0), "FAILED", str(exc)[:500]))
+        log_rows.append((table, dt.datetime.now().replace(microsecond=0), "FAILED", str(exc)))
         raise
 
 

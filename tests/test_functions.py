@@ -134,3 +134,8 @@ def test_prefer_master(spark):
     )
     got = [r[0] for r in df.select(prefer_master("m", "f")).collect()]
     assert got == ["Male", "Female", "n/a", "Male", "n/a"]
+
+
+def test_text_dates_end_with_the_day(spark):
+    rows = spark.createDataFrame([("2023-01-05",), ("2023-01-05\r",), ("2023-01-05\n",), ("2023-01-05\r\n",)], "d string")
+    assert [r[0] is not None for r in rows.select(parse_iso_date("d")).collect()] == [True, False, False, False]

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratum.plans import gold as G
 from stratum.plans import jobs
@@ -154,7 +155,6 @@ def test_tsv_loader_reads_month_day_year(spark):
         fh.write("210\tCO-RF-FR-R92B-58\tHL Road Frame \r\t\tR \t7/1/2012\t\n")
         fh.write("211\tCO-RF-FR-R92R-58\tHL Road Frame\t12\t\t12/31/2011\t2011-12-31\n")
     schema = RAW["crm_prd_info"]
-    from pyspark.sql import types as T
 
     schema = T.StructType(
         [T.StructField(f.name, T.DateType() if f.name.endswith("_dt") else f.dataType) for f in schema.fields]
@@ -212,3 +212,51 @@ def test_daily_totals_before_anything_arrives(spark):
     from stratum.streaming.sales import current_daily_totals
 
     assert current_daily_totals(spark, f"{scratch}/daily").count() == 0
+
+
+def test_customer_merge_starts_from_loaded_customers(spark, sf001):
+    wh = fresh(spark)
+    P.load_bronze(spark, sf001, wh).collect()
+    P.load_silver(spark, wh).collect()
+    n = wh.read("silver", "crm_cust_info").count()
+    bronze = wh.read("bronze", "crm_cust_info").where("cst_id IS NOT NULL").drop("cst_create_date_invalid")
+    known = bronze.orderBy("cst_id").limit(3)
+    assert P.customer_merge(spark, wh, [known]).count() == n
+    unseen = known.limit(1).withColumn("cst_id", F.lit(-1).cast("bigint"))
+    assert P.customer_merge(spark, wh, [unseen]).count() == n + 1
+    P.load_silver(spark, wh).collect()
+    assert P.customer_merge(spark, wh, [known]).count() == n
+
+
+def test_reports_run_in_order(spark, sf001, monkeypatch):
+    wh = fresh(spark)
+
+    def broken(*args, **kwargs):
+        raise ValueError("x" * 900)
+
+    monkeypatch.setattr(P, "write_silver_quality_report", broken)
+    with pytest.raises(ValueError):
+        P.warehouse_refresh(spark, sf001, wh)
+    assert not wh.exists("reports", "gold_quality")
+
+
+def test_failed_purge_is_logged_whole(spark, sf001, monkeypatch):
+    wh = fresh(spark)
+
+    def broken(*args, **kwargs):
+        raise ValueError("x" * 900)
+
+    monkeypatch.setattr(P, "delete_where", broken)
+    with pytest.raises(RuntimeError):
+        P.load_bronze(spark, sf001, wh)
+    (row,) = wh.read("log", "load_log").where("status = 'FAILED'").collect()
+    assert row.table_name == "crm_cust_info" and "x" * 900 in row.message
+
+
+def test_crlf_files_keep_their_last_column(spark, tmp_path):
+    # Made-up product lines with Windows line ends, as both layouts may have them.
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("end", T.DateType())])
+    (tmp_path / "a.csv").write_bytes(b"id,end\r\n1,2023-01-05\r\n2,2023-01-06\r\n")
+    (tmp_path / "a.tsv").write_bytes(b"id\tend\r\n1\t1/5/2023\r\n2\t1/6/2023\r\n")
+    for rows_ in (load_csv(spark, str(tmp_path / "a.csv"), schema), load_tsv(spark, str(tmp_path / "a.tsv"), schema)):
+        assert [tuple(r) for r in rows_.collect()] == [(1, dt.date(2023, 1, 5)), (2, dt.date(2023, 1, 6))]
