@@ -57,8 +57,11 @@ def learn_languages(
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     ids = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"))
-    sample = ids.withColumn("rank", F.row_number().over(by_hash)).where(F.col("rank") <= sample_docs)
+    # First within shards of a language, so that no task ranks all documents of a common one.
+    sample = ids.withColumn("shard", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(64)))
+    for keys in (("lang", "shard"), ("lang",)):
+        by_hash = Window.partitionBy(*keys).orderBy(F.xxhash64("id"))
+        sample = sample.withColumn("rank", F.row_number().over(by_hash)).where(F.col("rank") <= sample_docs)
     sample = sample.select("id", "lang").distinct().checkpoint()
     sizes = {r["lang"]: r["n"] for r in sample.groupBy("lang").agg(F.count("*").alias("n")).limit(MOST_LANGUAGES + 1).collect()}
     if len(sizes) > MOST_LANGUAGES:
