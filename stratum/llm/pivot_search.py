@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Pivots, taken from the vectors with the smallest hash of their id.
-PIVOTS = 48
+PIVOTS = 24
 QUERY_BLOCK, CANDIDATE_BLOCK = 256, 4096
 #: Candidate blocks that a task compares a query block with; what the first ones give prunes the next.
-BLOCKS_PER_TASK = 4
+BLOCKS_PER_TASK = 16
 #: Candidates of one query evaluated before its bound is looked at again.
 _STEP = 512
 _BLOCKS = "ids binary, vectors binary, distances binary"
