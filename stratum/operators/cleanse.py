@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratum.functions import parse_iso_date, scrub, space_trim
+from stratum.functions import scrub, space_trim
 
 
 def project_rename(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
@@ -52,11 +52,6 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
 
 
-def null_invalid_dates(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Parse ``yyyy-MM-dd`` text columns to dates; zero or invalid dates become NULL."""
-    return df.withColumns({c: parse_iso_date(c) for c in cols})
-
-
 def stamp_load_time(df: DataFrame, at, name: str = "dwh_create_date") -> DataFrame:
     """Add the audit column: one value captured once per run by the caller."""
     return df.withColumn(name, F.lit(at).cast("timestamp_ntz"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest dimension (in rows, and in estimated bytes) that is broadcast to every executor.
@@ -24,8 +24,11 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_BROADCAST_BYTES = 512 * 1024 * 1024
 # Assumed width of a text value when estimating the size of a broadcast side.
 TEXT_WIDTH = 64
-# A key is treated as hot when it may hold at least this share of the rows.
-DEFAULT_HOT_SHARE = 0.01
+# A key is hot when it may hold as many rows as this many average shuffle tasks.
+# The share is kept between two bounds, which also bound the keys brought back.
+HOT_TASKS = 4
+LEAST_HOT_SHARE = 0.001
+MOST_HOT_SHARE = 0.01
 # Fewest salts for a hot key; by default a hot key is spread over as many salts
 # as the session has shuffle partitions, so its share of the work per task
 # shrinks as the cluster's shuffle is sized up for larger data.
@@ -43,15 +46,36 @@ def estimated_row_bytes(df: DataFrame) -> int:
     return width
 
 
-def find_hot_keys(df: DataFrame, key: str, min_share: float = DEFAULT_HOT_SHARE) -> list:
-    """Keys that may hold at least ``min_share`` of the rows (false positives possible).
+def shuffle_partitions(spark: SparkSession) -> int:
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    return int(partitions) if partitions.isdigit() else 200
 
-    Uses ``DataFrame.stat.freqItems``: one pass, bounded memory, and at most
-    about ``1 / min_share`` candidates come back to the driver.
+
+def hot_share(spark: SparkSession) -> float:
+    """Least share of the rows that makes a key hot; it falls as the shuffle gets more partitions."""
+    return min(MOST_HOT_SHARE, max(LEAST_HOT_SHARE, HOT_TASKS / shuffle_partitions(spark)))
+
+
+def find_hot_keys_of(df: DataFrame, keys: Sequence[str], min_share: float | None = None) -> dict[str, list]:
+    """Per key column, the values that may hold at least ``min_share`` of the rows (false positives possible).
+
+    Uses ``DataFrame.stat.freqItems``: one pass for all columns, bounded memory, and
+    at most about ``1 / min_share`` candidates per column come back to the driver.
     """
-    row = df.select(key).stat.freqItems([key], support=min_share).first()
-    items = row[0] if row is not None else []
-    return [k for k in (items or []) if k is not None]
+    columns = list(dict.fromkeys(keys))
+    share = hot_share(df.sparkSession) if min_share is None else min_share
+    row = df.select(*columns).stat.freqItems(columns, support=share).first()
+    return {c: [k for k in (row[i] or []) if k is not None] if row else [] for i, c in enumerate(columns)}
+
+
+def find_hot_keys(df: DataFrame, key: str, min_share: float | None = None) -> list:
+    """The hot values of one key column; see :func:`find_hot_keys_of`."""
+    return find_hot_keys_of(df, [key], min_share)[key]
+
+
+def fits_broadcast(df: DataFrame, rows: int, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Whether a side of ``rows`` rows is within the row and byte bounds of a broadcast."""
+    return rows <= broadcast_rows and rows * estimated_row_bytes(df) <= DEFAULT_BROADCAST_BYTES
 
 
 def left_join_checked(
@@ -77,13 +101,12 @@ def left_join_checked(
     if condition is not None:
         on = on & condition
     n_right = right.count() if right_rows is None else right_rows
-    if n_right <= broadcast_rows and n_right * estimated_row_bytes(right) <= DEFAULT_BROADCAST_BYTES:
+    if fits_broadcast(right, n_right, broadcast_rows):
         return left.join(F.broadcast(right), on, "left")
 
     hot = list(hot_keys) if hot_keys is not None else find_hot_keys(left, left_key)
     if salt_buckets is None:
-        partitions = left.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-        salt_buckets = max(MIN_SALT_BUCKETS, int(partitions) if partitions.isdigit() else 200)
+        salt_buckets = max(MIN_SALT_BUCKETS, shuffle_partitions(left.sparkSession))
     lk = F.col(left_key)
     spread = lk.isNull() | (lk.isin(hot) if hot else F.lit(False))
     salted_left = left.withColumn(
@@ -105,14 +128,25 @@ def left_join_checked(
     return salted_left.join(salted_right, on, "left").drop(_SALT, _SALT + "_r")
 
 
-def enrich(master: DataFrame, lookups: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
-    """Chain of left joins keeping every master row: ``(lookup, master_key, lookup_key)``.
+def enrich(
+    master: DataFrame,
+    lookups: Sequence[tuple[DataFrame, str, str, int | None]],
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Chain of left joins keeping every master row: ``(lookup, master_key, lookup_key, lookup_rows)``.
 
-    Duplicate lookup keys multiply master rows, as a left join does.
+    Duplicate lookup keys multiply master rows, as a left join does.  ``lookup_rows``
+    of None is counted.  Hot keys are looked for only if a lookup is too large to
+    broadcast, and then in one pass over ``master`` as it is before any join.
     """
+    counted = [(lookup, mkey, lkey, lookup.count() if n is None else n) for lookup, mkey, lkey, n in lookups]
+    shuffled = [mkey for lookup, mkey, _, n in counted if not fits_broadcast(lookup, n, broadcast_rows)]
+    hot = find_hot_keys_of(master, shuffled) if shuffled else {}
     out = master
-    for lookup, mkey, lkey in lookups:
-        out = out.join(lookup, out[mkey] == lookup[lkey], "left")
+    for lookup, mkey, lkey, n in counted:
+        out = left_join_checked(
+            out, lookup, mkey, lkey, right_rows=n, broadcast_rows=broadcast_rows, hot_keys=hot.get(mkey)
+        )
     return out
 
 
@@ -149,15 +183,13 @@ def resolve_surrogate_keys(
 
     ``dims`` holds ``(dim, fact_key, natural_key, surrogate_key, dim_rows,
     attributes)`` per dimension.  Each dimension contributes its surrogate key
-    and the listed attribute columns, joined with :func:`left_join_checked`; an
+    and the listed attribute columns, joined with :func:`enrich`; an
     unmatched fact row keeps NULLs and several matches multiply it.  The
     fact's natural key columns are dropped.
     """
-    out = fact
+    lookups, spent = [], []
     for dim, fact_key, natural, surrogate, rows, attributes in dims:
         nk = f"__nk_{surrogate}"
-        lookup = dim.select(F.col(natural).alias(nk), surrogate, *attributes)
-        out = left_join_checked(
-            out, lookup, fact_key, nk, right_rows=rows, broadcast_rows=broadcast_rows
-        ).drop(nk, fact_key)
-    return out
+        lookups.append((dim.select(F.col(natural).alias(nk), surrogate, *attributes), fact_key, nk, rows))
+        spent += [nk, fact_key]
+    return enrich(fact, lookups, broadcast_rows).drop(*spent)

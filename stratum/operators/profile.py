@@ -4,8 +4,8 @@ Distinct counts use Spark's HyperLogLog sketch aggregate (``hll_sketch_agg``,
 Apache DataSketches), which merges compact, bounded-size sketches instead of
 shuffling values and stays in sparse mode for small groups.  Sketches are not
 exact at small cardinalities, so values whose estimate is small are then
-counted exactly: a second pass restricted to those low-cardinality columns or
-groups, whose distinct sets are bounded by the estimate.
+counted exactly: a second pass restricted to those low-cardinality columns,
+whose distinct sets are bounded by the estimate.
 """
 
 from __future__ import annotations
@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # log2 of the sketch's register count: 2^16 registers give a relative
-# standard error of about 0.4%, 2^14 about 0.8%.
+# standard error of about 0.4%.
 COLUMN_LG_K = 16
-GROUP_LG_K = 14
 # Estimates at or below this are recounted exactly (well above the 1,000
 # distinct values that must be exact, given a 1% standard error).
 EXACT_BELOW = 2_000
@@ -70,32 +69,12 @@ def approx_column_distinct(
     )
 
 
-def approx_distinct_by_group(
-    df: DataFrame,
-    group: str,
-    value: str,
-    lg_k: int = GROUP_LG_K,
-    exact_below: int = EXACT_BELOW,
-) -> DataFrame:
-    """``(group, approx)``: estimated distinct non-NULL ``value`` per group, exact for small groups.
+def distinct_by_group(df: DataFrame, group: str, value: str) -> DataFrame:
+    """``(group, n_distinct)``: distinct non-NULL ``value`` per group; a NULL group is one of its own.
 
-    Sketches per group are merged map-side.  Groups whose estimate is at most
-    ``exact_below`` are recounted exactly from de-duplicated (group, value)
-    pairs of those groups only.  The group column is compared NULL-safely, so a
-    NULL group is a group of its own.
+    The rows are reduced to distinct (group, value) pairs first, map-side before the
+    shuffle, so neither a large group nor a frequent value ends up in one task, and
+    ``df`` is computed once.
     """
-    est = df.groupBy(group).agg(approx_distinct(df, value, lg_k).alias("__est"))
-    small = est.where(F.col("__est") <= exact_below).select(F.col(group).alias("__g"))
-    pairs = df.where(F.col(value).isNotNull()).select(group, value)
-    exact = (
-        pairs.join(small, pairs[group].eqNullSafe(small["__g"]), "left_semi")
-        .distinct()
-        .groupBy(group)
-        .agg(F.count(F.lit(1)).alias("__exact"))
-        .withColumnRenamed(group, "__g2")
-    )
-    out = est.join(exact, est[group].eqNullSafe(exact["__g2"]), "left")
-    return out.select(
-        F.col(group),
-        F.coalesce(F.col("__exact"), F.col("__est")).cast("double").alias("approx"),
-    )
+    pairs = df.where(F.col(value).isNotNull()).select(group, value).distinct()
+    return pairs.groupBy(group).agg(F.count(F.lit(1)).alias("n_distinct"))

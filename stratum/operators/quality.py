@@ -158,16 +158,6 @@ def count_as_check(df: DataFrame, check: str, table_name: str, kind: str = "rule
     )
 
 
-def domain_check(df: DataFrame, col: str, check: str, table_name: str) -> DataFrame:
-    """Number of distinct values of ``col`` (NULL counting as one) as a 'domain' report row."""
-    return df.agg(domain_size(F.col(col)).cast("bigint").alias("n_rows")).select(
-        F.lit(check).alias("check"),
-        F.lit(table_name).alias("table_name"),
-        F.lit("domain").alias("kind"),
-        "n_rows",
-    )
-
-
 def finish_report(rows: Sequence[DataFrame]) -> DataFrame:
     """Union report rows and add ``passed``: n_rows = 0 for rules, NULL for domains."""
     out = rows[0]
@@ -194,9 +184,13 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 # -- inspection ---------------------------------------------------------------
 def sort_rows(df: DataFrame, cols: Sequence[str], where: Column | None = None) -> DataFrame:
-    """Ascending sort (NULLs first), optionally filtered; a distributed range sort."""
+    """Ascending sort (NULLs first), optionally filtered; a distributed range sort.
+
+    Rows equal in ``cols`` are ordered by a hash of all their columns, so a value
+    that most rows share is still spread over several tasks.
+    """
     out = df if where is None else df.where(where)
-    return out.orderBy(*[F.col(c).asc_nulls_first() for c in cols])
+    return out.orderBy(*[F.col(c).asc_nulls_first() for c in cols], F.xxhash64(*df.columns))
 
 
 def preview(df: DataFrame, n: int = 50, order_by: Sequence[str] | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions import prefer_master
-from stratum.operators.joins import DEFAULT_BROADCAST_ROWS, left_join_checked, resolve_surrogate_keys
+from stratum.operators.joins import DEFAULT_BROADCAST_ROWS, enrich, left_join_checked, resolve_surrogate_keys
 from stratum.operators.cleanse import current_versions
 from stratum.operators.keys import assign_surrogate_key_counted
 from stratum.plans.silver import (
@@ -73,8 +73,7 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
     """
     demo = demographics.select(F.col("cid").alias("__d_cid"), "bdate", "gen")
     loc = locations.select(F.col("cid").alias("__l_cid"), "cntry")
-    joined = left_join_checked(customers, demo, "cst_key", "__d_cid")
-    joined = left_join_checked(joined, loc, "cst_key", "__l_cid")
+    joined = enrich(customers, [(demo, "cst_key", "__d_cid", None), (loc, "cst_key", "__l_cid", None)])
     return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),

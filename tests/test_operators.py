@@ -6,11 +6,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from stratum.operators import joins
 from stratum.operators import quality as Q
 from stratum.operators.history import derive_end_dates, latest_per_key
 from stratum.operators.joins import find_hot_keys, find_orphans, find_unmatched, keep_referenced, left_join_checked
 from stratum.operators.keys import assign_surrogate_key
-from stratum.operators.profile import approx_column_distinct, approx_distinct_by_group
+from stratum.operators.profile import approx_column_distinct, distinct_by_group
 
 
 @pytest.mark.parametrize("parts", [1, 3, 8, 17])
@@ -161,12 +162,52 @@ def test_approx_column_distinct_is_exact_when_small_and_close_when_large(spark):
     assert abs(out["big"][0] - 60000) / 60000 < 0.05
 
 
-def test_approx_distinct_by_group(spark):
-    rows = [("big", i) for i in range(30000)] + [("small", i % 50) for i in range(500)] + [(None, 1), (None, 2)]
+def test_distinct_by_group(spark):
+    rows = [("big", i) for i in range(30000)] + [("small", i % 50) for i in range(500)] + [(None, 1), (None, 2), ("none", None)]
     df = spark.createDataFrame(rows, "g string, v long")
-    out = {r.g: r.approx for r in approx_distinct_by_group(df, "g", "v").collect()}
-    assert out["small"] == 50.0 and out[None] == 2.0
-    assert abs(out["big"] - 30000) / 30000 < 0.05
+    assert {r.g: r.n_distinct for r in distinct_by_group(df, "g", "v").collect()} == {"big": 30000, "small": 50, None: 2}
+
+
+def test_hot_keys_are_looked_for_once_before_any_join(spark, monkeypatch):
+    # Each key column has a value on a third of the rows.
+    fact = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 1, id) AS a", "IF(id % 3 = 1, 2, id) AS b")
+    dims = [spark.range(2500).selectExpr(f"id AS n{c}", f"id + 1 AS key_{c}") for c in "ab"]
+    searched = []
+    search = joins.find_hot_keys_of
+
+    def spy(df, keys, min_share=None):
+        searched.append((df._jdf.queryExecution().optimizedPlan().toString(), list(keys)))
+        found = search(df, keys, min_share)
+        assert 1 in found["a"] and 2 in found["b"]
+        return found
+
+    monkeypatch.setattr(joins, "find_hot_keys_of", spy)
+    args = [(d, c, f"n{c}", f"key_{c}", None, ()) for d, c in zip(dims, "ab")]
+    shuffled = joins.resolve_surrogate_keys(fact, args, broadcast_rows=0)
+    assert len(searched) == 1 and searched[0][1] == ["a", "b"] and "Join" not in searched[0][0]
+    assert _join_rows(shuffled) == _join_rows(joins.resolve_surrogate_keys(fact, args))
+    assert len(searched) == 1  # small dimensions are broadcast without a search
+
+
+def test_hot_share_follows_the_partition_count(spark):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "2000")
+        assert joins.hot_share(spark) == 0.002
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert joins.hot_share(spark) == joins.MOST_HOT_SHARE
+
+
+def test_sorting_spreads_a_date_that_most_rows_share(spark):
+    rows = spark.range(20000).selectExpr("IF(id % 10 = 0, id, 7) AS day", "id").repartition(8)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        placed = Q.sort_rows(rows, ["day"]).withColumn("part", F.spark_partition_id())
+        sizes = [r["count"] for r in placed.where("day = 7").groupBy("part").count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert max(sizes) < 9000
 
 
 def test_derive_end_dates_with_a_hot_key_matches_a_window(spark):
