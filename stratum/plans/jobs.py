@@ -24,7 +24,7 @@ from stratum.plans.layers import Layers
 from stratum.rules import DEFAULT, HAND_RUN, SCRIPTED
 from stratum.schemas import EXTRACTS
 from stratum.sources.extracts import read_extract
-from stratum.sources.storage import Warehouse, delete_where
+from stratum.sources.storage import Warehouse
 
 
 def _layers(spark: SparkSession, source_dir: str, rules=DEFAULT, at=None) -> Layers:
@@ -43,8 +43,7 @@ def _run_time() -> dt.datetime:
 def bronze_customers(spark, source_dir, warehouse=None) -> DataFrame:
     """Typed bronze customers after purging rows with an invalid create date (stored)."""
     wh = _wh(spark, warehouse)
-    wh.full_refresh(_layers(spark, source_dir).typed("crm_cust_info"), "bronze", "crm_cust_info")
-    stored = delete_where(wh, "bronze", "crm_cust_info", F.col("cst_create_date_invalid"))
+    stored = wh.full_refresh(_layers(spark, source_dir).bronze("crm_cust_info"), "bronze", "crm_cust_info")
     return stored.drop("cst_create_date_invalid")
 
 
@@ -249,9 +248,9 @@ def customer_drill_down(spark, source_dir, ids: Iterable[int]) -> DataFrame:
 def unparseable_values(spark, source_dir, warehouse=None) -> DataFrame:
     """Per date column, present and invalid values; invalid rows go to a quarantine table."""
     wh = _wh(spark, warehouse)
-    layers = _layers(spark, source_dir)
-    wh.full_refresh(R.invalid_date_rows(layers), "quarantine", "invalid_dates")
-    return R.unparseable_values(layers)
+    found = R.InvalidDates(_layers(spark, source_dir))
+    wh.full_refresh(found.rows, "quarantine", "invalid_dates")
+    return found.counts()
 
 
 def silver_quality_report(spark, source_dir, warehouse=None) -> DataFrame:

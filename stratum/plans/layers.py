@@ -33,7 +33,8 @@ class Layers:
     ):
         """``raw`` reads an extract by name.  Optional readers take stored bronze or
         silver tables instead of deriving them, and ``dimensions`` supplies
-        already-numbered ``dim_customers`` / ``dim_products``."""
+        already-numbered ``dim_customers`` / ``dim_products``, and ``fact_sales`` if it
+        was built on them."""
         self.spark = spark
         self._raw = raw
         self.rules = rules
@@ -76,7 +77,7 @@ class Layers:
     def silver(self, name: str) -> DataFrame:
         if self._silver_reader is not None:
             return self._silver_reader(name)
-        return S.MODELS[name](self.bronze(name), self.rules, self.at)
+        return self._once(f"silver_{name}", lambda: S.MODELS[name](self.bronze(name), self.rules, self.at))
 
     # -- gold ------------------------------------------------------------------
     def customer_rows(self) -> DataFrame:
@@ -119,6 +120,9 @@ class Layers:
             run_concurrently({d: (lambda d=d: self._dimension(d)) for d in missing})
 
     def fact_sales(self, product_attributes=(), customer_attributes=()) -> DataFrame:
+        """The fact, taken as supplied when it was and no dimension attributes are asked for."""
+        if "fact_sales" in self._memo and not (product_attributes or customer_attributes):
+            return self._memo["fact_sales"]
         self.dimensions()
         return G.fact_sales(
             self.silver("crm_sales_details"),

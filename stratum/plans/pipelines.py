@@ -30,7 +30,6 @@ from stratum.schemas import EXTRACTS, LOAD_LOG, SILVER
 from stratum.sources.extracts import read_extract
 from stratum.sources.storage import (
     Warehouse,
-    delete_where,
     logged_load,
     publish_view,
     retype_columns,
@@ -53,43 +52,39 @@ def append_log(wh: Warehouse, rows: list[tuple]) -> None:
 def load_bronze(spark: SparkSession, source_dir: str, wh: Warehouse, layout: str = "parquet") -> DataFrame:
     """Load the six extracts into typed bronze tables, log each load, purge bad customers.
 
-    ``layout`` names the extract files' format (``"parquet"`` or ``"csv"``).
+    ``layout`` names the extract files' format (``"parquet"``, ``"csv"`` or ``"tsv"``).
     Returns ``(table_name, rows_loaded, rows_kept, status)``.  The six loads are
     independent and run as concurrent jobs; each logs its real outcome, and any
     failure stops the job after all loads have ended.  Row counts are observed
-    while the table is written (no second pass).  The purge rewrites the
-    customer table without rows whose create date was present but invalid.
+    while the table is written (no second pass).  The purge leaves out customers
+    whose create date was present but invalid, before the table's only write.
     """
     started = time.monotonic()
     log: list[tuple] = []
 
-    def load(name: str) -> int:
+    def load(name: str) -> tuple[int, int]:
+        """Rows that the extract holds and rows stored."""
+        seen = Observation(f"extract_{name}_{uuid.uuid4().hex[:8]}")
         try:
             typed = B.TYPERS[name](read_extract(spark, source_dir, name, layout))
+            typed = typed.observe(seen, F.count(F.lit(1)).alias("n"))
+            if name == "crm_cust_info":
+                typed = B.purge_invalid_create_dates(typed)
         except Exception as exc:
             log.append((name, _now(), "FAILED", str(exc)))
             raise
-        return logged_load(wh, typed, "bronze", name, log)
+        kept = logged_load(wh, typed, "bronze", name, log)
+        return int(seen.get["n"]), kept
 
     try:
         loaded = run_concurrently({name: (lambda n=name: load(n)) for name in EXTRACTS})
     except Exception as exc:  # the log records the real outcome, then the job stops
         append_log(wh, log)
         raise RuntimeError("bronze load failed") from exc
-    results = {name: [loaded[name], loaded[name], "SUCCESS"] for name in EXTRACTS}
-    try:
-        kept = delete_where(
-            wh, "bronze", "crm_cust_info", F.col("cst_create_date_invalid")
-        ).count()
-    except Exception as exc:
-        log.append(("crm_cust_info", _now(), "FAILED", f"purge: {exc}"))
-        append_log(wh, log)
-        raise RuntimeError("bronze purge failed") from exc
-    results["crm_cust_info"][1] = kept
     elapsed = int(round(time.monotonic() - started))
     log.append(("TOTAL_EXECUTION", _now(), "INFO", f"{elapsed} seconds"))
     append_log(wh, log)
-    rows = [(n, r[0], r[1], r[2]) for n, r in results.items()]
+    rows = [(name, *loaded[name], "SUCCESS") for name in EXTRACTS]
     return spark.createDataFrame(
         rows, "table_name string, rows_loaded bigint, rows_kept bigint, status string"
     )
@@ -98,10 +93,10 @@ def load_bronze(spark: SparkSession, source_dir: str, wh: Warehouse, layout: str
 def stored_layers(
     spark: SparkSession, source_dir: str, wh: Warehouse, rules: Rules = DEFAULT, *, gold: bool = False
 ) -> Layers:
-    """Layers over the stored bronze and silver tables (and stored dimensions if ``gold``)."""
+    """Layers over the stored bronze and silver tables (and the stored star schema if ``gold``)."""
     dims = None
     if gold:
-        dims = {name: wh.read("gold", name) for name in ("dim_customers", "dim_products")}
+        dims = {name: wh.read("gold", name) for name in GOLD_VIEWS}
     return Layers(
         spark,
         lambda name: read_extract(spark, source_dir, name),
@@ -137,10 +132,11 @@ def load_silver(spark: SparkSession, wh: Warehouse, rules: Rules = DEFAULT) -> D
 
 
 def publish_gold(spark: SparkSession, source_dir: str, wh: Warehouse, rules: Rules = DEFAULT) -> DataFrame:
-    """Number and store both dimensions, then publish the three gold relations by name.
+    """Number and store both dimensions, store the fact, and publish all three by name.
 
-    The fact view joins stored silver sales to the stored dimensions, so its
-    surrogate keys are exactly those of the published dimensions.
+    The fact joins stored silver sales to the stored dimensions, so its surrogate keys
+    are exactly those of the published dimensions.  Later sessions get the same
+    relations by name from :func:`open_gold`.
     """
     layers = stored_layers(spark, source_dir, wh, rules)
     run_concurrently(
@@ -149,10 +145,15 @@ def publish_gold(spark: SparkSession, source_dir: str, wh: Warehouse, rules: Rul
             "dim_products": lambda: wh.full_refresh(layers.dim_products(), "gold", "dim_products"),
         }
     )
-    stored = stored_layers(spark, source_dir, wh, rules, gold=True)
-    publish_view(stored.dim_customers(), "dim_customers")
-    publish_view(stored.dim_products(), "dim_products")
-    publish_view(stored.fact_sales(), "fact_sales")
+    numbered = Layers(
+        spark,
+        layers.raw,
+        rules,
+        silver_reader=lambda name: wh.read("silver", name),
+        dimensions={name: wh.read("gold", name) for name in ("dim_customers", "dim_products")},
+    )
+    wh.full_refresh(numbered.fact_sales(), "gold", "fact_sales")
+    open_gold(wh)
     counts = [spark.table(v).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(v).alias("table_name"), "n_rows") for v in GOLD_VIEWS]
     out = counts[0]
     for c in counts[1:]:
@@ -160,6 +161,12 @@ def publish_gold(spark: SparkSession, source_dir: str, wh: Warehouse, rules: Rul
     return out.select("table_name", F.col("n_rows").cast("bigint"))
 
 
+def open_gold(wh: Warehouse) -> None:
+    """Make the stored star schema readable by name in this session."""
+    for name in GOLD_VIEWS:
+        publish_view(wh.read("gold", name), name)
+
+
 def write_silver_quality_report(
     spark: SparkSession, source_dir: str, wh: Warehouse, rules: Rules = DEFAULT
 ) -> DataFrame:

@@ -8,9 +8,11 @@ domain checks aggregate, and they combine map-side before shuffling.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stratum.functions import parse_int_date, prefer_master, untrimmed
@@ -20,7 +22,7 @@ from stratum.operators.cleanse import lookup_keys
 from stratum.operators.joins import find_orphans, left_join_checked
 from stratum.operators.history import compare_end_dates, derive_end_dates
 from stratum.operators.profile import approx_column_distinct as _approx_columns
-from stratum.operators.profile import approx_distinct_by_group
+from stratum.operators.profile import distinct_by_group
 from stratum.plans.bronze import BRONZE_CUSTOMERS_SQL, iso_date_sql
 from stratum.plans.gold import (
     CUSTOMER_ROWS_SQL,
@@ -92,9 +94,8 @@ def customer_drill_down(layers: Layers, ids: Iterable[int]) -> DataFrame:
 
 def valid_create_dates_sorted(layers: Layers) -> DataFrame:
     customers = layers.bronze("crm_cust_info")
-    return Q.sort_rows(
-        customers.select("cst_create_date"), ["cst_create_date"], F.col("cst_create_date").isNotNull()
-    )
+    rows = customers.select("cst_create_date", "cst_id", "cst_key")
+    return Q.sort_rows(rows, ["cst_create_date"], F.col("cst_create_date").isNotNull()).select("cst_create_date")
 
 
 def product_end_date_audit(layers: Layers) -> DataFrame:
@@ -132,48 +133,42 @@ def _invalid(col: str, kind: str):
     return invalid_text_date(c) if kind == "text" else (c.isNotNull() & parse_int_date(c).isNull())
 
 
-def unparseable_values(layers: Layers) -> DataFrame:
-    """Per date column: present values and present values that are not valid dates (one scan per table)."""
-    parts = []
-    for table in dict.fromkeys(t for t, _, _ in _DATE_COLUMNS):
-        cols = [(c, k) for t, c, k in _DATE_COLUMNS if t == table]
-        raw = layers.raw(table)
-        aggs = []
-        for c, k in cols:
-            aggs += [F.count(c).alias(f"{c}__p"), F.count_if(_invalid(c, k)).alias(f"{c}__i")]
-        row = raw.agg(*aggs)
-        stack = ", ".join(f"'{c}', `{c}__p`, `{c}__i`" for c, _ in cols)
-        parts.append(
-            row.selectExpr(f"stack({len(cols)}, {stack}) AS (column_name, n_present, n_invalid)").select(
-                F.lit(table).alias("table_name"),
-                "column_name",
-                F.col("n_present").cast("bigint"),
-                F.col("n_invalid").cast("bigint"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+class InvalidDates:
+    """Rows with invalid dates, and per date column how many values are present and invalid.
 
+    ``rows`` holds one row per invalid value, tagged by column, with the whole raw row as
+    JSON; each table is scanned once.  ``counts()`` gives what was counted in that scan,
+    so ``rows`` must have been written first.
+    """
 
-def invalid_date_rows(layers: Layers) -> DataFrame:
-    """Every raw row with an invalid date, tagged by column, for a quarantine table."""
-    parts = []
-    for table, col, kind in _DATE_COLUMNS:
-        raw = layers.raw(table)
-        parts.append(
-            raw.where(_invalid(col, kind)).select(
-                F.lit(table).alias("table_name"),
-                F.lit(col).alias("column_name"),
-                F.col(col).cast("string").alias("value"),
-                F.to_json(F.struct(*raw.columns)).alias("row"),
+    def __init__(self, layers: Layers):
+        self._spark = layers.spark
+        self._seen: dict[str, Observation] = {}
+        parts = []
+        for table in dict.fromkeys(t for t, _, _ in _DATE_COLUMNS):
+            columns = [(c, kind) for t, c, kind in _DATE_COLUMNS if t == table]
+            raw = layers.raw(table)
+            self._seen[table] = Observation(f"dates_{table}_{uuid.uuid4().hex[:8]}")
+            counts = [F.count(c).alias(f"{c}__present") for c, _ in columns]
+            counts += [F.count_if(_invalid(c, kind)).alias(f"{c}__invalid") for c, kind in columns]
+            bad = [
+                F.when(_invalid(c, kind), F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")))
+                for c, kind in columns
+            ]
+            parts.append(
+                raw.observe(self._seen[table], *counts)
+                .withColumn("__bad", F.explode(F.array_compact(F.array(*bad))))
+                .select(F.lit(table).alias("table_name"), "__bad.*", F.to_json(F.struct(*raw.columns)).alias("row"))
             )
+        self.rows = reduce(DataFrame.unionByName, parts)
+
+    def counts(self) -> DataFrame:
+        """``(table_name, column_name, n_present, n_invalid)`` for every date column."""
+        seen = {table: observed.get for table, observed in self._seen.items()}
+        found = [(t, c, seen[t][f"{c}__present"], seen[t][f"{c}__invalid"]) for t, c, _ in _DATE_COLUMNS]
+        return self._spark.createDataFrame(
+            found, "table_name string, column_name string, n_present bigint, n_invalid bigint"
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
 
 def approx_column_distinct(layers: Layers) -> DataFrame:
@@ -373,10 +368,10 @@ def gold_quality_report(layers: Layers) -> DataFrame:
 
 
 def approx_customers_per_country(layers: Layers) -> DataFrame:
-    fact = layers.fact_sales(customer_attributes=["country"]).where(F.col("customer_key").isNotNull())
-    return approx_distinct_by_group(fact, "country", "customer_key").withColumnRenamed(
-        "approx", "approx_customers"
-    )
+    """Customers with a sale per country, counted exactly: there are far fewer of them than sales lines."""
+    fact = layers.fact_sales(customer_attributes=["country"])
+    counted = distinct_by_group(fact, "country", "customer_key")
+    return counted.select("country", F.col("n_distinct").cast("double").alias("approx_customers"))
 
 
 def layer_reconciliation(
@@ -385,18 +380,20 @@ def layer_reconciliation(
     """Row counts of customers, products and sales across raw, bronze, silver and gold.
 
     Every count is a one-row aggregate; they are unioned as (entity, layer, n)
-    and folded into one row per entity with a grouped conditional sum.
+    and folded into one row per entity with a grouped conditional sum.  The
+    dimensions' counts are known from their numbering.
     """
     bronze = bronze or {}
-    entities = [
-        ("customers", "crm_cust_info", layers.customer_rows()),
-        ("products", "crm_prd_info", layers.product_rows()),
-        ("sales", "crm_sales_details", layers.fact_sales()),
-    ]
-    counts = []
-    for entity, table, gold in entities:
+    fact = layers.fact_sales()
+    entities = {"customers": "crm_cust_info", "products": "crm_prd_info", "sales": "crm_sales_details"}
+    numbered = [(entity, "gold", layers.dim_rows(entity)) for entity in ("customers", "products")]
+    counts = [layers.spark.createDataFrame(numbered, "entity string, layer string, n bigint")]
+    for entity, table in entities.items():
         b = bronze.get(table, layers.bronze(table))
-        for layer, df in [("raw", layers.raw(table)), ("bronze", b), ("silver", layers.silver(table)), ("gold", gold)]:
+        frames = {"raw": layers.raw(table), "bronze": b, "silver": layers.silver(table)}
+        if entity == "sales":
+            frames["gold"] = fact
+        for layer, df in frames.items():
             counts.append(
                 df.agg(F.count(F.lit(1)).cast("bigint").alias("n")).select(
                     F.lit(entity).alias("entity"), F.lit(layer).alias("layer"), "n"

@@ -54,6 +54,9 @@ RAW = {
 
 EXTRACTS = tuple(RAW)
 
+# Extract columns that hold dates as text.
+TEXT_DATES = ("cst_create_date", "prd_start_dt", "prd_end_dt", "bdate")
+
 # Bronze: typed copies.  Every text date becomes a date plus a boolean marker
 # that is true when the text was present but not a valid date.
 BRONZE = {

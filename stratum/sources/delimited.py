@@ -17,8 +17,6 @@ from pyspark.sql import types as T
 
 from stratum.functions.dates import parse_us_date
 
-NO_QUOTE = "\u0000"
-
 
 def _typed(df: DataFrame, schema: T.StructType, date_format: str | None = None) -> DataFrame:
     cols = []
@@ -90,18 +88,18 @@ def load_tsv(
     """Tab-separated text with a header and no quoting; empty fields read as NULL.
 
     Date columns of ``schema`` are parsed with ``date_format``; anything else
-    in them becomes NULL.
+    in them becomes NULL.  Lines are split here because Spark's reader of delimited
+    text drops lines that hold nothing but tabs and spaces, which are rows of NULLs.
+    Lines without any character are no rows.
     """
-    raw = (
-        spark.read.schema(_as_text(schema))
-        .option("header", True)
-        .option("sep", "\t")
-        .option("quote", NO_QUOTE)
-        .option("lineSep", line_sep)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
-    return _typed(_without_line_end(raw, path, line_sep), schema, date_format)
+    lines = spark.read.option("lineSep", line_sep).text(path)
+    header = lines.first()
+    if header is None:
+        return spark.createDataFrame([], schema)
+    text = F.col("value")
+    lines = lines.where(text != header[0])
+    if line_sep == "\n" and header[0].endswith("\r"):
+        text = F.regexp_replace(text, r"\r\z", "")
+    fields = lines.select(F.split(text, "\t").alias("f")).where(F.size("f") > (0 if len(schema) == 1 else 1))
+    raw = fields.select(*(F.nullif(F.get("f", F.lit(i)), F.lit("")).alias(n) for i, n in enumerate(schema.names)))
+    return _typed(raw, schema, date_format)

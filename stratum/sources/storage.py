@@ -9,7 +9,9 @@ table is assumed.
 
 Appends add files under ``<table>/append-after-v<NNNNNN>`` (the version they
 extend) and never rewrite earlier rows, so reruns add the rows again, as an
-append-only load should; a later full refresh supersedes them.
+append-only load should; a later full refresh supersedes them.  Streams write
+beside them, to ``<table>/stream-after-v<NNNNNN>``, where Spark's file sink keeps
+its own commit log.
 """
 
 from __future__ import annotations
@@ -54,6 +56,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def _matches(spark: SparkSession, pattern: str) -> bool:
+    fs, p, _ = _jvm_fs(spark, pattern)
+    return bool(fs.globStatus(p))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     return _exists(spark, path)
@@ -95,13 +102,24 @@ class Warehouse:
         return None
 
     def exists(self, layer: str, table: str) -> bool:
-        return self.current_version(layer, table) is not None or _exists(
-            self.spark, self._append_path(layer, table, None)
-        )
+        v = self.current_version(layer, table)
+        return v is not None or bool(self._additions(layer, table, None))
 
     def _append_path(self, layer: str, table: str, version: int | None) -> str:
         return f"{self.path(layer, table)}/append-after-v{(version or 0):06d}"
 
+    def stream_path(self, layer: str, table: str) -> str:
+        """Where a stream adds rows to the table's current version."""
+        v = self.current_version(layer, table)
+        return f"{self.path(layer, table)}/stream-after-v{(v or 0):06d}"
+
+    def _additions(self, layer: str, table: str, version: int | None) -> list[str]:
+        """Folders with committed rows that extend a version."""
+        appended = self._append_path(layer, table, version)
+        streamed = f"{self.path(layer, table)}/stream-after-v{(version or 0):06d}"
+        marks = {appended: "_SUCCESS", streamed: "_spark_metadata/[0-9]*"}
+        return [folder for folder, mark in marks.items() if _matches(self.spark, f"{folder}/{mark}")]
+
     # -- writes ----------------------------------------------------------------
     def full_refresh(
         self, df: DataFrame, layer: str, table: str, schema: StructType | None = None
@@ -127,12 +145,10 @@ class Warehouse:
     # -- reads -----------------------------------------------------------------
     def read(self, layer: str, table: str) -> DataFrame:
         v = self.current_version(layer, table)
-        appended = self._append_path(layer, table, v)
         parts = []
         if v is not None:
             parts.append(self.spark.read.parquet(f"{self.path(layer, table)}/v{v:06d}"))
-        if _exists(self.spark, appended):
-            parts.append(self.spark.read.parquet(appended))
+        parts += [self.spark.read.parquet(folder) for folder in self._additions(layer, table, v)]
         if not parts:
             raise FileNotFoundError(f"table {layer}.{table} has no committed data under {self.root}")
         out = parts[0]

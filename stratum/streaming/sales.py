@@ -1,6 +1,6 @@
 """Streaming sales jobs: silver ingest and continuously maintained daily totals.
 
-``ingest_sales`` appends cleaned lines to the silver sales table through
+``ingest_sales`` appends cleaned lines to the warehouse's silver sales table through
 Spark's file sink, whose commit log makes each micro-batch land exactly once.
 
 ``daily_sales_totals`` keeps one running total per order date in Spark's state
@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.plans.silver import silver_sales
-from stratum.schemas import RAW
-from stratum.sources.storage import path_exists
+from stratum.schemas import RAW, SILVER
+from stratum.sources.storage import Warehouse, path_exists
 
 
 def _lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -32,13 +32,16 @@ def _lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | N
 def ingest_sales(
     spark: SparkSession,
     landing_dir: str,
-    table_dir: str,
+    warehouse: Warehouse,
     checkpoint_dir: str,
     *,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Process every file now in ``landing_dir`` and return the silver sales table.
 
+    The lines join those already stored, so the next gold publish includes them; a full
+    silver load replaces them, as it replaces appended lines.  The table is empty as long
+    as nothing has arrived.
     ``dwh_create_date`` is the time of the micro-batch that wrote the line.
     Run it again after more files land (or after a crash) and it continues
     from its checkpoint.
@@ -48,14 +51,16 @@ def ingest_sales(
     )
     query = (
         stamped.writeStream.format("parquet")
-        .option("path", table_dir)
+        .option("path", warehouse.stream_path("silver", "crm_sales_details"))
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(table_dir)
+    if not warehouse.exists("silver", "crm_sales_details"):
+        return spark.createDataFrame([], SILVER["crm_sales_details"])
+    return warehouse.read("silver", "crm_sales_details")
 
 
 def daily_sales_totals(

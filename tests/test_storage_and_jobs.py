@@ -15,7 +15,7 @@ from stratum.plans import pipelines as P
 from stratum.plans import reports as R
 from stratum.plans import silver as S
 from stratum.plans.layers import Layers
-from stratum.schemas import RAW
+from stratum.schemas import RAW, TEXT_DATES
 from stratum.sources.delimited import load_csv, load_tsv
 from stratum.sources.extracts import read_extract
 from stratum.sources.storage import Warehouse, delete_where, retype_columns, update_where
@@ -173,7 +173,7 @@ def test_streams_resume_after_restart_without_loss_or_duplicates(spark, sf001):
     landing = f"{scratch}/landing"
     for arrival in (raw.where(early), raw.where(~early)):
         arrival.repartition(3).write.mode("append").parquet(landing)
-        ingested = ingest_sales(spark, landing, f"{scratch}/silver", f"{scratch}/ck-ingest", max_files_per_trigger=2)
+        ingested = ingest_sales(spark, landing, Warehouse.at(spark, f"{scratch}/wh"), f"{scratch}/ck-ingest", max_files_per_trigger=2)
         totals = daily_sales_totals(spark, landing, f"{scratch}/daily", f"{scratch}/ck-daily", max_files_per_trigger=1)
     expected = S.silver_sales(raw)
     assert bag(ingested, drop=("dwh_create_date",)) == bag(expected)
@@ -246,7 +246,7 @@ def test_failed_purge_is_logged_whole(spark, sf001, monkeypatch):
     def broken(*args, **kwargs):
         raise ValueError("x" * 900)
 
-    monkeypatch.setattr(P, "delete_where", broken)
+    monkeypatch.setattr(P.B, "purge_invalid_create_dates", broken)
     with pytest.raises(RuntimeError):
         P.load_bronze(spark, sf001, wh)
     (row,) = wh.read("log", "load_log").where("status = 'FAILED'").collect()
@@ -260,3 +260,66 @@ def test_crlf_files_keep_their_last_column(spark, tmp_path):
     (tmp_path / "a.tsv").write_bytes(b"id\tend\r\n1\t1/5/2023\r\n2\t1/6/2023\r\n")
     for rows_ in (load_csv(spark, str(tmp_path / "a.csv"), schema), load_tsv(spark, str(tmp_path / "a.tsv"), schema)):
         assert [tuple(r) for r in rows_.collect()] == [(1, dt.date(2023, 1, 5)), (2, dt.date(2023, 1, 6))]
+
+
+def test_bronze_customers_are_written_once(spark, odd):
+    wh = fresh(spark)
+    counts = {r.table_name: (r.rows_loaded, r.rows_kept) for r in P.load_bronze(spark, odd, wh).collect()}
+    raw = read_extract(spark, odd, "crm_cust_info")
+    assert wh.current_version("bronze", "crm_cust_info") == 1
+    assert counts["crm_cust_info"] == (raw.count(), wh.read("bronze", "crm_cust_info").count())
+    assert wh.read("bronze", "crm_cust_info").where("cst_create_date_invalid").count() == 0
+
+
+def test_bronze_load_from_tab_separated_extracts(spark, odd):
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    clean = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, schema in RAW.items():
+        # A tab file cannot hold tabs or line feeds, nor tell empty text from NULL.
+        texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+        table = read_extract(spark, odd, name).withColumns(
+            {c: F.nullif(F.regexp_replace(c, r"[\t\n]", " "), F.lit("")) for c in texts}
+        )
+        # Dates that stand as month/day/year in the table are dates in a tab file, too.
+        dates = [c for c in texts if c in TEXT_DATES]
+        us = {c: F.when(F.col(c).rlike(r"^\d+/\d+/\d{4}\z"), F.try_to_date(c, "M/d/yyyy")) for c in dates}
+        table = table.withColumns({c: F.coalesce(d.cast("string"), F.col(c)) for c, d in us.items()}) if us else table
+        table.write.parquet(f"{clean}/{name}.parquet")
+        iso = {c: F.when(F.col(c).rlike(r"^\d{4}-\d\d-\d\d\z"), F.try_to_date(c)) for c in dates}
+        month_first = {c: F.coalesce(F.date_format(d, "M/d/yyyy"), F.col(c)) for c, d in iso.items()}
+        written = table.withColumns(month_first).toPandas() if month_first else table.toPandas()
+        with open(f"{scratch}/{name}.tsv", "w", encoding="utf-8", newline="") as fh:
+            fh.write("\t".join(table.columns) + "\n")
+            for row in written.astype(object).where(written.notna(), None).itertuples(index=False):
+                fh.write("\t".join("" if v is None else str(int(v)) if isinstance(v, float) else str(v) for v in row) + "\n")
+    from_tabs, from_parquet = fresh(spark), fresh(spark)
+    P.load_bronze(spark, scratch, from_tabs, layout="tsv")
+    P.load_bronze(spark, clean, from_parquet)
+    for name in RAW:
+        assert bag(from_tabs.read("bronze", name)) == bag(from_parquet.read("bronze", name)), name
+
+
+def test_streamed_lines_reach_the_published_fact(spark, sf001):
+    wh = fresh(spark)
+    P.load_bronze(spark, sf001, wh)
+    P.load_silver(spark, wh)
+    before = wh.read("silver", "crm_sales_details").count()
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.mkdir(f"{scratch}/landing")
+    assert ingest_sales(spark, f"{scratch}/landing", wh, f"{scratch}/ck").count() == before
+    line = read_extract(spark, sf001, "crm_sales_details").limit(1).withColumn("sls_ord_num", F.lit("SO-STREAMED"))
+    line.write.mode("append").parquet(f"{scratch}/landing")
+    for _ in range(2):  # a second start finds nothing new
+        assert ingest_sales(spark, f"{scratch}/landing", wh, f"{scratch}/ck").count() == before + 1
+    P.publish_gold(spark, sf001, wh)
+    other = spark.newSession()
+    P.open_gold(Warehouse.at(other, wh.root))
+    assert other.table("fact_sales").where("order_number = 'SO-STREAMED'").count() == 1
+    P.load_silver(spark, wh)
+    assert wh.read("silver", "crm_sales_details").count() == before
+
+
+def test_stream_into_an_empty_warehouse_before_anything_arrives(spark):
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.mkdir(f"{scratch}/landing")
+    assert ingest_sales(spark, f"{scratch}/landing", fresh(spark), f"{scratch}/ck").count() == 0
