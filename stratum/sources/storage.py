@@ -44,7 +44,8 @@ def _jvm_fs(spark: SparkSession, path: str):
     return fs, p, jvm
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it does not exist."""
     fs, p, _ = _jvm_fs(spark, path)
     if not fs.exists(p):
         return []
@@ -90,7 +91,7 @@ class Warehouse:
 
     def _versions(self, layer: str, table: str) -> list[int]:
         out = []
-        for name in _list_dirs(self.spark, self.path(layer, table)):
+        for name in list_dirs(self.spark, self.path(layer, table)):
             if name.startswith("v") and name[1:].isdigit():
                 out.append(int(name[1:]))
         return sorted(out)

@@ -14,12 +14,14 @@ one small row per distinct order date.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.plans.silver import silver_sales
 from stratum.schemas import RAW, SILVER
-from stratum.sources.storage import Warehouse, path_exists
+from stratum.sources.storage import Warehouse, list_dirs, path_exists
 
 
 def _lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -93,23 +95,45 @@ def daily_sales_totals(
         .start()
     )
     query.awaitTermination()
+    if len(_folders(spark, table_dir)[1]) > COMPACT_AFTER:
+        compact_daily_totals(spark, table_dir)
     return current_daily_totals(spark, table_dir)
 
 
 DAILY_TOTALS = "order_date date, n_lines bigint, sales_amount bigint, quantity bigint"
 
+#: Batches after which a run sums them up, so that reading never opens more folders than that and one run's.
+COMPACT_AFTER = 100
+
+
+def _folders(spark: SparkSession, table_dir: str) -> tuple[int | None, list[int]]:
+    """The newest batch that a committed summary covers, and all batches after it."""
+    names = [name.partition("=")[::2] for name in list_dirs(spark, table_dir)]
+    summaries = [int(n) for kind, n in names if kind == "upto" and path_exists(spark, f"{table_dir}/upto={n}/_SUCCESS")]
+    newest = max(summaries, default=None)
+    return newest, sorted(int(n) for kind, n in names if kind == "batch_id" and (newest is None or int(n) > newest))
+
 
 def current_daily_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     """The newest total of every order date (one row per date, NULL dates as one row)."""
-    if not path_exists(spark, table_dir):  # nothing has arrived yet
+    newest, later = _folders(spark, table_dir)
+    parts = []
+    if newest is not None:
+        parts.append(spark.read.schema(DAILY_TOTALS).parquet(f"{table_dir}/upto={newest}").withColumn("batch_id", F.lit(newest)))
+    if later:
+        batches = spark.read.schema(f"{DAILY_TOTALS}, batch_id int").option("basePath", table_dir)
+        parts.append(batches.parquet(*(f"{table_dir}/batch_id={n}" for n in later)))
+    if not parts:  # nothing has arrived yet
         return spark.createDataFrame([], DAILY_TOTALS)
-    log = spark.read.parquet(table_dir)
-    latest = log.groupBy("order_date").agg(
+    latest = reduce(DataFrame.unionByName, parts).groupBy("order_date").agg(
         F.max_by(F.struct("n_lines", "sales_amount", "quantity"), F.col("batch_id")).alias("t")
     )
-    return latest.select(
-        "order_date",
-        F.col("t.n_lines").alias("n_lines"),
-        F.col("t.sales_amount").alias("sales_amount"),
-        F.col("t.quantity").alias("quantity"),
-    )
+    return latest.select("order_date", "t.*")
+
+
+def compact_daily_totals(spark: SparkSession, table_dir: str) -> None:
+    """Write the current totals as one summary; reads then skip the batches that it covers."""
+    _, later = _folders(spark, table_dir)
+    if later:
+        totals = current_daily_totals(spark, table_dir)
+        totals.write.mode("overwrite").parquet(f"{table_dir}/upto={later[-1]}")

@@ -19,7 +19,7 @@ from stratum.schemas import RAW, TEXT_DATES
 from stratum.sources.delimited import load_csv, load_tsv
 from stratum.sources.extracts import read_extract
 from stratum.sources.storage import Warehouse, delete_where, retype_columns, update_where
-from stratum.streaming.sales import daily_sales_totals, ingest_sales
+from stratum.streaming.sales import compact_daily_totals, current_daily_totals, daily_sales_totals, ingest_sales
 from tests.duck_sql import assert_matches, duck, rows
 
 
@@ -209,8 +209,6 @@ def test_bronze_load_from_comma_separated_extracts(spark, odd):
 
 def test_daily_totals_before_anything_arrives(spark):
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    from stratum.streaming.sales import current_daily_totals
-
     assert current_daily_totals(spark, f"{scratch}/daily").count() == 0
 
 
@@ -323,3 +321,18 @@ def test_stream_into_an_empty_warehouse_before_anything_arrives(spark):
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     os.mkdir(f"{scratch}/landing")
     assert ingest_sales(spark, f"{scratch}/landing", fresh(spark), f"{scratch}/ck").count() == 0
+
+
+def test_compacting_daily_totals_changes_none(spark, sf001):
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, table = f"{scratch}/landing", f"{scratch}/daily"
+    raw = read_extract(spark, sf001, "crm_sales_details")
+    for arrival, limit in ((raw.where("sls_quantity = 1"), 1), (raw.where("NOT sls_quantity <=> 1"), None)):
+        arrival.repartition(2).write.mode("append").parquet(landing)
+        totals = daily_sales_totals(spark, landing, table, f"{scratch}/ck", max_files_per_trigger=limit)
+        before = bag(totals)
+        compact_daily_totals(spark, table)
+        after = current_daily_totals(spark, table)
+        assert bag(after) == before
+        assert all("upto=" in f for f in after.inputFiles())
+    assert sum(r.n_lines for r in after.collect()) == raw.count()
