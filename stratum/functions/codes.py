@@ -55,10 +55,10 @@ def decode_prefixes(
 
 
 def normalize_country(
-    c: ColumnLike, aliases: Mapping[str, Iterable[str]] = COUNTRY_ALIASES
+    c: ColumnLike, aliases: Mapping[str, Iterable[str]] = COUNTRY_ALIASES, clean=scrub
 ) -> Column:
-    """Codes to names ignoring case; blank or NULL to 'n/a'; other text kept, scrubbed."""
-    cleaned = scrub(c)
+    """Codes to names ignoring case; blank or NULL to 'n/a'; other text kept, cleaned by ``clean``."""
+    cleaned = clean(c)
     key = F.upper(cleaned)
     pairs = [(key.isin(list(codes)), name) for name, codes in aliases.items()]
     pairs.append((cleaned.isNull() | (cleaned == ""), UNKNOWN))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stratum.operators.quality import preview, table_row_counts
 from stratum.plans import analytics as A
+from stratum.plans import behaviour
 from stratum.plans import bronze as B
 from stratum.plans import pipelines as P
 from stratum.plans import reports as R
@@ -216,6 +217,13 @@ fact_sales_point_in_time = _report(A.fact_sales_point_in_time)
 products_without_category = _report(A.products_without_category)
 products_sold = _report(A.products_sold)
 
+# -- customers, products and deliveries ------------------------------------------------
+late_arrival_profile = _report(behaviour.late_arrival_profile)
+product_margin_by_year = _report(behaviour.product_margin_by_year)
+products_bought_together = _report(behaviour.products_bought_together)
+customer_retention = _report(behaviour.customer_retention)
+customer_rfm_scores = _report(behaviour.customer_rfm_scores)
+
 # -- checks and audits ----------------------------------------------------------------
 duplicate_customer_ids = _report(R.duplicate_customer_ids)
 duplicate_product_ids = _report(R.duplicate_product_ids)

@@ -79,6 +79,14 @@ class Layers:
             return self._silver_reader(name)
         return self._once(f"silver_{name}", lambda: S.MODELS[name](self.bronze(name), self.rules, self.at))
 
+    def product_costs(self) -> DataFrame:
+        """``prd_key``, ``prd_start_dt`` and ``prd_cost`` of silver products, without rebuilding end dates."""
+        columns = ("prd_key", "prd_start_dt", "prd_cost")
+        if self._silver_reader is not None:
+            return self._silver_reader("crm_prd_info").select(*columns)
+        cleaned = S.product_columns(self.rules)
+        return S.product_keys(self.bronze("crm_prd_info")).select(*[cleaned[c].alias(c) for c in columns])
+
     # -- gold ------------------------------------------------------------------
     def customer_rows(self) -> DataFrame:
         return G.customer_rows(

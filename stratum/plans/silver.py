@@ -9,7 +9,7 @@ projections that stay inside the scan's stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions import (
@@ -44,41 +44,49 @@ CUSTOMER_TIEBREAK = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_st
 PRODUCT_TIEBREAK = ("prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt")
 
 
-def _maybe_stamp(df: DataFrame, at) -> DataFrame:
-    return df if at is None else stamp_load_time(df, at)
+def _cleaned(df: DataFrame, columns: dict[str, Column], at, *carry) -> DataFrame:
+    out = df.select(*[c.alias(name) for name, c in columns.items()], *carry)
+    return out if at is None else stamp_load_time(out, at)
 
 
-def silver_customers(bronze: DataFrame, rules: Rules = DEFAULT, at=None) -> DataFrame:
-    """One cleaned row per ``cst_id`` (newest version) or every row, per ``rules``.
+def customer_versions(bronze: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
+    """The purged bronze customer rows to clean: the newest per ``cst_id``, or every row with an id.
 
-    ``bronze`` is the purged bronze customer table.  The newest version has the
-    latest create date; NULL dates lose; remaining ties go to the smallest raw
-    text of the other columns.
+    The newest version has the latest create date; NULL dates lose; remaining ties go to
+    the smallest raw text of the other columns.
     """
     df = drop_null_keys(bronze, ["cst_id"])
-    if rules.keep_latest_customer:
-        df = latest_per_key(
-            df,
-            ["cst_id"],
-            [F.col("cst_create_date").desc_nulls_last()]
-            + [F.col(c).asc_nulls_first() for c in CUSTOMER_TIEBREAK],
-        )
+    if not rules.keep_latest_customer:
+        return df
+    newest = [F.col("cst_create_date").desc_nulls_last()]
+    return latest_per_key(df, ["cst_id"], newest + [F.col(c).asc_nulls_first() for c in CUSTOMER_TIEBREAK])
+
+
+def customer_columns(rules: Rules = DEFAULT) -> dict[str, Column]:
     clean = scrub if rules.scrub_text else space_trim
-    key = scrub("cst_key") if rules.scrub_text else F.col("cst_key")
-    out = df.select(
-        "cst_id",
-        key.alias("cst_key"),
-        clean("cst_firstname").alias("cst_firstname"),
-        clean("cst_lastname").alias("cst_lastname"),
-        decode_codes("cst_marital_status", MARITAL_STATUS).alias("cst_marital_status"),
-        decode_codes("cst_gndr", GENDER).alias("cst_gndr"),
-        F.col("cst_create_date").cast("date").alias("cst_create_date"),
-    )
-    return _maybe_stamp(out, at)
+    return {
+        "cst_id": F.col("cst_id"),
+        "cst_key": scrub("cst_key") if rules.scrub_text else F.col("cst_key"),
+        "cst_firstname": clean("cst_firstname"),
+        "cst_lastname": clean("cst_lastname"),
+        "cst_marital_status": decode_codes("cst_marital_status", MARITAL_STATUS),
+        "cst_gndr": decode_codes("cst_gndr", GENDER),
+        "cst_create_date": F.col("cst_create_date").cast("date"),
+    }
 
 
-def silver_products(bronze: DataFrame, rules: Rules = DEFAULT, at=None) -> DataFrame:
-    """Split the key, clean the name, default the cost, decode the line, rebuild validity.
+def silver_customers(bronze: DataFrame, rules: Rules = DEFAULT, at=None) -> DataFrame:
+    """One cleaned row per ``cst_id`` (newest version) or every row, per ``rules``."""
+    return _cleaned(customer_versions(bronze, rules), customer_columns(rules), at)
+
+
+def product_keys(bronze: DataFrame) -> DataFrame:
+    """Bronze product versions with dates for timestamps and the source key split in two."""
+    return split_composite_key(truncate_to_date(bronze, ["prd_start_dt"]), "prd_key", "cat_id", "__number")
+
+
+def product_history(bronze: DataFrame) -> DataFrame:
+    """Bronze product versions with split keys and the end date derived from the next start.
 
     The end date is derived among rows sharing the full source key (before it
     is shortened), ordered by start (NULLs first), then ``prd_id`` and the
@@ -86,20 +94,43 @@ def silver_products(bronze: DataFrame, rules: Rules = DEFAULT, at=None) -> DataF
     """
     df = truncate_to_date(bronze, ["prd_start_dt"])
     df = derive_end_dates(df, ["prd_key"], "prd_start_dt", PRODUCT_TIEBREAK, "__end")
-    df = split_composite_key(df, "prd_key", "cat_id", "__number")
-    name = scrub("prd_nm") if rules.scrub_text else F.col("prd_nm")
+    return split_composite_key(df, "prd_key", "cat_id", "__number")
+
+
+def product_columns(rules: Rules = DEFAULT) -> dict[str, Column]:
     cost = F.coalesce(F.col("prd_cost"), F.lit(0)) if rules.default_null_cost else F.col("prd_cost")
-    out = df.select(
-        "prd_id",
-        "cat_id",
-        F.col("__number").alias("prd_key"),
-        name.alias("prd_nm"),
-        cost.cast("int").alias("prd_cost"),
-        decode_codes("prd_line", PRODUCT_LINE).alias("prd_line"),
-        "prd_start_dt",
-        F.col("__end").alias("prd_end_dt"),
-    )
-    return _maybe_stamp(out, at)
+    return {
+        "prd_id": F.col("prd_id"),
+        "cat_id": F.col("cat_id"),
+        "prd_key": F.col("__number"),
+        "prd_nm": scrub("prd_nm") if rules.scrub_text else F.col("prd_nm"),
+        "prd_cost": cost.cast("int"),
+        "prd_line": decode_codes("prd_line", PRODUCT_LINE),
+        "prd_start_dt": F.col("prd_start_dt"),
+        "prd_end_dt": F.col("__end"),
+    }
+
+
+def silver_products(bronze: DataFrame, rules: Rules = DEFAULT, at=None) -> DataFrame:
+    """Split the key, clean the name, default the cost, decode the line, rebuild validity."""
+    return _cleaned(product_history(bronze), product_columns(rules), at)
+
+
+def sales_columns(rules: Rules = DEFAULT) -> dict[str, Column]:
+    """Both repairs read the raw amount, quantity and price of the same row."""
+    a, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
+    key = scrub if rules.scrub_text else F.col
+    return {
+        "sls_ord_num": key("sls_ord_num"),
+        "sls_prd_key": key("sls_prd_key"),
+        "sls_cust_id": F.col("sls_cust_id").cast("bigint"),
+        "sls_order_dt": parse_int_date("sls_order_dt"),
+        "sls_ship_dt": parse_int_date("sls_ship_dt"),
+        "sls_due_dt": parse_int_date("sls_due_dt"),
+        "sls_sales": repair_amount(a, q, p),
+        "sls_quantity": F.col("sls_quantity").cast("int"),
+        "sls_price": repair_price(a, q, p),
+    }
 
 
 def silver_sales(
@@ -107,59 +138,45 @@ def silver_sales(
 ) -> DataFrame:
     """Clean keys, convert integer dates, repair amount and price from the raw row.
 
-    Both repairs read the raw amount, quantity and price of the same row in one
-    projection; no row is dropped.  ``carry`` adds extra columns computed from
-    the raw row (for checks that need raw and cleaned values in one scan).
+    No row is dropped.  ``carry`` adds extra columns computed from the raw row (for
+    checks that need raw and cleaned values in one scan).
     """
-    a, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
-    key = scrub if rules.scrub_text else F.col
-    out = bronze.select(
-        key("sls_ord_num").alias("sls_ord_num"),
-        key("sls_prd_key").alias("sls_prd_key"),
-        F.col("sls_cust_id").cast("bigint").alias("sls_cust_id"),
-        parse_int_date("sls_order_dt").alias("sls_order_dt"),
-        parse_int_date("sls_ship_dt").alias("sls_ship_dt"),
-        parse_int_date("sls_due_dt").alias("sls_due_dt"),
-        repair_amount(a, q, p).alias("sls_sales"),
-        F.col("sls_quantity").cast("int").alias("sls_quantity"),
-        repair_price(a, q, p).alias("sls_price"),
-        *carry,
-    )
-    return _maybe_stamp(out, at)
+    return _cleaned(bronze, sales_columns(rules), at, *carry)
+
+
+def demographic_columns(rules: Rules = DEFAULT) -> dict[str, Column]:
+    bdate = F.col("bdate").cast("date")
+    return {
+        "cid": strip_key_prefix(scrub("cid") if rules.scrub_text else "cid"),
+        "bdate": within_as_of(bdate, rules.as_of) if rules.null_future_birthdates else bdate,
+        "gen": decode_prefixes("gen", GENDER) if rules.gender_by_prefix else decode_synonyms("gen", GENDER_SYNONYMS),
+    }
 
 
 def silver_demographics(bronze: DataFrame, rules: Rules = DEFAULT, at=None) -> DataFrame:
     """Align the customer number with the CRM, clean the birthdate, standardise gender."""
-    if rules.scrub_text:
-        cid = strip_key_prefix(scrub("cid"))
-    else:
-        cid = strip_key_prefix("cid")
-    bdate = F.col("bdate").cast("date")
-    if rules.null_future_birthdates:
-        bdate = within_as_of(bdate, rules.as_of)
-    if rules.gender_by_prefix:
-        gen = decode_prefixes("gen", GENDER)
-    else:
-        gen = decode_synonyms("gen", GENDER_SYNONYMS)
-    out = bronze.select(cid.alias("cid"), bdate.alias("bdate"), gen.alias("gen"))
-    return _maybe_stamp(out, at)
+    return _cleaned(bronze, demographic_columns(rules), at)
+
+
+def location_columns(rules: Rules = DEFAULT) -> dict[str, Column]:
+    return {
+        "cid": strip_key_separators(scrub("cid") if rules.scrub_text else "cid"),
+        "cntry": normalize_country("cntry", clean=scrub if rules.scrub_text else space_trim),
+    }
 
 
 def silver_locations(bronze: DataFrame, rules: Rules = DEFAULT, at=None) -> DataFrame:
     """Drop separators from the customer number; country codes to names."""
-    out = bronze.select(
-        strip_key_separators(scrub("cid") if rules.scrub_text else "cid").alias("cid"),
-        normalize_country("cntry").alias("cntry"),
-    )
-    return _maybe_stamp(out, at)
+    return _cleaned(bronze, location_columns(rules), at)
+
+
+def category_columns(rules: Rules = DEFAULT) -> dict[str, Column]:
+    return {c: scrub(c) if rules.scrub_text else F.col(c) for c in ("id", "cat", "subcat", "maintenance")}
 
 
 def silver_categories(bronze: DataFrame, rules: Rules = DEFAULT, at=None) -> DataFrame:
     """Remove stray line breaks and padding from every column (case kept)."""
-    cols = ["id", "cat", "subcat", "maintenance"]
-    fix = scrub if rules.scrub_text else F.col
-    out = bronze.select(*[fix(c).alias(c) for c in cols])
-    return _maybe_stamp(out, at)
+    return _cleaned(bronze, category_columns(rules), at)
 
 
 MODELS = {
@@ -172,6 +189,17 @@ MODELS = {
 }
 
 
+# Per table: the rows that silver holds, from bronze, and how their columns are cleaned.
+PARTS = {
+    "crm_cust_info": (customer_versions, customer_columns),
+    "crm_prd_info": (product_history, product_columns),
+    "crm_sales_details": (lambda bronze: bronze, sales_columns),
+    "erp_cust_az12": (lambda bronze: bronze, demographic_columns),
+    "erp_loc_a101": (lambda bronze: bronze, location_columns),
+    "erp_px_cat_g1v2": (lambda bronze: bronze, category_columns),
+}
+
+
 # ---------------------------------------------------------------------------
 # The same definitions as DuckDB SQL over the raw extracts (views named like
 # the extracts), used to test the Spark models.

@@ -54,6 +54,9 @@ RAW = {
 
 EXTRACTS = tuple(RAW)
 
+# Delivery log of the sales extracts: read by one report, not loaded into the warehouse.
+DELIVERIES = {"crm_sales_arrivals": _schema("arr_ord_num STRING, arr_extract_dt INT")}
+
 # Extract columns that hold dates as text.
 TEXT_DATES = ("cst_create_date", "prd_start_dt", "prd_end_dt", "bdate")
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions.dates import parse_us_date
-from stratum.schemas import RAW, TEXT_DATES
+from stratum.schemas import DELIVERIES, RAW, TEXT_DATES
 from stratum.sources.delimited import load_csv, load_tsv
 
 
@@ -25,7 +25,7 @@ def read_extract(spark: SparkSession, source_dir: str, name: str, layout: str =
     NULL), read with :func:`stratum.sources.delimited.load_tsv`.  Tab files write dates
     as month/day/year; they are turned into the ``yyyy-MM-dd`` text of the other layouts.
     """
-    schema = RAW[name]
+    schema = RAW[name] if name in RAW else DELIVERIES[name]
     base = source_dir.rstrip("/")
     if layout == "csv":
         return load_csv(spark, f"{base}/{name}.csv", schema)

@@ -8,12 +8,12 @@ from collections import Counter
 
 import duckdb
 
-from stratum.schemas import EXTRACTS
+from stratum.schemas import DELIVERIES, EXTRACTS
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in EXTRACTS:
+    for t in (*EXTRACTS, *DELIVERIES):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
     return con
 

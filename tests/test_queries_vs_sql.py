@@ -3,6 +3,7 @@
 import pytest
 
 from stratum.plans import analytics as A
+from stratum.plans import behaviour
 from stratum.plans import bronze as B
 from stratum.plans import gold as G
 from stratum.plans import jobs
@@ -64,6 +65,11 @@ CASES = [
     ("country_code_update", jobs.country_code_update, P.COUNTRY_CODE_UPDATE_SQL),
     ("retype_location_columns", jobs.retype_location_columns, P.RETYPE_LOCATION_COLUMNS_SQL),
     ("append_sales_load", jobs.append_sales_load, P.APPEND_SALES_LOAD_SQL),
+    ("late_arrival_profile", jobs.late_arrival_profile, behaviour.LATE_ARRIVAL_PROFILE_SQL),
+    ("product_margin_by_year", jobs.product_margin_by_year, behaviour.PRODUCT_MARGIN_BY_YEAR_SQL),
+    ("products_bought_together", jobs.products_bought_together, behaviour.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    ("customer_retention", jobs.customer_retention, behaviour.CUSTOMER_RETENTION_SQL),
+    ("customer_rfm_scores", jobs.customer_rfm_scores, behaviour.CUSTOMER_RFM_SCORES_SQL),
     ("load_bronze", jobs.load_bronze, P.LOAD_BRONZE_SQL),
     ("load_log_summary", jobs.load_log_summary, P.LOAD_LOG_SUMMARY_SQL),
 ]
