@@ -191,6 +191,19 @@ def publish_gold(spark, source_dir, warehouse=None) -> DataFrame:
     return P.publish_gold(spark, source_dir, wh)
 
 
+def load_gold(spark, source_dir, warehouse=None) -> DataFrame:
+    """Store the star schema, then read it back by name in a new session as one wide sales table."""
+    wh = _wh(spark, warehouse)
+    publish_gold(spark, source_dir, wh)
+    P.register_gold(wh)
+    return P.wide_sales(spark.newSession())
+
+
+def silver_rule_differences(spark, source_dir, warehouse=None) -> DataFrame:
+    """Per silver column, how many values the hand-run rules clean differently (tables stored)."""
+    return P.silver_rule_differences(_layers(spark, source_dir), _wh(spark, warehouse))
+
+
 def warehouse_refresh(spark, source_dir, warehouse=None) -> DataFrame:
     return P.warehouse_refresh(spark, source_dir, _wh(spark, warehouse))
 

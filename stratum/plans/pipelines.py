@@ -18,14 +18,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.operators.cleanse import stamp_load_time
 from stratum.operators.history import latest_per_key
+from stratum.operators.joins import enrich
 from stratum.plans import bronze as B
 from stratum.plans import gold as G
 from stratum.plans import reports as R
 from stratum.plans import silver as S
 from stratum.plans.layers import Layers
 from stratum.plans.parallel import run_concurrently
-from stratum.rules import DEFAULT, Rules
+from stratum.rules import DEFAULT, HAND_RUN, Rules
 from stratum.schemas import EXTRACTS, LOAD_LOG, SILVER
 from stratum.sources.extracts import read_extract
 from stratum.sources.storage import (
@@ -53,7 +55,15 @@ def load_bronze(spark: SparkSession, source_dir: str, wh: Warehouse, layout: str
     """Load the six extracts into typed bronze tables, log each load, purge bad customers.
 
     ``layout`` names the extract files' format (``"parquet"``, ``"csv"`` or ``"tsv"``).
-    Returns ``(table_name, rows_loaded, rows_kept, status)``.  The six loads are
+    Returns ``(table_name, rows_loaded, rows_kept, status)``.
+    """
+    return load_bronze_counted(spark, source_dir, wh, layout).drop("n_invalid_dates")
+
+
+def load_bronze_counted(spark: SparkSession, source_dir: str, wh: Warehouse, layout: str = "parquet") -> DataFrame:
+    """:func:`load_bronze`, with ``n_invalid_dates``: invalid text dates in all rows before the purge.
+
+    The six loads are
     independent and run as concurrent jobs; each logs its real outcome, and any
     failure stops the job after all loads have ended.  Row counts are observed
     while the table is written (no second pass).  The purge leaves out customers
@@ -62,19 +72,22 @@ def load_bronze(spark: SparkSession, source_dir: str, wh: Warehouse, layout: str
     started = time.monotonic()
     log: list[tuple] = []
 
-    def load(name: str) -> tuple[int, int]:
-        """Rows that the extract holds and rows stored."""
+    def load(name: str) -> tuple[int, int, int]:
+        """Rows that the extract holds, rows stored and invalid dates found."""
         seen = Observation(f"extract_{name}_{uuid.uuid4().hex[:8]}")
         try:
             typed = B.TYPERS[name](read_extract(spark, source_dir, name, layout))
-            typed = typed.observe(seen, F.count(F.lit(1)).alias("n"))
+            invalid = F.lit(0)
+            for marker in (c for c in typed.columns if c.endswith("_invalid")):
+                invalid = invalid + F.col(marker).cast("int")
+            typed = typed.observe(seen, F.count(F.lit(1)).alias("n"), F.sum(invalid).alias("invalid"))
             if name == "crm_cust_info":
                 typed = B.purge_invalid_create_dates(typed)
         except Exception as exc:
             log.append((name, _now(), "FAILED", str(exc)))
             raise
         kept = logged_load(wh, typed, "bronze", name, log)
-        return int(seen.get["n"]), kept
+        return int(seen.get["n"]), kept, int(seen.get["invalid"] or 0)
 
     try:
         loaded = run_concurrently({name: (lambda n=name: load(n)) for name in EXTRACTS})
@@ -86,10 +99,23 @@ def load_bronze(spark: SparkSession, source_dir: str, wh: Warehouse, layout: str
     append_log(wh, log)
     rows = [(name, *loaded[name], "SUCCESS") for name in EXTRACTS]
     return spark.createDataFrame(
-        rows, "table_name string, rows_loaded bigint, rows_kept bigint, status string"
+        rows, "table_name string, rows_loaded bigint, rows_kept bigint, n_invalid_dates bigint, status string"
     )
 
 
+def load_bronze_files(spark: SparkSession, folders: dict[str, str], wh: Warehouse) -> DataFrame:
+    """Load bronze from several deliveries of text files, each into a warehouse of its own below ``wh``.
+
+    ``folders`` maps a layout (``"csv"`` or ``"tsv"``) to the folder holding its files.
+    """
+    out = None
+    for layout, folder in folders.items():
+        loaded = load_bronze_counted(spark, folder, Warehouse.at(spark, f"{wh.root}/{layout}"), layout)
+        loaded = loaded.select(F.lit(layout).alias("layout"), "*")
+        out = loaded if out is None else out.unionByName(loaded)
+    return out
+
+
 def stored_layers(
     spark: SparkSession, source_dir: str, wh: Warehouse, rules: Rules = DEFAULT, *, gold: bool = False
 ) -> Layers:
@@ -167,6 +193,27 @@ def open_gold(wh: Warehouse) -> None:
         publish_view(wh.read("gold", name), name)
 
 
+def register_gold(wh: Warehouse) -> None:
+    """Put the stored star schema into the session catalog, where later sessions find it by name.
+
+    The entries are views of the stored files. They last as long as the catalog does: with a
+    metastore, beyond the application. Publishing again points them at the new version.
+    """
+    for name in GOLD_VIEWS:
+        folder = f"{wh.path('gold', name)}/v{wh.current_version('gold', name):06d}".replace("`", "``")
+        wh.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{folder}`")
+
+
+def wide_sales(spark: SparkSession) -> DataFrame:
+    """The registered sales fact with its customer's and product's number, country and category."""
+    customers = spark.table("dim_customers").select(F.col("customer_key").alias("__customer"), "customer_number", "country")
+    products = spark.table("dim_products").select(F.col("product_key").alias("__product"), "product_number", "category")
+    lookups = [(customers, "customer_key", "__customer", None), (products, "product_key", "__product", None)]
+    return enrich(spark.table("fact_sales"), lookups).select(
+        "order_number", "order_date", "customer_number", "country", "product_number", "category", "quantity", "sales_amount"
+    )
+
+
 def write_silver_quality_report(
     spark: SparkSession, source_dir: str, wh: Warehouse, rules: Rules = DEFAULT
 ) -> DataFrame:
@@ -193,6 +240,38 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, wh: Warehouse, rules
     return spark.table("fact_sales")
 
 
+HAND_RUN_LAYER = "silver_hand_run"
+
+
+def silver_rule_differences(layers: Layers, wh: Warehouse) -> DataFrame:
+    """Store the six silver tables as the hand-run rules clean them, and count what that changes.
+
+    Per table and column: rows, and rows whose value differs from the one under the default
+    rules. Both are worked out from the same row and counted while the table is written, so
+    nothing is joined or read twice. Both keep the same customers, the newest per id.
+    """
+    at = _now()
+
+    def compare(name: str) -> list[tuple]:
+        rows, columns = S.PARTS[name]
+        default, by_hand = columns(DEFAULT), columns(HAND_RUN)
+        both = rows(layers.bronze(name)).select(
+            F.struct(*[c.alias(n) for n, c in default.items()]).alias("a"),
+            F.struct(*[c.alias(n) for n, c in by_hand.items()]).alias("b"),
+        )
+        seen = Observation(f"differences_{name}_{uuid.uuid4().hex[:8]}")
+        differ = [F.count_if(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))).alias(c) for c in default]
+        both = both.observe(seen, F.count(F.lit(1)).alias("n rows"), *differ)
+        wh.full_refresh(stamp_load_time(both.select("b.*"), at), HAND_RUN_LAYER, name)
+        return [(name, c, seen.get["n rows"], seen.get[c]) for c in default]
+
+    found = run_concurrently({name: (lambda n=name: compare(n)) for name in EXTRACTS})
+    return wh.spark.createDataFrame(
+        [row for name in EXTRACTS for row in found[name]],
+        "table_name string, column_name string, n_rows bigint, n_differ bigint",
+    )
+
+
 def append_sales_load(spark: SparkSession, source_dir: str, wh: Warehouse, runs: int = 2) -> DataFrame:
     """Insert cleaned sales lines into silver without truncating, ``runs`` times.
 
@@ -341,6 +420,14 @@ UNION ALL SELECT 'dim_products', (SELECT count(*) FROM ({G.DIM_PRODUCTS_SQL}))
 UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM ({G.FACT_SALES_SQL}))
 """
 
+LOAD_GOLD_SQL = f"""
+SELECT f.order_number, f.order_date, c.customer_number, c.country, p.product_number, p.category,
+       f.quantity, f.sales_amount
+FROM ({G.FACT_SALES_SQL}) f
+LEFT JOIN ({G.DIM_CUSTOMERS_SQL}) c ON c.customer_key = f.customer_key
+LEFT JOIN ({G.DIM_PRODUCTS_SQL}) p ON p.product_key = f.product_key
+"""
+
 LOAD_LOG_SUMMARY_SQL = """
 SELECT t AS table_name, 'SUCCESS' AS status
 FROM (VALUES ('crm_cust_info'), ('crm_prd_info'), ('crm_sales_details'), ('erp_cust_az12'),

@@ -6,12 +6,12 @@ would raise on a plain cast).  Records are split on LF only, so a CR inside a
 value (or ending the last field) is kept as data instead of ending the record;
 this keeps files splittable, unlike ``multiLine``.  In a file whose header line
 ends in CRLF, the CR before each LF is part of the line end and is dropped from
-the last field, which must then be unquoted.
+the last field.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,17 +34,19 @@ def _typed(df: DataFrame, schema: T.StructType, date_format: str | None = None)
     return df.select(*cols)
 
 
-def _as_text(schema: T.StructType) -> T.StructType:
-    return T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+# A field after its comma: quoted with doubled inner quotes, or anything up to the next comma.
+_CSV_FIELD = r''',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'''
 
 
-def _without_line_end(raw: DataFrame, path: str, line_sep: str) -> DataFrame:
-    """Drop the CR that a CRLF file leaves on the last column."""
-    header = raw.sparkSession.read.option("lineSep", line_sep).text(path).first()
-    if line_sep != "\n" or header is None or not header[0].endswith("\r"):
-        return raw
-    last = raw.columns[-1]
-    return raw.withColumn(last, F.regexp_replace(last, r"\r\z", ""))
+def _lines(spark: SparkSession, path: str, line_sep: str) -> tuple[DataFrame, Column] | None:
+    """The lines below the header, and their text without the CR of a CRLF line end."""
+    lines = spark.read.option("lineSep", line_sep).text(path)
+    header = lines.first()
+    if header is None:
+        return None
+    crlf = line_sep == "\n" and header[0].endswith("\r")
+    text = F.regexp_replace("value", r"\r\z", "") if crlf else F.col("value")
+    return lines.where(F.col("value") != header[0]), text
 
 
 def load_csv(
@@ -57,24 +59,23 @@ def load_csv(
 ) -> DataFrame:
     """Comma-separated text with one header row, optional ``"`` quoting and doubled inner quotes.
 
-    Columns bind by position to ``schema``; ``null_value`` (unquoted) reads as NULL
-    and a quoted empty field as empty text.
+    Columns bind by position to ``schema``. ``null_value`` reads as NULL only where it is
+    unquoted, and an empty field as empty text. Fields are cut out here because Spark's
+    reader of delimited text does not tell quoted values from unquoted ones.
     """
-    reader = (
-        spark.read.schema(_as_text(schema))
-        .option("header", True)
-        .option("sep", ",")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("lineSep", line_sep)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-        .option("encoding", "UTF-8")
-    )
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    return _typed(_without_line_end(reader.csv(path), path, line_sep), schema)
+    found = _lines(spark, path, line_sep)
+    if found is None:
+        return spark.createDataFrame([], schema)
+    lines, text = found
+    fields = lines.where(text != "").select(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_CSV_FIELD), F.lit(1)).alias("f"))
+
+    def value(i: int) -> Column:
+        field = F.get("f", F.lit(i))
+        inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        plain = F.when(field.rlike(r'(?s)\A".*"\z'), inner).otherwise(field)
+        return plain if null_value is None else F.when(field != null_value, plain)
+
+    return _typed(fields.select(*(value(i).alias(n) for i, n in enumerate(schema.names))), schema)
 
 
 def load_tsv(
@@ -83,23 +84,22 @@ def load_tsv(
     schema: T.StructType,
     *,
     date_format: str = "M/d/yyyy",
+    null_value: str | None = None,
     line_sep: str = "\n",
 ) -> DataFrame:
-    """Tab-separated text with a header and no quoting; empty fields read as NULL.
+    """Tab-separated text with a header and no quoting; empty fields and ``null_value`` read as NULL.
 
     Date columns of ``schema`` are parsed with ``date_format``; anything else
     in them becomes NULL.  Lines are split here because Spark's reader of delimited
     text drops lines that hold nothing but tabs and spaces, which are rows of NULLs.
     Lines without any character are no rows.
     """
-    lines = spark.read.option("lineSep", line_sep).text(path)
-    header = lines.first()
-    if header is None:
+    found = _lines(spark, path, line_sep)
+    if found is None:
         return spark.createDataFrame([], schema)
-    text = F.col("value")
-    lines = lines.where(text != header[0])
-    if line_sep == "\n" and header[0].endswith("\r"):
-        text = F.regexp_replace(text, r"\r\z", "")
+    lines, text = found
     fields = lines.select(F.split(text, "\t").alias("f")).where(F.size("f") > (0 if len(schema) == 1 else 1))
-    raw = fields.select(*(F.nullif(F.get("f", F.lit(i)), F.lit("")).alias(n) for i, n in enumerate(schema.names)))
+    nulls = ["", *([] if null_value is None else [null_value])]
+    field = [F.get("f", F.lit(i)) for i in range(len(schema))]
+    raw = fields.select(*(F.when(~f.isin(nulls), f).alias(n) for f, n in zip(field, schema.names)))
     return _typed(raw, schema, date_format)

@@ -21,8 +21,8 @@ def read_extract(spark: SparkSession, source_dir: str, name: str, layout: str =
     ``layout`` is ``"parquet"`` (``<name>.parquet``), ``"csv"`` (``<name>.csv``:
     comma-separated, header, ``"`` quoting with doubled inner quotes, ``\\N`` for
     NULL, LF or CRLF record ends), read with :func:`stratum.sources.delimited.load_csv`,
-    or ``"tsv"`` (``<name>.tsv``: tab-separated, header, no quoting, empty fields for
-    NULL), read with :func:`stratum.sources.delimited.load_tsv`.  Tab files write dates
+    or ``"tsv"`` (``<name>.tsv``: tab-separated, header, no quoting, empty fields or
+    ``\\N`` for NULL), read with :func:`stratum.sources.delimited.load_tsv`.  Tab files write dates
     as month/day/year; they are turned into the ``yyyy-MM-dd`` text of the other layouts.
     """
     schema = RAW[name] if name in RAW else DELIVERIES[name]
@@ -30,7 +30,7 @@ def read_extract(spark: SparkSession, source_dir: str, name: str, layout: str =
     if layout == "csv":
         return load_csv(spark, f"{base}/{name}.csv", schema)
     if layout == "tsv":
-        rows = load_tsv(spark, f"{base}/{name}.tsv", schema)
+        rows = load_tsv(spark, f"{base}/{name}.tsv", schema, null_value="\\N")
         iso = {c: F.date_format(parse_us_date(c), "yyyy-MM-dd") for c in TEXT_DATES if c in rows.columns}
         return rows.withColumns({c: F.coalesce(date, F.col(c)) for c, date in iso.items()}) if iso else rows
     if layout != "parquet":

@@ -70,6 +70,7 @@ CASES = [
     ("products_bought_together", jobs.products_bought_together, behaviour.PRODUCTS_BOUGHT_TOGETHER_SQL),
     ("customer_retention", jobs.customer_retention, behaviour.CUSTOMER_RETENTION_SQL),
     ("customer_rfm_scores", jobs.customer_rfm_scores, behaviour.CUSTOMER_RFM_SCORES_SQL),
+    ("load_gold", jobs.load_gold, P.LOAD_GOLD_SQL),
     ("load_bronze", jobs.load_bronze, P.LOAD_BRONZE_SQL),
     ("load_log_summary", jobs.load_log_summary, P.LOAD_LOG_SUMMARY_SQL),
 ]

@@ -5,9 +5,11 @@ from decimal import Decimal
 import pytest
 
 from stratum.operators import history
+from stratum.plans import pipelines as P
 from stratum.plans import reports as R
 from stratum.plans.layers import Layers
 from stratum.schemas import RAW
+from stratum.sources.storage import Warehouse
 
 # Made-up extracts: Ann twice (the newer row wins), Bob with an impossible create date
 # (purged), Cy without a birthdate or country; two versions of one bike; a line with an
@@ -54,6 +56,23 @@ def test_layer_counts(layers, monkeypatch):
     assert len(numbered) == 1  # the product history is put in order once
 
 
+def test_differences_between_rule_sets(spark):
+    # Made-up rows: a name with a line break inside, a missing cost, an unknown gender.
+    rows = {
+        **ROWS,
+        "crm_cust_info": [(1, "CR1", "An\rn", "B", "M", "F", "2024-02-01"), *ROWS["crm_cust_info"]],
+        "crm_prd_info": [(10, "BI-RB-P-1", "Bike", None, "R", "2020-01-01", None), ROWS["crm_prd_info"][1]],
+        "erp_cust_az12": [("NASCR1", "1980-05-05", "F"), ("CR1x", "", "?")],
+    }
+    wh = Warehouse.for_session(spark)
+    got = P.silver_rule_differences(Layers(spark, lambda name: spark.createDataFrame(rows[name], RAW[name])), wh)
+    assert got.count() == 7 + 8 + 9 + 3 + 2 + 4
+    assert found(got.where("n_differ > 0"), "table_name", "column_name", "n_rows", "n_differ") == [
+        ("crm_cust_info", "cst_firstname", 2, 1), ("crm_prd_info", "prd_cost", 2, 1), ("erp_cust_az12", "gen", 2, 1),
+    ]
+    assert found(wh.read(P.HAND_RUN_LAYER, "crm_prd_info"), "prd_id", "prd_cost") == [(10, None), (11, 6)]
+
+
 def test_customers_per_country(layers):
     got = found(R.approx_customers_per_country(layers), "country", "approx_customers")
     assert got == [("Germany", 1.0), ("United States", 1.0), ("n/a", 1.0)]

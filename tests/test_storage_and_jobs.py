@@ -131,7 +131,7 @@ ODD_CUSTOMERS = [
 
 def _write_comma_file(df, path):
     (
-        df.write.option("header", True).option("quoteAll", True).option("escape", '"')
+        df.write.option("header", True).option("escape", '"')
         .option("nullValue", "\\N").option("lineSep", "\n").option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False).mode("overwrite").csv(path)
     )
@@ -147,6 +147,14 @@ def test_csv_loader_keeps_every_value(spark, sf001):
     assert bag(load_csv(spark, f"{scratch}/table", RAW["crm_cust_info"])) == bag(table)
 
 
+def test_only_an_unquoted_marker_is_null(spark, tmp_path):
+    # Made-up fields: quoted and unquoted markers, commas and doubled quotes in quotes, empty fields.
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in "abc"])
+    (tmp_path / "a.csv").write_bytes(b'a,b,c\r\n"\\N",\\N,\r\n,"x,""y""",""\r\n')
+    got = [tuple(r) for r in load_csv(spark, str(tmp_path / "a.csv"), schema).collect()]
+    assert got == [("\\N", None, ""), ("", 'x,"y"', "")]
+
+
 def test_tsv_loader_reads_month_day_year(spark):
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     path = os.path.join(scratch, "products.tsv")
