@@ -1,17 +1,19 @@
-"""Recognition of license notices by how well a template helps to compress them.
+"""Recognition of license notices by their words, in texts of any layout.
 
-A passage that repeats a template's wording almost vanishes when it is compressed with the
-template as raw dictionary. The templates are ranked by that reduction, and the best ones
-are confirmed by comparing the words: the differences must be few, and they are reported.
+A notice counts as found where nearly all words of a template follow in order with few others
+between them; line breaks, comment marks and punctuation do not matter. A count of the
+template's rarer words rules out the places where that is impossible, and only those. Where
+several templates explain the same words, the ones that match equally well are ordered by how
+much they help to compress the passage as a raw dictionary.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -33,12 +35,10 @@ NOTICES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
     "LicenseRef-All-Rights-Reserved": ["All rights reserved"],
 }
-#: Words that every notice has; a passage around each is a candidate.
-SIGNAL = r"licen[cs]|all\s+rights\s+reserved|permission\s+is\s+hereby"
-#: Characters looked at before and after a signal word, within its line.
-REACH = 200
-#: Templates compared word by word, the least reduction they need, and the share of words that must be there.
-BEST, LEAST_REDUCTION, LEAST_WORDS = 3, 0.15, 0.85
+#: Share of a template's words that must be there.
+LEAST_WORDS = 0.85
+#: Words too common to tell where a notice may be.
+COMMON = frozenset("a an and any are as at be by for from in is it not of on or that the this to with you your".split())
 
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
@@ -48,7 +48,7 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per notice found: the id column, ``license``, ``position``, ``reduction``, ``share``, ``differences``.
 
-    ``position`` is the passage's first character in the text, ``reduction`` the share of its
+    ``position`` is the notice's first character in the text, ``reduction`` the share of its
     compressed size that the template saves, ``share`` the share of the template's words found in
     order, and ``differences`` lists the words missing (``-word``). NULL and empty texts have no
     notices; repeated rows are scanned each.
@@ -58,74 +58,158 @@ def scan_licenses(
         + [StructField("reduction", DoubleType()), StructField("share", DoubleType()), StructField("differences", ArrayType(StringType()))]
     )
     wordings = tuple((name, text) for name, texts in (notices or NOTICES).items() for text in texts)
-    signalled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").rlike(f"(?i){SIGNAL}"))
-    return signalled.mapInArrow(lambda batches: _scan(batches, wordings, schema), schema).withColumnRenamed("id", id_col)
-
-
-def passages(text: str) -> Iterator[tuple[int, str]]:
-    """Start and text of the stretches around signal words; those that touch are joined."""
-    start, stop = 0, -1
-    for found in re.finditer(SIGNAL, text, re.IGNORECASE):
-        low = max(text.rfind("\n", 0, found.start()) + 1, found.start() - REACH)
-        end = text.find("\n", found.end())
-        high = min(len(text) if end < 0 else end, found.end() + REACH)
-        if low > stop:
-            if stop >= 0:
-                yield start, text[start:stop]
-            start = low
-        stop = max(stop, high)
-    if stop >= 0:
-        yield start, text[start:stop]
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") > 0)
+    return texts.mapInArrow(lambda batches: _scan(batches, wordings, schema), schema).withColumnRenamed("id", id_col)
+
+
+class Template:
+    """One wording, prepared for search in texts whose words are numbered by ``numbers``."""
+
+    def __init__(self, name: str, text: str, numbers: dict[str, int]):
+        self.name, self.words = name, [w.lower() for w in _WORD.findall(text)]
+        codes = [numbers.setdefault(w, len(numbers) + 1) for w in self.words]
+        size = len(codes)
+        self.all = (1 << size) - 1
+        self.spare = int((1 - LEAST_WORDS) * size + 1e-9)
+        #: Words that a notice may take up, others between its own included.
+        self.span = size + 10 + size // 4
+        self.forward: dict[int, int] = {}
+        self.backward: dict[int, int] = {}
+        for k, code in enumerate(codes):
+            self.forward[code] = self.forward.get(code, 0) | 1 << k
+            self.backward[code] = self.backward.get(code, 0) | 1 << size - 1 - k
+        rare = [c for c, w in zip(codes, self.words) if w not in COMMON]
+        self.marks = rare if len(rare) > self.spare else codes
+        raw = zstandard.ZstdCompressionDict(text.lower().encode().ljust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        self.compressor = zstandard.ZstdCompressor(level=9, dict_data=raw, write_content_size=False)
+
+    def read(self, codes: list[int], masks: dict[int, int], enough: int) -> tuple[int, int]:
+        """Most template words found in order, and the words read until then; stops at ``enough``.
+
+        A row of the longest-common-subsequence table is one integer, with a zero bit where it rises.
+        """
+        row, most, at = self.all, 0, 0
+        for k, code in enumerate(codes, 1):
+            same = row & masks.get(code, 0)
+            if same:
+                row = (row + same | row - same) & self.all
+                found = len(self.words) - row.bit_count()
+                if found > most:
+                    most, at = found, k
+                    if most >= enough:
+                        break
+        return most, at
+
+    def find(self, codes: list[int]) -> Iterator[tuple[int, int]]:
+        """Start and stop of every notice in a text, from first to last."""
+        size, start = len(self.words), 0
+        while True:
+            found, length = self.read(codes[start:], self.forward, size - self.spare)
+            if found < size - self.spare:
+                return
+            stop = start + length
+            first = stop - self.read(codes[start:stop][::-1], self.backward, found)[1]
+            if stop - first > self.span:
+                start = first + 1
+                continue
+            # The least that suffices is found; take in what else the notice has.
+            low, high = max(start, stop - self.span), first + self.span
+            found = self.read(codes[low:high], self.forward, size)
+            stop = low + found[1]
+            first = stop - self.read(codes[low:stop][::-1], self.backward, found[0])[1]
+            yield first, stop
+            start = stop
+
+    def pairs(self, codes: list[int]) -> dict[int, int]:
+        """Places of the template's words that are there, each with its place in ``codes``."""
+        rows = [self.all]
+        for code in codes:
+            same = rows[-1] & self.forward.get(code, 0)
+            rows.append((rows[-1] + same | rows[-1] - same) & self.all)
+        found, i, j = {}, len(self.words), len(codes)
+        while i and j:
+            if rows[j] >> i - 1 & 1:
+                i -= 1
+            else:
+                j -= 1
+                if rows[j] >> i - 1 & 1:
+                    i -= 1
+                    found[i] = j
+        return found
 
 
 @lru_cache(maxsize=4)
-def _compressors(wordings: tuple) -> list:
-    raw = zstandard.DICT_TYPE_RAWCONTENT
-    dictionaries = [zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=raw) for _, text in wordings]
-    return [zstandard.ZstdCompressor(level=9, dict_data=d, write_content_size=False) for d in dictionaries]
-
-
-@lru_cache(maxsize=20_000)
-def matches(passage: str, wordings: tuple) -> list[tuple[str, float, float, list[str]]]:
-    """License, reduction, share of words and differences of the wordings confirmed in a passage.
-
-    Of several wordings that match the same words, the one with the fewest differences counts,
-    then the one that saves most.
-    """
-    raw = passage.lower().encode()
-    alone = len(zstandard.ZstdCompressor(level=9, write_content_size=False).compress(raw))
-    saved = [(1 - len(c.compress(raw)) / alone, k) for k, c in enumerate(_compressors(wordings))]
-    words = _WORD.findall(passage.lower())
-    confirmed = []
-    ranked = sorted(saved, reverse=True)
-    for reduction, k in ranked:
-        if reduction < LEAST_REDUCTION or reduction < ranked[min(BEST, len(ranked)) - 1][0]:
-            break
-        name, text = wordings[k]
-        wanted = _WORD.findall(text.lower())
-        same = [m for m in SequenceMatcher(None, wanted, words, autojunk=False).get_matching_blocks() if m.size]
-        found = {i for m in same for i in range(m.a, m.a + m.size)}
-        share = len(found) / len(wanted)
-        if share >= LEAST_WORDS:
-            at = {j for m in same for j in range(m.b, m.b + m.size)}
-            confirmed.append((-share, -len(wanted), -reduction, name, at, [f"-{w}" for i, w in enumerate(wanted) if i not in found]))
-    taken: set[int] = set()
-    result = []
-    for share, _, reduction, name, at, differences in sorted(confirmed, key=lambda x: x[:4]):
-        if not at & taken:
-            taken |= at
-            result.append((name, -reduction, -share, differences))
-    return result
+def _templates(wordings: tuple) -> tuple[dict[str, int], list[Template], np.ndarray]:
+    """Numbers of all words in the wordings, the templates, and which numbers are marks of each."""
+    numbers: dict[str, int] = {}
+    templates = [Template(name, text, numbers) for name, text in wordings]
+    marks = np.zeros((len(templates), len(numbers) + 1), bool)
+    for k, template in enumerate(templates):
+        marks[k, template.marks] = True
+    return numbers, templates, marks
+
+
+def _places(codes: np.ndarray, stops: np.ndarray, template: Template, marks: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Text, start and stop of all stretches in which enough marks are near each other."""
+    marked = np.flatnonzero(marks[codes])
+    least = len(template.marks) - template.spare
+    near = marked[: max(0, len(marked) - least + 1)]
+    near = near[marked[least - 1 :] - near < template.span]
+    if not len(near):
+        return
+    doc = np.searchsorted(stops, near, "right")
+    new = np.flatnonzero((np.diff(near) > 2 * template.span) | (np.diff(doc) > 0)) + 1
+    for low, high in zip([0, *new], [*new, len(near)]):
+        k = int(doc[low])
+        begin = int(stops[k - 1]) if k else 0
+        yield k, max(begin, int(near[low]) - template.span), min(int(stops[k]), int(near[high - 1]) + template.span)
 
 
 def _scan(batches: Iterator[pa.RecordBatch], wordings: tuple, schema: StructType) -> Iterator[pa.RecordBatch]:
     kinds = [pa.string(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.string())]
+    numbers, templates, marks = _templates(wordings)
     for batch in text_slices(batches, "text"):
+        texts = batch.column("text").to_pylist()
+        coded = [[numbers.get(w.lower(), 0) for w in _WORD.findall(text)] for text in texts]
+        stops = np.cumsum([len(c) for c in coded])
+        codes = np.fromiter((c for each in coded for c in each), np.int32, int(stops[-1]))
+        found: dict[int, list] = {}
+        for template, own in zip(templates, marks):
+            for k, low, high in _places(codes, stops, template, own):
+                offset = low - (int(stops[k - 1]) if k else 0)
+                part = codes[low:high].tolist()
+                found.setdefault(k, []).extend((template, offset + a, part[a:b]) for a, b in template.find(part))
         doc, rows = [], []
-        for k, text in enumerate(batch.column("text").to_pylist()):
-            for position, passage in passages(text):
-                for name, reduction, share, differences in matches(passage, wordings):
-                    doc.append(k)
-                    rows.append((name, position, reduction, share, differences))
+        for k in sorted(found):
+            for row in _best(texts[k], found[k]):
+                doc.append(k)
+                rows.append(row)
         columns = [pa.array([r[c] for r in rows], kind) for c, kind in enumerate(kinds)]
         yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(doc, pa.int64())), *columns], names=schema.names)
+
+
+def _best(text: str, found: list[tuple[Template, int, list[int]]]) -> list[tuple[str, int, float, float, list[str]]]:
+    """License, position, reduction, share and differences of a text's notices, in the text's order.
+
+    Of several templates that match mostly the same words, the one with the most of them
+    counts, then the one with the fewest differences, then the one that saves most.
+    """
+    spans = [m.span() for m in _WORD.finditer(text)]
+    ranked = []
+    for template, start, codes in found:
+        pairs = template.pairs(codes)
+        position = spans[start][0]
+        raw = text[position : spans[start + len(codes) - 1][1]].lower().encode()
+        alone = len(zstandard.ZstdCompressor(level=9, write_content_size=False).compress(raw))
+        reduction = 1 - len(template.compressor.compress(raw)) / alone
+        share = len(pairs) / len(template.words)
+        missing = [f"-{w}" for i, w in enumerate(template.words) if i not in pairs]
+        at = {start + j for j in pairs.values()}
+        ranked.append((-len(pairs), -share, -reduction, template.name, position, at, missing))
+    taken: set[int] = set()
+    result = []
+    for _, share, reduction, name, position, at, missing in sorted(ranked, key=lambda x: x[:5]):
+        if 2 * len(at & taken) <= len(at):
+            taken |= at
+            result.append((name, position, -reduction, -share, missing))
+    return sorted(result, key=lambda x: x[1])

@@ -1,8 +1,15 @@
 """License notices in made-up texts: exact, changed, embedded and absent ones."""
 
+import random
+
 from stratum.llm.license_scan import NOTICES, scan_licenses
 
 
+def prose(rng, n):
+    """``n`` made-up words, hardly any of them twice."""
+    return " ".join("".join(rng.choices("abcdefghijklmnoprstuvwz", k=rng.randint(2, 9))) for _ in range(n))
+
+
 def test_every_notice_is_found_in_any_setting(spark):
     wordings = [(name, text) for name, texts in NOTICES.items() for text in texts]
     rows = []
@@ -14,6 +21,21 @@ def test_every_notice_is_found_in_any_setting(spark):
     assert got == [(2 * k + n, name) for k, (name, _) in enumerate(wordings) for n in (0, 1)]
 
 
+def test_notices_in_varied_prose_on_one_line(spark):
+    rng = random.Random(3)
+    wordings = [(name, text) for name, texts in NOTICES.items() for text in texts]
+    rows = [(k, f"{prose(rng, 80)} {text} {prose(rng, 80)}") for k, (_, text) in enumerate(wordings)]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in got) == [(k, name) for k, (name, _) in enumerate(wordings)]
+    assert all(rows[r["doc_id"]][1].index(wordings[r["doc_id"]][1]) == r["position"] and r["share"] == 1 for r in got)
+
+
+def test_a_line_that_lists_all_licenses(spark):
+    line = "; ".join(text for texts in NOTICES.values() for text in texts)
+    got = scan_licenses(spark.createDataFrame([(1, line)], "doc_id long, text string")).collect()
+    assert [r["license"] for r in got] == [name for name, texts in NOTICES.items() for _ in texts]
+
+
 def test_changed_wording_is_reported(spark):
     text = "This work is licensed under the GNU Public License, version 3."
     (row,) = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
