@@ -36,6 +36,19 @@ def test_a_line_that_lists_all_licenses(spark):
     assert [r["license"] for r in got] == [name for name, texts in NOTICES.items() for _ in texts]
 
 
+def test_notices_wrapped_over_lines(spark):
+    rng = random.Random(4)
+    wrapped = [
+        ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files"),
+        ("BSD-3-Clause", "// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file."),
+        ("MPL-2.0", " * This Source Code Form is subject to the terms of the Mozilla Public\r\n * License, v. 2.0. If a copy"),
+        ("Apache-2.0", "#   Licensed\n#   under the\n#\n#   Apache License,\n#   Version 2.0"),
+    ]
+    rows = [(k, f"{prose(rng, 50)}\n{text}\n{prose(rng, 50)}") for k, (_, text) in enumerate(wrapped)]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["license"], r["share"]) for r in got) == [(k, name, 1.0) for k, (name, _) in enumerate(wrapped)]
+
+
 def test_changed_wording_is_reported(spark):
     text = "This work is licensed under the GNU Public License, version 3."
     (row,) = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
