@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +23,56 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, Struc
 
 from stratum.llm.batches import text_slices
 
-#: Short notices in common use, by SPDX identifier; a license may have several wordings.
+def _gnu(license_name: str, version: str) -> str:
+    # The words before tell a program from a library or a file, not one license from another.
+    return (
+        f"is free software: you can redistribute it and/or modify it under the terms of the GNU {license_name} as "
+        f"published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version"
+    )
+
+
+def _creative_commons(code: str, name: str) -> list[str]:
+    return [
+        f"Licensed under CC {code} 4.0",
+        f"This work is licensed under a Creative Commons {name} 4.0 International License",
+        "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of "
+        f"this Creative Commons {name} 4.0 International Public License",
+    ]
+
+
+#: Short notices, file headers and titles in common use, by SPDX identifier; a license may have several wordings.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "Apache License Version 2.0, January 2004"],
     "MIT": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license that can be found in the LICENSE file"],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2",
+        _gnu("General Public License", "2"),
+        "is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License version 2 as published by the Free Software Foundation",
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    ],
+    "GPL-3.0": [
+        "This work is licensed under the GNU General Public License, version 3",
+        _gnu("General Public License", "3"),
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    ],
+    "LGPL-2.1": [_gnu("Lesser General Public License", "2.1"), "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"],
+    "LGPL-3.0": [_gnu("Lesser General Public License", "3"), "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
+    "AGPL-3.0": [_gnu("Affero General Public License", "3"), "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"],
+    "EPL-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "Eclipse Public License - v 2.0",
+    ],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
     "LicenseRef-All-Rights-Reserved": ["All rights reserved"],
 }
 #: Share of a template's words that must be there.
@@ -43,6 +83,12 @@ COMMON = frozenset("a an and any are as at be by for from in is it not of on or
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
 
+def license_texts() -> dict[str, str]:
+    """Terms of the common licenses by SPDX identifier, from the files beside this module."""
+    files = resources.files("stratum.llm").joinpath("license_texts").iterdir()
+    return {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in sorted(files, key=lambda f: f.name)}
+
+
 def scan_licenses(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", notices: dict[str, list[str]] | None = None
 ) -> DataFrame:
@@ -51,13 +97,16 @@ def scan_licenses(
     ``position`` is the notice's first character in the text, ``reduction`` the share of its
     compressed size that the template saves, ``share`` the share of the template's words found in
     order, and ``differences`` lists the words missing (``-word``). NULL and empty texts have no
-    notices; repeated rows are scanned each.
+    notices; repeated rows are scanned each. Without ``notices``, those above and the full
+    license texts are looked for.
     """
     schema = StructType(
         [StructField("id", docs.schema[id_col].dataType), StructField("license", StringType()), StructField("position", LongType())]
         + [StructField("reduction", DoubleType()), StructField("share", DoubleType()), StructField("differences", ArrayType(StringType()))]
     )
     wordings = tuple((name, text) for name, texts in (notices or NOTICES).items() for text in texts)
+    if not notices:
+        wordings += tuple(license_texts().items())
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") > 0)
     return texts.mapInArrow(lambda batches: _scan(batches, wordings, schema), schema).withColumnRenamed("id", id_col)
 

@@ -2,7 +2,7 @@
 
 import random
 
-from stratum.llm.license_scan import NOTICES, scan_licenses
+from stratum.llm.license_scan import NOTICES, license_texts, scan_licenses
 
 
 def prose(rng, n):
@@ -49,6 +49,20 @@ def test_notices_wrapped_over_lines(spark):
     assert sorted((r["doc_id"], r["license"], r["share"]) for r in got) == [(k, name, 1.0) for k, (name, _) in enumerate(wrapped)]
 
 
+def test_published_texts_and_headers(spark):
+    rng = random.Random(5)
+    gnu = """
+    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU {}General Public License as published by
+    the Free Software Foundation, either version {} of the License, or
+    (at your option) any later version."""
+    known = [*license_texts().items(), ("GPL-3.0", gnu.format("", 3)), ("GPL-2.0", gnu.format("", 2)), ("AGPL-3.0", gnu.format("Affero ", 3))]
+    known += [("LGPL-2.1", gnu.format("Lesser ", 2.1)), ("LGPL-3.0", gnu.format("Lesser ", 3))]
+    rows = [(k, f"{prose(rng, 60)}\n{text}\n{prose(rng, 60)}") for k, (_, text) in enumerate(known)]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in got) == [(k, name) for k, (name, _) in enumerate(known)]
+
+
 def test_changed_wording_is_reported(spark):
     text = "This work is licensed under the GNU Public License, version 3."
     (row,) = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
