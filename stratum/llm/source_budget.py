@@ -8,6 +8,10 @@ goes to its siblings first, and rises to the next level only if all of them are
 Each leaf then reads its documents in a new seeded order per epoch and takes a prefix of
 that stream: all documents for every full epoch, and in the last one those up to a cut in
 the order. The cut is found from bucket totals, so no task ever sorts a whole leaf.
+
+The document at which a leaf's part ends is read or left out as a whole. It is drawn with
+the share of it that still fits, so that the leaves together meet the budget even if each
+has a single document.
 """
 
 from __future__ import annotations
@@ -18,6 +22,8 @@ from pyspark.sql import functions as F
 #: Leaves up to which their cuts are broadcast (a few MB); more are joined by a shuffle.
 BROADCAST_LEAVES = 50_000
 _BUCKET_BITS = 16
+#: Steps in which a leaf's chance to read one more document is counted.
+_UNITS = 1 << 20
 
 
 def mix_sources(
@@ -40,9 +46,9 @@ def mix_sources(
 
     Returns all columns of ``docs`` with the level columns' values under ``leaf`` (a struct)
     and ``epoch`` from 0; columns of these names are replaced. NULL values of a level form a
-    node of their own. A leaf never gets more than its part; equal rows are read together, so
-    a group of them is left out if it would not fit. Documents without tokens are always read
-    once. An empty table gives an empty result.
+    node of their own. A leaf gets its part to within one document; equal rows are read together
+    and count as one. Documents without tokens are always read once. An empty table gives an
+    empty result.
     """
     names = list(levels)
     rows = docs.drop("leaf", "epoch").withColumns(
@@ -114,5 +120,33 @@ def _cuts(docs: DataFrame, seed: int) -> DataFrame:
     split = totals.where("before < rest and reached > rest").select("leaf", "bucket", "before")
     inside = placed.join(split, ["leaf", "bucket"])
     upto = Window.partitionBy("leaf").orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    inside = inside.withColumn("reached", F.col("before") + F.sum("__tokens").over(upto)).where("reached <= rest")
-    return whole.unionByName(inside.groupBy("leaf").agg(F.max("place").alias("cut"))).groupBy("leaf").agg(F.max("cut").alias("cut"))
+    inside = inside.withColumn("reached", F.col("before") + F.sum("__tokens").over(upto))
+    fits = F.col("reached") <= F.col("rest")
+    ends = inside.groupBy("leaf", "rest", "before").agg(
+        F.max(F.when(fits, F.col("place"))).alias("last"),
+        F.max(F.when(fits, F.col("reached"))).alias("filled"),
+        F.min(F.when(~fits, F.col("place"))).alias("next"),
+        F.min(F.when(~fits, F.col("reached"))).alias("over"),
+    )
+    filled = F.coalesce("filled", "before")
+    ends = _draw(ends.withColumn("chance", (F.col("rest") - filled) / (F.col("over") - filled)), seed)
+    ends = ends.select("leaf", F.when(F.col("drawn"), F.col("next")).otherwise(F.col("last")).alias("cut"))
+    return whole.unionByName(ends).groupBy("leaf").agg(F.max("cut").alias("cut"))
+
+
+def _draw(leaves: DataFrame, seed: int) -> DataFrame:
+    """Add ``drawn``, true for as many leaves as their values of ``chance`` add up to, rounded.
+
+    The leaves stand in a seeded order, and one is drawn wherever the running sum passes a half.
+    The sum is taken within groups of leaves and over the groups' totals, in whole units so
+    that it does not depend on the order of addition.
+    """
+    leaves = leaves.withColumns({"units": F.round(F.col("chance") * _UNITS).cast("long"), "turn": F.xxhash64("leaf", F.lit(seed))})
+    leaves = leaves.withColumn("group", F.shiftright("turn", 54)).checkpoint()
+    totals = leaves.groupBy("group").agg(F.sum("units").alias("total"))  # 1024 rows at most
+    earlier = F.sum("total").over(Window.orderBy("group").rowsBetween(Window.unboundedPreceding, -1))
+    totals = totals.select("group", F.coalesce(earlier, F.lit(0)).alias("earlier"))
+    upto = Window.partitionBy("group").orderBy("turn", "leaf").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    leaves = leaves.join(F.broadcast(totals), "group").withColumn("sum", F.col("earlier") + F.sum("units").over(upto))
+    passed = lambda x: F.floor((x + _UNITS // 2) / _UNITS)
+    return leaves.withColumn("drawn", passed(F.col("sum")) > passed(F.col("sum") - F.col("units")))

@@ -43,6 +43,16 @@ def test_epochs_repeat_small_sources(spark):
     assert epochs == {0: 40, 1: 40, 2: 20}
 
 
+def test_sources_of_one_document_meet_the_budget(spark):
+    equal = [(k, "w " * 99 + "w", "en", f"host{k}", None) for k in range(500)]
+    assert len(mixed(spark, equal, flatten=1.0)[0]) == 400
+    assert len(mixed(spark, equal[:1])[0]) == 1
+    sizes = [10 + k * 37 % 991 for k in range(1500)]
+    varied = [(k, "w " * (n - 1) + "w", "en", f"host{k}", None) for k, n in enumerate(sizes)]
+    got, _ = mixed(spark, varied)
+    assert abs(sum(sizes[r["doc_id"]] for r in got) / sum(sizes) - 0.8) < 0.02
+
+
 @pytest.mark.parametrize("share", [0.0, 0.5, 1.0])
 def test_odd_rows(spark, share):
     rows = rows_of(("en", "a", 50)) + [(1, None, None, None, 3), (2, "", None, "a", 3), (None, "x y", None, None, None)] + [(9, "r", "en", "a", 0)] * 5
