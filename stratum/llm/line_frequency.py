@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 #: White space between words, as a character class.
 SPACE = r"[\x20\x09-\x0D]"
-#: A line is boilerplate if more documents of one host have it than both limits say.
-MIN_DOCUMENTS = 50
+#: A line is boilerplate if more different documents of one host have it than both limits say,
+MIN_DOCUMENTS = 5
 MAX_SHARE = 0.02
+#: or more than this, whatever the host's size.
+MANY_DOCUMENTS = 10_000
 #: A document is depleted if boilerplate makes up more than this share of its words.
 MAX_REMOVED = 0.7
 #: Limits of the base rules.
@@ -61,19 +63,20 @@ def judge_documents(
     host_col: str = "source",
     min_documents: int = MIN_DOCUMENTS,
     max_share: float = MAX_SHARE,
+    many_documents: int = MANY_DOCUMENTS,
 ) -> DataFrame:
     """Per row: the id column, the statistics above, ``n_boilerplate_words``, ``base_failed`` and ``kept``.
 
     Lines are compared in lower case with single spaces. A line found in more than
-    ``min_documents`` documents of a host, and in more than ``max_share`` of them, is
-    boilerplate there. A document fails the base rules if it has fewer than 50 words or more
+    ``min_documents`` documents of a host, and in more than ``max_share`` of them or more than
+    ``many_documents``, is boilerplate there; equal texts count as one document. A document fails the base rules if it has fewer than 50 words or more
     than half of them repeat; it is kept if it passes and is not depleted. Rows without a host
-    share one. Repeated rows count as documents of their own.
+    share one. Repeated rows are judged each.
     """
     rows = docs.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), F.col(text_col).alias("text")
     )
-    frequent = frequent_lines(rows, min_documents, max_share)
+    frequent = frequent_lines(rows, min_documents, max_share, many_documents)
     lines = rows.select("id", F.xxhash64("text").alias("sign"), "host", F.explode(_lines("text")).alias("line"))
     lines = lines.select("id", "sign", "host", F.xxhash64("line").alias("line"), _word_count("line").alias("n"))
     removed = lines.join(frequent, ["host", "line"]).groupBy(F.col("id").alias("other"), F.col("sign").alias("other_sign"))
@@ -95,12 +98,17 @@ def judge_documents(
     )
 
 
-def frequent_lines(rows: DataFrame, min_documents: int = MIN_DOCUMENTS, max_share: float = MAX_SHARE) -> DataFrame:
+def frequent_lines(
+    rows: DataFrame, min_documents: int = MIN_DOCUMENTS, max_share: float = MAX_SHARE, many_documents: int = MANY_DOCUMENTS
+) -> DataFrame:
     """``host`` and hashed ``line`` of all boilerplate lines of rows with ``host`` and ``text``."""
-    each = rows.select("host", F.explode(F.array_distinct(F.transform(_lines("text"), lambda x: F.xxhash64(x)))).alias("line"))
-    counts = each.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > min_documents)
-    sizes = rows.groupBy("host").agg(F.count("*").alias("documents"))
-    return counts.join(sizes, "host").where(F.col("n") > max_share * F.col("documents")).select("host", "line")
+    lines = F.array_distinct(F.transform(_lines("text"), lambda x: F.xxhash64(x)))
+    # Copies of one document would make all its lines look shared.
+    each = rows.select("host", F.xxhash64("text").alias("sign"), lines.alias("lines")).dropDuplicates(["host", "sign"])
+    counts = each.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
+    sizes = rows.select("host", F.xxhash64("text").alias("sign")).distinct().groupBy("host").agg(F.count("*").alias("documents"))
+    often = (F.col("n") > max_share * F.col("documents")) | (F.col("n") > many_documents)
+    return counts.where(F.col("n") > min_documents).join(sizes, "host").where(often).select("host", "line")
 
 
 def without_lines(text: Column, lines: Column) -> Column:

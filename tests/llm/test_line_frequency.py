@@ -44,6 +44,17 @@ def test_boilerplate(spark):
     assert left == rows[3][1].split("\n")[1]
 
 
+def test_boilerplate_of_small_and_large_hosts(spark):
+    own = lambda k, n: " ".join(f"w{k}x{i}" for i in range(n))
+    menu = own("menu", 90)
+    rows = [(k, f"{menu}\n{own(k, 10)}", "small") for k in range(20)]
+    rows += [(100 + k, own("copied", 90), "mirror") for k in range(20)]
+    got = judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {(r["doc_id"] < 100, r["n_boilerplate_words"], r["kept"]) for r in got} == {(True, 90, False), (False, 0, True)}
+    large = spark.createDataFrame([("h", f"{menu}\n{k}" if k < 30 else str(k)) for k in range(300)], "host string, text string")
+    assert [frequent_lines(large, 5, 0.5, many).count() for many in (29, 30)] == [1, 0]
+
+
 def test_no_python_in_the_plan(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     result = judge_documents(docs)
