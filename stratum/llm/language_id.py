@@ -1,7 +1,7 @@
 """Language identification with one Bloom filter per language, read side by side.
 
 The filters of all languages share their hash functions and are stored bit-sliced: each
-slot holds one integer with a bit per language. Looking up an n-gram means combining a few
+slot holds a bit per language, in as many integers as the languages need. Looking up an n-gram means combining a few
 slots with AND; the result names every language whose filter contains it. A text's
 language is the one whose filter contains the largest share of the text's n-grams, after
 taking out the share that its filter would contain by chance.
@@ -27,8 +27,8 @@ LEAST_SHARE = 0.01
 #: Slots of the filters (a power of two) and hash functions.
 SLOT_BITS = 20
 MULTIPLIERS = (0x1E35A7BD, 0x27D4EB2F, 0x165667B1)
-#: Bits of a slot, hence languages at most.
-MOST_LANGUAGES = 63
+#: Languages that share one integer of a slot.
+GROUP = 63
 UNKNOWN = "und"
 
 # Letters in lower case, other ASCII characters as spaces; bytes of other letters stay.
@@ -37,14 +37,14 @@ _PLAIN = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in bytes(range(256
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """``slots[s]`` has bit ``k`` set if slot ``s`` of the filter of ``languages[k]`` is set."""
+    """``slots[g][s]`` has bit ``k`` set if slot ``s`` of the filter of ``languages[GROUP * g + k]`` is set."""
 
     languages: list[str]
-    slots: np.ndarray
+    slots: list[np.ndarray]
 
     def chance(self) -> np.ndarray:
         """Per language, the probability that its filter contains an n-gram it never saw."""
-        filled = [(self.slots >> k & 1).mean() for k in range(len(self.languages))]
+        filled = [(self.slots[k // GROUP] >> k % GROUP & 1).mean() for k in range(len(self.languages))]
         return np.array(filled) ** len(MULTIPLIERS)
 
 
@@ -53,7 +53,7 @@ def learn_languages(
 ) -> LanguageFilters:
     """Build the filters from at most ``sample_docs`` labelled documents per language.
 
-    Rows without a language or text are left out. More than 63 languages raise ValueError.
+    Rows without a language or text are left out. The number of languages is open.
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     ids = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
@@ -63,29 +63,34 @@ def learn_languages(
         by_hash = Window.partitionBy(*keys).orderBy(F.xxhash64("id"))
         sample = sample.withColumn("rank", F.row_number().over(by_hash)).where(F.col("rank") <= sample_docs)
     sample = sample.select("id", "lang").distinct().checkpoint()
-    sizes = {r["lang"]: r["n"] for r in sample.groupBy("lang").agg(F.count("*").alias("n")).limit(MOST_LANGUAGES + 1).collect()}
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} languages")
+    sizes = {r["lang"]: r["n"] for r in sample.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(sizes)
-    # At most sample_docs ids for each of 63 languages.
+    if not languages:
+        return LanguageFilters([], [])
+    small = F.broadcast if len(languages) <= GROUP else lambda x: x  # at most sample_docs ids each
     chosen = labelled.join(
-        F.broadcast(sample), labelled[id_col].eqNullSafe(sample["id"]) & (labelled[lang_col] == sample["lang"])
+        small(sample), labelled[id_col].eqNullSafe(sample["id"]) & (labelled[lang_col] == sample["lang"])
     ).select(sample["lang"], labelled[text_col].alias("text"))
     grams = chosen.mapInArrow(_document_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    least = F.create_map(*(F.lit(x) for k in languages for x in (k, max(2.0, LEAST_SHARE * sizes[k])))) if languages else None
-    bit = F.create_map(*(F.lit(x) for k, name in enumerate(languages) for x in (name, 1 << k))) if languages else None
-    slots = np.zeros(1 << SLOT_BITS, np.int64)
-    if languages:
-        slot = lambda m: F.shiftrightunsigned((F.col("gram") * m).bitwiseAND(0xFFFFFFFF), 32 - SLOT_BITS)
-        filled = (
-            grams.where(F.col("n") >= least[F.col("lang")])
-            .select(bit[F.col("lang")].alias("mask"), F.explode(F.array(*map(slot, MULTIPLIERS))).alias("slot"))
-            .groupBy("slot")
-            .agg(F.bit_or("mask").alias("mask"))
-            .toArrow()  # one row per slot at most
-        )
-        slots[filled["slot"].to_numpy()] = filled["mask"].to_numpy()
-    return LanguageFilters(languages, slots.astype(np.min_scalar_type(1 << len(languages))))
+    # In two documents at least, unless the language has only one.
+    places = [(name, float(max(min(2, sizes[name]), LEAST_SHARE * sizes[name])), k // GROUP, 1 << k % GROUP) for k, name in enumerate(languages)]
+    places = docs.sparkSession.createDataFrame(places, "lang string, least double, part int, mask long")
+    slot = lambda m: F.shiftrightunsigned((F.col("gram") * m).bitwiseAND(0xFFFFFFFF), 32 - SLOT_BITS)
+    filled = (
+        grams.join(F.broadcast(places), "lang")
+        .where("n >= least")
+        .select("part", "mask", F.explode(F.array(*map(slot, MULTIPLIERS))).alias("slot"))
+        .groupBy("part", "slot")
+        .agg(F.bit_or("mask").alias("mask"))
+        .toArrow()  # one row per slot and part at most
+    )
+    part, at, mask = (filled[c].to_numpy() for c in ("part", "slot", "mask"))
+    slots = []
+    for g in range(0, len(languages), GROUP):
+        own = np.zeros(1 << SLOT_BITS, np.int64)
+        own[at[part == g // GROUP]] = mask[part == g // GROUP]
+        slots.append(own.astype(np.min_scalar_type(1 << min(GROUP, len(languages) - g))))
+    return LanguageFilters(languages, slots)
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters, text_col: str = "text") -> DataFrame:
@@ -143,14 +148,15 @@ def _predict(batches: Iterator[pa.RecordBatch], filters: LanguageFilters, text_c
         stop = np.cumsum([len(x) for x in padded])
         start = stop - [len(x) for x in padded]
         codes = _codes(b"".join(padded))
-        mask = np.full(len(codes), -1).astype(filters.slots.dtype)
-        for m in MULTIPLIERS:
-            mask &= filters.slots[codes * np.uint32(m) >> np.uint32(32 - SLOT_BITS)]
         score = np.zeros((batch.num_rows, len(names)))
-        for k in range(len(chance)):
-            hits = np.concatenate(([0], np.cumsum(mask >> k & 1, dtype=np.int64)))
-            share = (hits[stop - 3] - hits[start]) / (stop - 3 - start)
-            score[:, k] = np.clip((share - chance[k]) / max(1 - chance[k], 1e-9), 0, 1)
+        for g, slots in enumerate(filters.slots):
+            mask = np.full(len(codes), -1).astype(slots.dtype)
+            for m in MULTIPLIERS:
+                mask &= slots[codes * np.uint32(m) >> np.uint32(32 - SLOT_BITS)]
+            for k in range(GROUP * g, min(GROUP * (g + 1), len(chance))):
+                hits = np.concatenate(([0], np.cumsum(mask >> k % GROUP & 1, dtype=np.int64)))
+                share = (hits[stop - 3] - hits[start]) / (stop - 3 - start)
+                score[:, k] = np.clip((share - chance[k]) / max(1 - chance[k], 1e-9), 0, 1)
         score[[k for k, x in enumerate(texts) if not _has_letter(x)]] = 0
         best = score.argmax(axis=1)
         top = score[np.arange(len(best)), best]

@@ -1,5 +1,7 @@
 """Language identification: accuracy on held-out documents and odd texts."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from stratum.llm.language_id import identify_languages, is_held_out, learn_languages
@@ -24,6 +26,15 @@ def test_odd_texts(spark):
     )
 
 
+def test_any_number_of_languages_of_one_document(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12))
+    rows = [(k, " ".join(word() for _ in range(20)), f"l{k:03}") for k in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = identify_languages(docs, learn_languages(docs)).collect()
+    assert len(got) == 150 and all(r["lang_pred"] == r["lang"] for r in got)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     filters = learn_languages(none)
