@@ -37,10 +37,14 @@ _PLAIN = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in bytes(range(256
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """``slots[g][s]`` has bit ``k`` set if slot ``s`` of the filter of ``languages[GROUP * g + k]`` is set."""
+    """``slots[g][s]`` has bit ``k`` set if slot ``s`` of the filter of ``languages[GROUP * g + k]`` is set.
+
+    ``usual`` is the index of the language with the most sampled documents.
+    """
 
     languages: list[str]
     slots: list[np.ndarray]
+    usual: int = 0
 
     def chance(self) -> np.ndarray:
         """Per language, the probability that its filter contains an n-gram it never saw."""
@@ -90,14 +94,15 @@ def learn_languages(
         own = np.zeros(1 << SLOT_BITS, np.int64)
         own[at[part == g // GROUP]] = mask[part == g // GROUP]
         slots.append(own.astype(np.min_scalar_type(1 << min(GROUP, len(languages) - g))))
-    return LanguageFilters(languages, slots)
+    return LanguageFilters(languages, slots, max(range(len(languages)), key=lambda k: sizes[languages[k]]))
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters, text_col: str = "text") -> DataFrame:
     """All columns of ``docs`` with ``lang_pred`` and ``score``; columns of these names are replaced.
 
     ``score`` is the share of the text's n-grams that the language's filter contains, between
-    0 and 1. A NULL text, one without a letter, or one that no filter knows is ``und`` with
+    0 and 1. A NULL text or one without a letter is ``und`` with score 0. A text with letters
+    of which no filter knows an n-gram gets the language with the most sampled documents, with
     score 0. Equal scores go to the alphabetically first language.
     """
     docs = docs.drop("lang_pred", "score")
@@ -157,8 +162,10 @@ def _predict(batches: Iterator[pa.RecordBatch], filters: LanguageFilters, text_c
                 hits = np.concatenate(([0], np.cumsum(mask >> k % GROUP & 1, dtype=np.int64)))
                 share = (hits[stop - 3] - hits[start]) / (stop - 3 - start)
                 score[:, k] = np.clip((share - chance[k]) / max(1 - chance[k], 1e-9), 0, 1)
-        score[[k for k, x in enumerate(texts) if not _has_letter(x)]] = 0
+        bare = [k for k, x in enumerate(texts) if not _has_letter(x)]
+        score[bare] = 0
         best = score.argmax(axis=1)
         top = score[np.arange(len(best)), best]
-        best[top == 0] = len(chance)
+        best[top == 0] = filters.usual
+        best[bare] = len(chance)
         yield with_columns(batch, [], lang_pred=pa.array(names[best], pa.string()), score=pa.array(top))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from stratum.llm.batches import text_slices
-from stratum.llm.token_ids import encoder
+from stratum.llm.token_ids import SLICE_BYTES, with_end, word_tokenizer
 
 END_ID = 0
 
@@ -64,21 +64,20 @@ def pack_documents(
 
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, capacity: int) -> Iterator[pa.RecordBatch]:
     task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-    end = np.array([END_ID], "<u4").tobytes()
-    for batch in text_slices(batches, "text"):
-        doc, piece, length, crc, place = [], [], [], [], []
-        for k, ids in enumerate(encoder(path).encode(batch.column("text").to_pylist())):
-            ids += end
-            for n, at in enumerate(range(0, len(ids), 4 * capacity)):
-                part = ids[at : at + 4 * capacity]
-                size = len(part) // 4
-                doc.append(k)
-                piece.append(n)
-                length.append(size)
-                crc.append(zlib.crc32(part))
-                place.append(seen[size])
-                seen[size] += 1
-        columns = [pa.array(x, pa.int64()) for x in (np.array(piece) * capacity, length, crc, [task] * len(doc), place)]
+    for batch in text_slices(batches, "text", SLICE_BYTES):
+        ids, stops = with_end(*word_tokenizer(path).encode(batch.column("text")), END_ID)
+        pieces = -(-np.diff(stops) // capacity)
+        doc = np.repeat(np.arange(batch.num_rows), pieces)
+        piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        start = piece * capacity
+        first = stops[doc] + start
+        length = np.minimum(stops[doc + 1] - first, capacity)
+        crc = [zlib.crc32(ids[a : a + n]) for a, n in zip(first.tolist(), length.tolist())]
+        place = np.zeros(len(doc), np.int64)
+        for k, size in enumerate(length.tolist()):
+            place[k] = seen[size]
+            seen[size] += 1
+        columns = [pa.array(x, pa.int64()) for x in (start, length, crc, np.full(len(doc), task), place)]
         yield pa.RecordBatch.from_arrays(
             [batch.column("id").take(pa.array(doc)), pa.array(piece, pa.int32()), *columns],
             names=["id", "piece", "start", "length", "ids_crc32", "task", "place"],

@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, Stru
 
 from stratum.llm.batches import text_slices
 from stratum.llm.elias_fano import EliasFano
-from stratum.llm.token_ids import encoder
+from stratum.llm.token_ids import SLICE_BYTES, with_end, word_tokenizer
 
 END_ID = 0
 #: A shard is closed once it holds this many ids.
@@ -67,35 +67,55 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_document(spark: SparkSession, path: str, key: object) -> list[list[int]]:
+    """The ids of every document named ``key``, with the end id.
+
+    Only the shards that hold one are read, and of their boundaries only its own two are decoded.
+    """
+    shards = spark.read.parquet(path)
+    place = F.explode(F.expr("filter(sequence(0, size(documents) - 1), i -> documents[i] <=> wanted)")).alias("place")
+    holding = shards.withColumn("wanted", F.lit(key).cast(shards.schema["documents"].dataType.elementType))
+    found = holding.select("task", "shard", "width", F.size("documents").alias("n"), *_CODE, "ids", place)
+    rows = []
+    for r in found.orderBy("task", "shard", "place").toLocalIterator():
+        code = EliasFano(r["n"], *(bytes(r[c]) if c != "low_bits" else r[c] for c in _CODE))
+        start = code.select(r["place"] - 1) if r["place"] else 0
+        stop = code.select(r["place"])
+        rows.append(np.frombuffer(r["ids"], f"<u{r['width']}", stop - start, start * r["width"]).tolist())
+    return rows
+
+
 def new_path(folder: str) -> str:
     return f"{folder}/token-files-{uuid.uuid4().hex[:12]}"
 
 
 def _shards(batches: Iterator[pa.RecordBatch], tokenizer_path: str, schema: StructType) -> Iterator[pa.RecordBatch]:
     task, shard = TaskContext.get().partitionId(), 0
-    end = np.array([END_ID], "<u4").tobytes()
-    documents, ids, total = [], [], 0
+    documents, sizes, ids, total = [], [], [], 0
 
     def close() -> pa.RecordBatch:
-        code = EliasFano.encode(np.cumsum([len(x) // 4 for x in ids]))
-        values = np.frombuffer(b"".join(ids), "<u4")
+        code = EliasFano.encode(np.cumsum(np.concatenate(sizes)))
+        values = np.concatenate(ids)
         width = 2 if values.max() < 1 << 16 else 4
-        row = [task, shard, width, total, pa.concat_arrays(documents), *(getattr(code, c) for c in _CODE), values.astype(f"<u{width}").tobytes()]
-        row[4] = pa.ListArray.from_arrays(pa.array([0, len(row[4])], pa.int32()), row[4])
+        names = pa.concat_arrays(documents)
+        row = [task, shard, width, total, None, *(getattr(code, c) for c in _CODE), values.astype(f"<u{width}").tobytes()]
         kinds = [pa.int32()] * 3 + [pa.int64(), None, pa.int32()] + [pa.binary()] * 4
         arrays = [x if k is None else pa.array([x], k) for x, k in zip(row, kinds)]
+        arrays[4] = pa.ListArray.from_arrays(pa.array([0, len(names)], pa.int32()), names)
         return pa.RecordBatch.from_arrays(arrays, names=schema.names)
 
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", SLICE_BYTES):
+        own, stops = with_end(*word_tokenizer(tokenizer_path).encode(batch.column("text")), END_ID)
         first = 0
-        for k, own in enumerate(encoder(tokenizer_path).encode(batch.column("text").to_pylist())):
-            ids.append(own + end)
-            total += len(ids[-1]) // 4
+        while first < batch.num_rows:
+            last = min(int(np.searchsorted(stops, stops[first] + SHARD_IDS - total)), batch.num_rows)
+            documents.append(batch.column("id").slice(first, last - first))
+            sizes.append(np.diff(stops[first : last + 1]))
+            ids.append(own[stops[first] : stops[last]])
+            total, first = total + len(ids[-1]), last
             if total >= SHARD_IDS:
-                documents.append(batch.column("id").slice(first, k + 1 - first))
                 yield close()
-                documents, ids, total, shard, first = [], [], 0, shard + 1, k + 1
-        documents.append(batch.column("id").slice(first))
+                documents, sizes, ids, total, shard = [], [], [], 0, shard + 1
     if ids:
         yield close()
 

@@ -16,13 +16,13 @@ def test_held_out_accuracy(spark, sf01):
 
 
 def test_odd_texts(spark):
-    known = [(k, text, lang, 1.0) for k, (text, lang) in enumerate([("the cat and the dog", "en"), ("der Hund und die Katze", "de")] * 20)]
-    odd = [(100, None, "en", None), (101, "", None, None), (102, "123 !? \n", "de", None), (103, "И", "en", None), (None, "the dog", None, None), (104, "der und die " * 9999, None, None)]
+    known = [(k, text, lang, 1.0) for k, (text, lang) in enumerate([("the cat and the dog", "en"), ("der Hund und die Katze", "de")] * 20 + [("der Hund", "de")])]
+    odd = [(100, None, "en", None), (101, "", None, None), (102, "123 !? \n", "de", None), (103, "И", "en", None), (105, "Привет мир", None, None), (106, "xyzzy", None, None), (None, "the dog", None, None), (104, "der und die " * 9999, None, None)]
     schema = "doc_id long, text string, lang string, score double"
     filters = learn_languages(spark.createDataFrame(known, schema))
     got = identify_languages(spark.createDataFrame(odd + odd[:1], schema), filters).select("doc_id", "lang_pred").collect()
     assert sorted(map(tuple, got), key=str) == sorted(
-        [(100, "und"), (100, "und"), (101, "und"), (102, "und"), (103, "und"), (None, "en"), (104, "de")], key=str
+        [(100, "und"), (100, "und"), (101, "und"), (102, "und"), (103, "de"), (105, "de"), (106, "de"), (None, "en"), (104, "de")], key=str
     )
 
 

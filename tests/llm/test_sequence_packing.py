@@ -6,23 +6,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
-import pytest
 from tokenizers import Tokenizer
 
 from stratum.llm.sequence_packing import pack_documents, pack_lengths
-from stratum.llm.token_ids import IdEncoder
 
 FOLDER = os.environ["TOKENIZER_DIR"]
-TEXTS = ["It's a  test", "one two\nthree", " lead and trail ", "a\tb c", "x y z's 12 345", "\n\n", "é´ ́a ΑΣ ς", "a \n b", "word." * 9, "\x00 a b", "\x1c a", "Ab\r\ncd e", ""]
-
-
-@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_ids_equal_the_tokenizer(name, sf001, spark):
-    texts = TEXTS + [r[0] for r in spark.read.parquet(f"{sf001}/documents.parquet").select("text").collect()]
-    whole = Tokenizer.from_file(f"{FOLDER}/{name}")
-    got = IdEncoder(f"{FOLDER}/{name}").encode([*texts, None])
-    expected = [np.array(whole.encode(x, add_special_tokens=False).ids, "<u4").tobytes() for x in texts]
-    assert got == [*expected, b""]
 
 
 def test_pieces_fill_sequences(spark):

@@ -44,6 +44,18 @@ def test_documents_come_back(spark, tmp_path, monkeypatch):
         start += len(ids)
 
 
+def test_single_documents_are_read_by_their_boundaries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "SHARD_IDS", 50)
+    rows = [(k // 2, "word " * (k % 7)) for k in range(60)] + [(None, "none")]  # every id twice
+    path = str(tmp_path / "ids")
+    token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), path, PATH)
+    whole = Tokenizer.from_file(PATH)
+    for key in (0, 17, 29, None):
+        expected = [[*whole.encode(text, add_special_tokens=False).ids, 0] for k, text in rows if k == key]
+        assert sorted(token_files.read_document(spark, path, key)) == sorted(expected)
+    assert token_files.read_document(spark, path, 99) == []
+
+
 def test_empty_table(spark, tmp_path):
     token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), str(tmp_path / "ids"), PATH)
     assert token_files.read_token_files(spark, str(tmp_path / "ids")).count() == 0
