@@ -21,7 +21,9 @@ from stratum.llm import (
     role_repair,
     sequence_packing,
     source_budget,
+    token_alignment,
     token_files,
+    toxic_terms,
 )
 from stratum.sources.storage import shared_dir
 
@@ -107,3 +109,17 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def cross_tokenizer_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary overlap in every document."""
+    docs = table(spark, source_dir, "documents")
+    return token_alignment.align_tokenizers(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the documents is kept out of learning."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    labelled = docs.where(~languages.is_held_out()).join(table(spark, source_dir, "labels").select("doc_id", "toxic"), "doc_id")
+    scored = toxic_terms.score_toxicity(docs, toxic_terms.learn_terms(labelled))
+    return scored.select("doc_id", languages.is_held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -36,12 +36,15 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = special_as_text
         self._special = [] if special_as_text else [x.content for x in self._tokenizer.get_added_tokens_decoder().values()]
-        vocabulary = self._tokenizer.get_vocab()
+        vocabulary = self.vocabulary()
         self._word_ends = any(token.endswith("</w>") for token in vocabulary)
         # Marks the token that ends a word or, without such tokens, the one that holds the space before it.
         self._edge = np.zeros(max(vocabulary.values()) + 1, bool)
         self._edge[[k for token, k in vocabulary.items() if (token.endswith("</w>") if self._word_ends else token[0] == "Ġ")]] = True
 
+    def vocabulary(self) -> dict[str, int]:
+        return self._tokenizer.get_vocab()
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in order, and where each text's ids start, followed by the end; NULL counts as empty."""
         data, stops = text_bytes(texts)
@@ -59,7 +62,7 @@ class WordTokenizer:
         ids, sizes = (np.concatenate(x) for x in zip(*found))
         # Back into the order of the units.
         order = np.argsort(np.concatenate([words, others]), kind="stable")
-        return _gather(ids, np.concatenate(([0], np.cumsum(sizes))), order), sizes[order]
+        return gather(ids, np.concatenate(([0], np.cumsum(sizes))), order), sizes[order]
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encode words of letters, each after a space, as one text and cut the ids between words."""
@@ -111,7 +114,7 @@ def with_end(ids: np.ndarray, stops: np.ndarray, end_id: int) -> tuple[np.ndarra
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, and where each starts, followed by the end; NULL counts as empty."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     stops = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[stops[0] : stops[-1]]
     return data, stops - stops[0]
@@ -150,10 +153,10 @@ def _encode_distinct(
     ids, sizes = encode_units(units.dictionary.to_pylist())
     unit = units.indices.to_numpy()
     ends = np.concatenate(([0], np.cumsum(sizes[unit])))
-    return _gather(ids, np.concatenate(([0], np.cumsum(sizes))), unit), ends[np.searchsorted(starts, stops)]
+    return gather(ids, np.concatenate(([0], np.cumsum(sizes))), unit), ends[np.searchsorted(starts, stops)]
 
 
-def _gather(values: np.ndarray, stops: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+def gather(values: np.ndarray, stops: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """The stretches ``values[stops[k]:stops[k + 1]]`` of all chosen ``k``, one after the other."""
     sizes = np.diff(stops)[chosen]
     ends = np.cumsum(sizes)
