@@ -25,13 +25,13 @@ from stratum.llm.batches import text_slices
 from stratum.llm.token_ids import gather, piece_tokenizer, text_bytes, word_tokenizer
 
 #: Bytes of text aligned together.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 2_500_000
 #: Token ends that one piece merges.
 PIECE_ENDS = 1 << 16
 #: Pairs of ids whose counts every worker gets; the counts of rarer pairs are joined.
 SHARED_PAIRS = 1_000_000
-#: A pair of ids as one number: the first id times this, plus the second.
-_BASE = 1 << 32
+#: Bits of a token id; a pair of ids is one number of twice as many bits.
+ID_BITS = 20
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -55,9 +55,9 @@ def align_tokenizers(
         .mapInArrow(lambda batches: _aligned(batches, word_path, piece_path), schema)
         .checkpoint()  # row numbers must stay as they are
     )
-    pairs = aligned.select("links").mapInArrow(_pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    pairs = aligned.select("n_links", "links").mapInArrow(_pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     pairs = pairs.checkpoint()
-    first = F.shiftright("pair", 32)
+    first = F.shiftright("pair", ID_BITS)
     highest = pairs.groupBy(first.alias("first")).agg(F.max("n").alias("most"))  # at most one row per id of the vocabulary
     pairs = pairs.withColumn("first", first).join(highest, "first").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
     # The lowest power of two that few enough pairs reach.
@@ -68,7 +68,7 @@ def align_tokenizers(
     out = StructType(schema.fields[:-1] + [StructField("n_best", LongType()), StructField("count_sum", LongType())])
     result = aligned.mapInArrow(lambda batches: _summed(batches, shared.value), out)
     if least > 1:
-        links = aligned.select("row", "links").mapInArrow(lambda batches: _other_links(batches, shared.value[0]), "row long, pair long, links long")
+        links = aligned.select("row", "n_links", "links").mapInArrow(lambda batches: _other_links(batches, shared.value[0]), "row long, pair long, links long")
         rare = links.join(pairs, "pair").groupBy("row").agg(
             F.sum(F.when(F.col("best"), F.col("links")).otherwise(0)).alias("more_best"), F.sum(F.col("links") * F.col("n")).alias("more_sum")
         )
@@ -171,16 +171,18 @@ def _aligned(batches: Iterator[pa.RecordBatch], word_path: str, piece_path: str)
         )
         ends_a, ends_b = (np.cumsum(pc.binary_length(own).to_numpy()[ids]) for own, ids in zip(spelled, (ids_a, ids_b)))
         left, right, close_a, close_b = overlaps(ends_a, ends_b)
-        links = ids_a[left].astype(np.uint64) * np.uint64(_BASE) + ids_b[right]
+        links = np.stack([ids_a[left], ids_b[right]])
         link_stops = np.searchsorted(left, stops_a)
         groups = np.concatenate(([0], np.cumsum(close_a)))[stops_a]
         counts = np.zeros((4, batch.num_rows), np.int64)
         counts[:, kept] = [np.diff(x) for x in (stops_a, stops_b, groups, link_stops)]
         digests, packed = [""] * batch.num_rows, [b""] * batch.num_rows
+        if links.max(initial=0) < 1 << 16:
+            links = links.astype("<u2")
         text, cuts = _group_text(ids_a, ids_b, close_a, close_b, stops_a + stops_b)
         for n, k in enumerate(kept.tolist()):
             digests[k] = hashlib.sha256(text[cuts[n] : cuts[n + 1] - 1]).hexdigest()
-            packed[k] = _pack(links[link_stops[n] : link_stops[n + 1]])
+            packed[k] = links[:, link_stops[n] : link_stops[n + 1]].tobytes()
         yield pa.RecordBatch.from_arrays(
             [pa.array(row + np.arange(batch.num_rows)), batch.column("id"), *map(pa.array, counts), pa.array(digests), pa.array(packed, pa.binary())],
             names=["row", "id", *_COUNTS, "groups_sha256", "links"],
@@ -201,51 +203,47 @@ def _group_text(ids_a, ids_b, close_a, close_b, stops) -> tuple[np.ndarray, np.n
     return text, ends[stops]
 
 
-def _pack(links: np.ndarray) -> bytes:
-    """Pairs of two ids as 16-bit halves where both fit, else as 32-bit ones."""
-    halves = links.astype("<u8").view("<u4")
-    return b"\x02" + halves.astype("<u2").tobytes() if halves.max(initial=0) < 1 << 16 else b"\x04" + halves.tobytes()
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Pieces of the batches with the linked pairs of all their rows, and how many each row has."""
+    for batch in text_slices(batches, "links", SLICE_BYTES):
+        counts = batch.column("n_links").to_numpy()
+        sides = ([np.zeros(0, "<u2")], [np.zeros(0, "<u2")])
+        for n, packed in zip(counts.tolist(), batch.column("links").to_pylist()):
+            if n:
+                halves = np.frombuffer(packed, f"<u{len(packed) // (2 * n)}")
+                sides[0].append(halves[:n])
+                sides[1].append(halves[n:])
+        first, second = map(np.concatenate, sides)
+        yield batch, first.astype(np.int64) << ID_BITS | second, counts
 
 
-def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The links of all rows and the row that each belongs to."""
-    packed = batch.column("links").to_pylist()
-    found = [np.frombuffer(x, f"<u{x[0]}", offset=1) if x else np.zeros(0, "<u2") for x in packed]
-    halves = np.concatenate([*found, np.zeros(0, "<u4")]).astype("<u4", copy=False)
-    return halves.view("<i8"), np.repeat(np.arange(len(found)), [len(x) // 2 for x in found])
-
-
-def _distinct(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _distinct(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, pair and number of links of all different pairs of each row."""
-    links, row = _links(batch)
-    pairs, pair = np.unique(links, return_inverse=True)
-    found, n = np.unique(row * max(len(pairs), 1) + pair, return_counts=True)
-    row, pair = np.divmod(found, max(len(pairs), 1))
-    return row, pairs[pair], n
+    found, n = np.unique(np.repeat(np.arange(len(counts)) << 2 * ID_BITS, counts) | pairs, return_counts=True)
+    return found >> 2 * ID_BITS, found & (1 << 2 * ID_BITS) - 1, n
 
 
 def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pairs, n = np.unique(_distinct(batch)[1], return_counts=True)
+    for _, links, counts in _links(batches):
+        pairs, n = np.unique(_distinct(links, counts)[1], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
 
 
 def _summed(batches: Iterator[pa.RecordBatch], shared: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    pairs, n, best = shared
-    for batch in batches:
-        links, row = _links(batch)
+    # Pairs that are not shared count nothing here.
+    pairs, n, best = (np.append(x, end) for x, end in zip(shared, (1 << 62, 0, False)))
+    for batch, links, counts in _links(batches):
         at = np.searchsorted(pairs, links)
-        known = np.append(pairs, -1)[at] == links
-        sums = np.zeros((2, batch.num_rows), np.int64)
-        np.add.at(sums[0], row[known], best[at[known]])
-        np.add.at(sums[1], row[known], n[at[known]])
+        at[pairs[at] != links] = len(pairs) - 1
+        stops = np.concatenate(([0], np.cumsum(counts)))
+        sums = [np.diff(np.concatenate(([0], np.cumsum(x[at], dtype=np.int64)))[stops]) for x in (best, n)]
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *map(pa.array, sums)], names=[*batch.schema.names[:-1], "n_best", "count_sum"])
 
 
 def _other_links(batches: Iterator[pa.RecordBatch], pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Links of pairs that are not shared."""
-    for batch in batches:
-        row, pair, n = _distinct(batch)
+    for batch, links, counts in _links(batches):
+        row, pair, n = _distinct(links, counts)
         other = ~np.isin(pair, pairs)
         rows = batch.column("row").to_numpy()[row[other]]
         yield pa.RecordBatch.from_arrays(list(map(pa.array, (rows, pair[other], n[other]))), names=["row", "pair", "links"])
