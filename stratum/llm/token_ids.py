@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 #: Texts encoded together, in bytes; more of them share more units, but need more memory.
-SLICE_BYTES = 6_000_000
+SLICE_BYTES = 12_000_000
 #: Words that one call of a tokenizer encodes as one text.
 CALL_WORDS = 1000
 
