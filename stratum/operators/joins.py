@@ -9,7 +9,8 @@ shuffled on ``(key, salt)``.  Keys that hold a large share of the fact rows
 (found in one pass with Spark's frequent-items sketch) and NULL keys are spread
 over ``salt_buckets`` salts (by default the session's shuffle partition count)
 on the fact side, while only the dimension rows of those few hot keys are
-replicated, so no single task receives a hot key.
+replicated, so no single task receives a hot key.  Keys that repeat so often on
+the other side are spread there instead.
 """
 
 from __future__ import annotations
@@ -73,6 +74,13 @@ def find_hot_keys(df: DataFrame, key: str, min_share: float | None = None) -> li
     return find_hot_keys_of(df, [key], min_share)[key]
 
 
+def repeated_keys(df: DataFrame, key: str, n_rows: int) -> list:
+    """The keys that hold so many of ``df``'s rows that one task should not get them; a few hundred at most."""
+    least = max(2, hot_share(df.sparkSession) * n_rows)
+    counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
+    return [r["k"] for r in counts.where(F.col("n") >= least).collect()]
+
+
 def fits_broadcast(df: DataFrame, rows: int, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """Whether a side of ``rows`` rows is within the row and byte bounds of a broadcast."""
     return rows <= broadcast_rows and rows * estimated_row_bytes(df) <= DEFAULT_BROADCAST_BYTES
@@ -107,6 +115,14 @@ def left_join_checked(
     hot = list(hot_keys) if hot_keys is not None else find_hot_keys(left, left_key)
     if salt_buckets is None:
         salt_buckets = max(MIN_SALT_BUCKETS, shuffle_partitions(left.sparkSession))
+    repeated = repeated_keys(right, right_key, n_right) if condition is None else []
+    if repeated:
+        in_left, in_right = F.coalesce(F.col(left_key).isin(repeated), F.lit(False)), F.coalesce(F.col(right_key).isin(repeated), F.lit(False))
+        others = left_join_checked(
+            left.where(~in_left), right.where(~in_right & F.col(right_key).isNotNull()), left_key, right_key,
+            right_rows=n_right, broadcast_rows=broadcast_rows, salt_buckets=salt_buckets, hot_keys=hot,
+        )
+        return others.unionByName(_join_repeated(left.where(in_left), right.where(in_right), left_key, right_key, salt_buckets))
     lk = F.col(left_key)
     spread = lk.isNull() | (lk.isin(hot) if hot else F.lit(False))
     salted_left = left.withColumn(
@@ -128,6 +144,17 @@ def left_join_checked(
     return salted_left.join(salted_right, on, "left").drop(_SALT, _SALT + "_r")
 
 
+def _join_repeated(left: DataFrame, right: DataFrame, left_key: str, right_key: str, salt_buckets: int) -> DataFrame:
+    """Join keys that hold many rows of ``right``: these are dealt out, and the left rows go to every part.
+
+    All keys of ``left`` must be in ``right``, so that no left row is without a match.
+    """
+    parts = right.withColumn(_SALT + "_r", F.pmod(F.xxhash64(*right.columns), F.lit(salt_buckets)).cast("int"))
+    copies = left.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    on = (copies[left_key] == parts[right_key]) & (copies[_SALT] == parts[_SALT + "_r"])
+    return copies.join(parts, on).drop(_SALT, _SALT + "_r")
+
+
 def enrich(
     master: DataFrame,
     lookups: Sequence[tuple[DataFrame, str, str, int | None]],

@@ -127,19 +127,24 @@ def table_checks(
     table_name: str,
     rules: Mapping[str, Column] | None = None,
     domains: Mapping[str, str] | None = None,
+    combinations: Mapping[str, tuple[Column, Sequence[str]]] | None = None,
 ) -> DataFrame:
     """One scan of ``df`` for all its row rules and value domains.
 
     Returns ``(check, table_name, kind, n_rows)``: for each rule the number of
     rows where it holds (kind 'rule'), for each domain ``{check: column}`` the
-    number of distinct values with NULL counting as one (kind 'domain').
+    number of distinct values with NULL counting as one (kind 'domain').  Each
+    combination ``{check: (condition, columns)}`` counts the distinct values of its
+    columns on rows where its condition holds (kind 'rule').
     """
     rules = dict(rules or {})
     domains = dict(domains or {})
+    combinations = dict(combinations or {})
     aggs = [F.count_if(F.coalesce(c, F.lit(False))).cast("bigint").alias(n) for n, c in rules.items()]
     aggs += [domain_size(F.col(col)).cast("bigint").alias(n) for n, col in domains.items()]
-    names = list(rules) + list(domains)
-    kinds = ["rule"] * len(rules) + ["domain"] * len(domains)
+    aggs += [F.count_distinct(F.when(c, F.struct(*cols))).cast("bigint").alias(n) for n, (c, cols) in combinations.items()]
+    names = [*rules, *domains, *combinations]
+    kinds = ["rule"] * len(rules) + ["domain"] * len(domains) + ["rule"] * len(combinations)
     triples = ", ".join(f"'{n}', '{k}', `{n}`" for n, k in zip(names, kinds))
     return (
         df.agg(*aggs)

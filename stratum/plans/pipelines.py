@@ -28,7 +28,7 @@ from stratum.plans import silver as S
 from stratum.plans.layers import Layers
 from stratum.plans.parallel import run_concurrently
 from stratum.rules import DEFAULT, HAND_RUN, Rules
-from stratum.schemas import EXTRACTS, LOAD_LOG, SILVER
+from stratum.schemas import BRONZE, EXTRACTS, GOLD, LOAD_LOG, SILVER
 from stratum.sources.extracts import read_extract
 from stratum.sources.storage import (
     Warehouse,
@@ -86,7 +86,7 @@ def load_bronze_counted(spark: SparkSession, source_dir: str, wh: Warehouse, lay
         except Exception as exc:
             log.append((name, _now(), "FAILED", str(exc)))
             raise
-        kept = logged_load(wh, typed, "bronze", name, log)
+        kept = logged_load(wh, typed, "bronze", name, log, BRONZE[name])
         return int(seen.get["n"]), kept, int(seen.get["invalid"] or 0)
 
     try:
@@ -145,7 +145,7 @@ def load_silver(spark: SparkSession, wh: Warehouse, rules: Rules = DEFAULT) -> D
     def refresh(name: str) -> int:
         model = S.MODELS[name](wh.read("bronze", name), rules, at)
         obs = Observation(f"silver_{name}_{uuid.uuid4().hex[:8]}")
-        wh.full_refresh(model.observe(obs, F.count(F.lit(1)).alias("n")), "silver", name)
+        wh.full_refresh(model.observe(obs, F.count(F.lit(1)).alias("n")), "silver", name, SILVER[name])
         return int(obs.get["n"])
 
     counts = run_concurrently({name: (lambda n=name: refresh(n)) for name in EXTRACTS})
@@ -167,8 +167,8 @@ def publish_gold(spark: SparkSession, source_dir: str, wh: Warehouse, rules: Rul
     layers = stored_layers(spark, source_dir, wh, rules)
     run_concurrently(
         {
-            "dim_customers": lambda: wh.full_refresh(layers.dim_customers(), "gold", "dim_customers"),
-            "dim_products": lambda: wh.full_refresh(layers.dim_products(), "gold", "dim_products"),
+            "dim_customers": lambda: wh.full_refresh(layers.dim_customers(), "gold", "dim_customers", GOLD["dim_customers"]),
+            "dim_products": lambda: wh.full_refresh(layers.dim_products(), "gold", "dim_products", GOLD["dim_products"]),
         }
     )
     numbered = Layers(
@@ -178,7 +178,7 @@ def publish_gold(spark: SparkSession, source_dir: str, wh: Warehouse, rules: Rul
         silver_reader=lambda name: wh.read("silver", name),
         dimensions={name: wh.read("gold", name) for name in ("dim_customers", "dim_products")},
     )
-    wh.full_refresh(numbered.fact_sales(), "gold", "fact_sales")
+    wh.full_refresh(numbered.fact_sales(), "gold", "fact_sales", GOLD["fact_sales"])
     open_gold(wh)
     counts = [spark.table(v).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(v).alias("table_name"), "n_rows") for v in GOLD_VIEWS]
     out = counts[0]

@@ -259,10 +259,14 @@ def column_value_domains(layers: Layers) -> DataFrame:
 def silver_quality_report(layers: Layers) -> DataFrame:
     """The sixteen silver checks: ``(check, table_name, kind, n_rows, passed)``."""
     cust = layers.silver("crm_cust_info")
+    if not layers.reads_stored_silver:  # two checks use the newest versions; find these once
+        cust = cust.select("cst_id", "cst_key", "cst_marital_status").checkpoint()
     prd = layers.silver("crm_prd_info")
     demo = layers.silver("erp_cust_az12")
     loc = layers.silver("erp_loc_a101")
     cat = layers.silver("erp_px_cat_g1v2")
+    amounts = ("sls_sales", "sls_quantity", "sls_price")
+    amount_rule = {"sales_amount_consistent": (Q.amount_rule_broken(*amounts), amounts)}
     due_rule = {"due_date_plausible": Q.implausible_int_date(F.col("__raw_due"), MIN_INT_DATE, MAX_INT_DATE)}
     order_rule = {
         "sales_dates_ordered": Q.dates_out_of_order(
@@ -274,12 +278,12 @@ def silver_quality_report(layers: Layers) -> DataFrame:
         sales = layers.silver("crm_sales_details")
         sales_rules = [
             Q.table_checks(raw_sales.withColumn("__raw_due", F.col("sls_due_dt")), "crm_sales_details", rules=due_rule),
-            Q.table_checks(sales, "crm_sales_details", rules=order_rule),
+            Q.table_checks(sales, "crm_sales_details", rules=order_rule, combinations=amount_rule),
         ]
     else:
-        # raw due date carried beside the cleaned columns: one scan for both sales rules
+        # raw due date carried beside the cleaned columns: one scan for all sales rules
         sales = silver_sales(raw_sales, layers.rules, carry=(F.col("sls_due_dt").alias("__raw_due"),))
-        sales_rules = [Q.table_checks(sales, "crm_sales_details", rules={**due_rule, **order_rule})]
+        sales_rules = [Q.table_checks(sales, "crm_sales_details", rules={**due_rule, **order_rule}, combinations=amount_rule)]
     rows = [
         Q.count_as_check(Q.find_bad_keys(cust, ["cst_id"]), "cust_id_unique", "crm_cust_info"),
         Q.table_checks(
@@ -300,11 +304,6 @@ def silver_quality_report(layers: Layers) -> DataFrame:
             domains={"prd_line_domain": "prd_line"},
         ),
         *sales_rules,
-        Q.count_as_check(
-            Q.check_amount_consistency(sales, "sls_sales", "sls_quantity", "sls_price"),
-            "sales_amount_consistent",
-            "crm_sales_details",
-        ),
         Q.count_as_check(
             Q.check_date_range(demo, "bdate", MIN_BIRTHDATE, layers.rules.as_of),
             "bdate_range",

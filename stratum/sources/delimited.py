@@ -6,11 +6,15 @@ would raise on a plain cast).  Records are split on LF only, so a CR inside a
 value (or ending the last field) is kept as data instead of ending the record;
 this keeps files splittable, unlike ``multiLine``.  In a file whose header line
 ends in CRLF, the CR before each LF is part of the line end and is dropped from
-the last field.
+the last field.  Every file loses its first line and no other, also where a data
+row repeats a header.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,15 +42,52 @@ def _typed(df: DataFrame, schema: T.StructType, date_format: str | None = None)
 _CSV_FIELD = r''',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'''
 
 
-def _lines(spark: SparkSession, path: str, line_sep: str) -> tuple[DataFrame, Column] | None:
-    """The lines below the header, and their text without the CR of a CRLF line end."""
+#: Files whose header lines are read at the same time.
+_OPEN_FILES = 16
+
+
+def _first_lines(spark: SparkSession, files: list[str], line_sep: str) -> list[str | None]:
+    """The first line of each file; None for an empty one."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+
+    def read(file: str) -> str | None:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        stream, codec = path.getFileSystem(conf).open(path), codecs.getCodec(path)
+        reader = jvm.org.apache.hadoop.util.LineReader(codec.createInputStream(stream) if codec else stream, conf, bytearray(line_sep.encode()))
+        try:
+            text = jvm.org.apache.hadoop.io.Text()
+            return text.toString().removeprefix("\ufeff") if reader.readLine(text) else None
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+        return list(pool.map(read, files))
+
+
+def _lines(spark: SparkSession, path: str, line_sep: str) -> DataFrame | None:
+    """All lines below the headers as ``value``, without the CR of a CRLF line end.
+
+    Lines that equal a header can't be told from it, nor from each other, so as many of them
+    are left out as there are files with that header. Counting them reads the text once more.
+    """
     lines = spark.read.option("lineSep", line_sep).text(path)
-    header = lines.first()
-    if header is None:
+    files = lines.inputFiles()
+    headers = {file: line for file, line in zip(files, _first_lines(spark, files, line_sep)) if line is not None}
+    if not headers:
         return None
-    crlf = line_sep == "\n" and header[0].endswith("\r")
-    text = F.regexp_replace("value", r"\r\z", "") if crlf else F.col("value")
-    return lines.where(F.col("value") != header[0]), text
+    crlf = [file for file, line in headers.items() if line_sep == "\n" and line.endswith("\r")]
+    in_crlf = F.lit(bool(crlf)) if len(crlf) in (0, len(headers)) else F.input_file_name().isin(crlf)
+    lines = lines.select("value", in_crlf.alias("crlf"))
+    known = Counter((line, file in set(crlf)) for file, line in headers.items())
+    left_out = spark.createDataFrame([(line, end, n) for (line, end), n in known.items()], "value string, crlf boolean, files long")
+    is_header = F.col("value").isin(list({line for line, _ in known}))
+    repeated = (
+        lines.where(is_header).groupBy("value", "crlf").agg(F.count("*").alias("n")).join(F.broadcast(left_out), ["value", "crlf"], "left")
+        .select("value", F.explode(F.array_repeat("crlf", (F.col("n") - F.coalesce("files", F.lit(0))).cast("int"))).alias("crlf"))
+    )
+    below = lines.where(~is_header).unionByName(repeated)
+    return below.select(F.when(F.col("crlf"), F.regexp_replace("value", r"\r\z", "")).otherwise(F.col("value")).alias("value"))
 
 
 def load_csv(
@@ -63,11 +104,10 @@ def load_csv(
     unquoted, and an empty field as empty text. Fields are cut out here because Spark's
     reader of delimited text does not tell quoted values from unquoted ones.
     """
-    found = _lines(spark, path, line_sep)
-    if found is None:
+    lines = _lines(spark, path, line_sep)
+    if lines is None:
         return spark.createDataFrame([], schema)
-    lines, text = found
-    fields = lines.where(text != "").select(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_CSV_FIELD), F.lit(1)).alias("f"))
+    fields = lines.where("value <> ''").select(F.regexp_extract_all(F.concat(F.lit(","), "value"), F.lit(_CSV_FIELD), F.lit(1)).alias("f"))
 
     def value(i: int) -> Column:
         field = F.get("f", F.lit(i))
@@ -94,11 +134,10 @@ def load_tsv(
     text drops lines that hold nothing but tabs and spaces, which are rows of NULLs.
     Lines without any character are no rows.
     """
-    found = _lines(spark, path, line_sep)
-    if found is None:
+    lines = _lines(spark, path, line_sep)
+    if lines is None:
         return spark.createDataFrame([], schema)
-    lines, text = found
-    fields = lines.select(F.split(text, "\t").alias("f")).where(F.size("f") > (0 if len(schema) == 1 else 1))
+    fields = lines.select(F.split("value", "\t").alias("f")).where(F.size("f") > (0 if len(schema) == 1 else 1))
     nulls = ["", *([] if null_value is None else [null_value])]
     field = [F.get("f", F.lit(i)) for i in range(len(schema))]
     raw = fields.select(*(F.when(~f.isin(nulls), f).alias(n) for f, n in zip(field, schema.names)))

@@ -165,8 +165,10 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def logged_load(wh: Warehouse, df: DataFrame, layer: str, table: str, log_rows: list) -> int | None:
-    """Full-refresh ``table`` with ``df``, counting rows while writing, and record the outcome.
+def logged_load(
+    wh: Warehouse, df: DataFrame, layer: str, table: str, log_rows: list, schema: StructType | None = None
+) -> int | None:
+    """Full-refresh ``table`` with ``df`` (under ``schema``, if given), counting rows while writing, and record the outcome.
 
     Appends ``(table, time, 'SUCCESS' | 'FAILED', message)`` to ``log_rows`` and
     returns the row count (None when the load failed; the error is re-raised).
@@ -175,7 +177,7 @@ def logged_load(wh: Warehouse, df: DataFrame, layer: str, table: str, log_rows:
 
     obs = Observation(f"load_{layer}_{table}_{uuid.uuid4().hex[:8]}")
     try:
-        wh.full_refresh(df.observe(obs, F.count(F.lit(1)).alias("n")), layer, table)
+        wh.full_refresh(df.observe(obs, F.count(F.lit(1)).alias("n")), layer, table, schema)
         n = int(obs.get["n"])
         log_rows.append((table, dt.datetime.now().replace(microsecond=0), "SUCCESS", f"{n} rows loaded"))
         return n

@@ -58,6 +58,25 @@ def test_salted_join_equals_broadcast_join_with_hot_and_null_keys(spark):
     assert sum(got.values()) == 3000 + 1000
 
 
+def test_a_key_repeated_in_the_lookup_is_spread(spark):
+    # one key holds a tenth of the lookup rows
+    left_df = spark.createDataFrame([(i, i % 50 if i % 9 else None) for i in range(400)], "id int, k int")
+    right_df = spark.range(5000).selectExpr("int(IF(id % 10 = 0, 7, id)) AS rk", "id AS v")
+    broadcast = left_join_checked(left_df, right_df, "k", "rk")
+    spread = left_join_checked(left_df, right_df, "k", "rk", broadcast_rows=0, salt_buckets=16)
+    assert _join_rows(broadcast) == _join_rows(spread)
+    with_key = joins._join_repeated(left_df.where("k = 7"), right_df.where("rk = 7"), "k", "rk", 16)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tasks = [r["count"] for r in with_key.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(tasks) > 3 and max(tasks) < sum(tasks) / 2
+
+
 def test_salted_join_with_condition_keeps_unmatched_rows_once(spark):
     left_df = spark.createDataFrame([(1, "a", 5), (2, "a", 50), (3, "b", 1), (4, None, 1)], "id int, k string, d int")
     right_df = spark.createDataFrame([("a", 0, 10), ("a", 11, None), ("c", 0, 9)], "rk string, lo int, hi int")

@@ -15,7 +15,7 @@ from stratum.plans import pipelines as P
 from stratum.plans import reports as R
 from stratum.plans import silver as S
 from stratum.plans.layers import Layers
-from stratum.schemas import RAW, TEXT_DATES
+from stratum.schemas import BRONZE, GOLD, RAW, SILVER, TEXT_DATES
 from stratum.sources.delimited import load_csv, load_tsv
 from stratum.sources.extracts import read_extract
 from stratum.sources.storage import Warehouse, delete_where, retype_columns, update_where
@@ -268,6 +268,37 @@ def test_crlf_files_keep_their_last_column(spark, tmp_path):
         assert [tuple(r) for r in rows_.collect()] == [(1, dt.date(2023, 1, 5)), (2, dt.date(2023, 1, 6))]
 
 
+def test_each_file_loses_its_first_line_only(spark, tmp_path):
+    # Made-up files of one folder: both line ends, different headers, rows that repeat a header, an empty file.
+    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.StringType())])
+    for end, sep, load in (("csv", ",", load_csv), ("tsv", "\t", load_tsv)):
+        folder = tmp_path / end
+        folder.mkdir()
+        files = [b"a,b\n1,x\na,b\na,b\n", b"a,b\r\n2,x\r\na,b\r\n", b"b,a\n3,x\na,b\n1,x\r\n", b"a,b\n", b""]
+        for k, text in enumerate(files):
+            (folder / f"{k} part.{end}").write_bytes(text.replace(b",", sep.encode()))
+        got = sorted(tuple(r) for r in load(spark, str(folder), schema).collect())
+        assert got == [("1", "x"), ("1", "x\r"), ("2", "x"), ("3", "x")] + [("a", "b")] * 4
+
+
+def test_stored_tables_have_their_declared_types(spark, sf001, monkeypatch):
+    wh = fresh(spark)
+    typer = P.B.TYPERS["crm_prd_info"]
+    monkeypatch.setitem(P.B.TYPERS, "crm_prd_info", lambda df: typer(df).withColumn("prd_cost", F.col("prd_cost").cast("string")))
+    P.load_bronze(spark, sf001, wh).collect()
+    P.load_silver(spark, wh).collect()
+    P.publish_gold(spark, sf001, wh).collect()
+    for layer, tables in (("bronze", BRONZE), ("silver", SILVER), ("gold", GOLD)):
+        for name, schema in tables.items():
+            assert [(f.name, f.dataType) for f in wh.read(layer, name).schema] == [(f.name, f.dataType) for f in schema], name
+
+
+def test_silver_report_scans_sales_once(spark, sf001):
+    report = R.silver_quality_report(Layers.from_extracts(spark, sf001))
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sls_sales#") and plan.count("Relation [sls_ord_num") == 1 and "Relation [cst_id" not in plan
+
+
 def test_bronze_customers_are_written_once(spark, odd):
     wh = fresh(spark)
     counts = {r.table_name: (r.rows_loaded, r.rows_kept) for r in P.load_bronze(spark, odd, wh).collect()}
