@@ -18,7 +18,9 @@ from stratum.operators.quality import preview, table_row_counts
 from stratum.plans import analytics as A
 from stratum.plans import behaviour
 from stratum.plans import bronze as B
+from stratum.plans import discovery
 from stratum.plans import pipelines as P
+from stratum.plans import quantiles
 from stratum.plans import reports as R
 from stratum.plans import silver as S
 from stratum.plans.layers import Layers
@@ -284,3 +286,12 @@ def gold_quality_report(spark, source_dir, warehouse=None) -> DataFrame:
     """Gold key-uniqueness and orphan checks, written as a report table."""
     wh = _wh(spark, warehouse)
     return wh.full_refresh(R.gold_quality_report(_layers(spark, source_dir)), "reports", "gold_quality")
+
+
+def foreign_key_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return discovery.foreign_key_candidates(_layers(spark, source_dir, at=_run_time()))
+
+
+def price_quantiles(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Monthly price summaries are stored first; the yearly quantiles come from these alone."""
+    return quantiles.yearly_prices(quantiles.store_price_summaries(_layers(spark, source_dir), _wh(spark, warehouse)))

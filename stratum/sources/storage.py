@@ -17,6 +17,7 @@ its own commit log.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -123,7 +124,7 @@ class Warehouse:
 
     # -- writes ----------------------------------------------------------------
     def full_refresh(
-        self, df: DataFrame, layer: str, table: str, schema: StructType | None = None
+        self, df: DataFrame, layer: str, table: str, schema: StructType | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Replace the table's rows with ``df`` (a new committed version) and return the stored table.
 
@@ -134,7 +135,7 @@ class Warehouse:
             df = df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
         versions = self._versions(layer, table)
         nxt = (versions[-1] + 1) if versions else 1
-        df.write.mode("errorifexists").parquet(f"{self.path(layer, table)}/v{nxt:06d}")
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{self.path(layer, table)}/v{nxt:06d}")
         return self.read(layer, table)
 
     def append_rows(self, df: DataFrame, layer: str, table: str) -> DataFrame:
@@ -144,8 +145,9 @@ class Warehouse:
         return self.read(layer, table)
 
     # -- reads -----------------------------------------------------------------
-    def read(self, layer: str, table: str) -> DataFrame:
-        v = self.current_version(layer, table)
+    def read(self, layer: str, table: str, version: int | None = None) -> DataFrame:
+        """The table as it is, or as it was in an earlier version."""
+        v = self.current_version(layer, table) if version is None else version
         parts = []
         if v is not None:
             parts.append(self.spark.read.parquet(f"{self.path(layer, table)}/v{v:06d}"))
