@@ -44,7 +44,7 @@ def link_records(records: DataFrame, people: DataFrame, record_id: str, person_i
     patterns = lambda df: {tuple(r)[:-1]: r["n"] for r in df.groupBy(*_LEVELS).agg(F.count(F.lit(1)).alias("n")).collect()}  # a few hundred at most
     weights = learn_weights(patterns(pairs), patterns(by_chance), 1 / slots)
     odds = F.lit(1 / slots)
-    for level, own in weights.items():
+    for level, own in ((level, own) for level, own in weights.items() if own):
         known = F.create_map(*(x for value, weight in own.items() for x in (F.lit(value), F.lit(weight))))
         odds = odds * F.coalesce(known[F.col(level)], F.lit(1.0))
     scored = pairs.select("record", "person", odds.alias("odds"))
