@@ -65,7 +65,7 @@ def judge_documents(
     max_share: float = MAX_SHARE,
     many_documents: int = MANY_DOCUMENTS,
 ) -> DataFrame:
-    """Per row: the id column, the statistics above, ``n_boilerplate_words``, ``base_failed`` and ``kept``.
+    """Per row: the id column, the statistics above, ``base_failed``, ``kept`` and ``n_boilerplate_words``.
 
     Lines are compared in lower case with single spaces. A line found in more than
     ``min_documents`` documents of a host, and in more than ``max_share`` of them or more than
@@ -94,7 +94,10 @@ def judge_documents(
         .withColumn("n_boilerplate_words", F.coalesce("n_boilerplate_words", F.lit(0)))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("n_boilerplate_words") <= MAX_REMOVED * F.col("n_words")))
-        .withColumnRenamed("id", id_col)
+        .select(
+            F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+            "base_failed", "kept", "n_boilerplate_words",
+        )
     )
 
 
