@@ -1,10 +1,12 @@
 """Recognition of license notices by their words, in texts of any layout.
 
 A notice counts as found where nearly all words of a template follow in order with few others
-between them; line breaks, comment marks and punctuation do not matter. A count of the
-template's rarer words rules out the places where that is impossible, and only those. Where
-several templates explain the same words, the ones that match equally well are ordered by how
-much they help to compress the passage as a raw dictionary.
+between them; line breaks, comment marks and punctuation do not matter. Short notices must hold
+every word that names the license or its version, and no other license's name. A count of the
+template's rarer words rules out the places where that is impossible, and only those.
+
+Where several templates explain the same words, each compresses the passage as a raw zstandard
+dictionary. The one that saves most wins, and its exact differences in wording are reported.
 """
 
 from __future__ import annotations
@@ -31,7 +33,9 @@ def _gnu(license_name: str, version: str) -> str:
     )
 
 
-def _creative_commons(code: str, name: str) -> list[str]:
+def _creative_commons(code: str, name: str, version: str = "4.0") -> list[str]:
+    if version != "4.0":
+        return [f"Licensed under CC {code} {version}", f"licensed under a Creative Commons {name} {version} Unported License"]
     return [
         f"Licensed under CC {code} 4.0",
         f"This work is licensed under a Creative Commons {name} 4.0 International License",
@@ -40,11 +44,26 @@ def _creative_commons(code: str, name: str) -> list[str]:
     ]
 
 
+#: Endings of the Creative Commons licenses before version 4.0, by the ending of their identifier.
+_OLDER_TERMS = {
+    "": "",
+    "-SA": "-ShareAlike",
+    "-ND": "-NoDerivs",
+    "-NC": "-NonCommercial",
+    "-NC-SA": "-NonCommercial-ShareAlike",
+    "-NC-ND": "-NonCommercial-NoDerivs",
+}
 #: Short notices, file headers and titles in common use, by SPDX identifier; a license may have several wordings.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "Apache License Version 2.0, January 2004"],
+    "Apache-1.1": ["The Apache Software License, Version 1.1", "Licensed under the Apache License, Version 1.1"],
     "MIT": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license that can be found in the LICENSE file"],
+    "GPL-1.0": [
+        "This work is licensed under the GNU General Public License, version 1",
+        _gnu("General Public License", "1"),
+        "GNU GENERAL PUBLIC LICENSE Version 1, February 1989",
+    ],
     "GPL-2.0": [
         "This work is licensed under the GNU General Public License, version 2",
         _gnu("General Public License", "2"),
@@ -57,9 +76,15 @@ NOTICES = {
         _gnu("General Public License", "3"),
         "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
     ],
+    "LGPL-2.0": [
+        "This work is licensed under the GNU Library General Public License, version 2",
+        _gnu("Library General Public License", "2"),
+        "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+    ],
     "LGPL-2.1": [_gnu("Lesser General Public License", "2.1"), "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"],
     "LGPL-3.0": [_gnu("Lesser General Public License", "3"), "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
     "AGPL-3.0": [_gnu("Affero General Public License", "3"), "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"],
+    "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1", "Mozilla Public License Version 1.1"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"],
     "EPL-2.0": [
         "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
@@ -73,16 +98,29 @@ NOTICES = {
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
     "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    **{
+        f"CC-BY{code}-{version}": _creative_commons(f"BY{code}", f"Attribution{name}", version)
+        for version in ("2.0", "2.5", "3.0")
+        for code, name in _OLDER_TERMS.items()
+    },
     "LicenseRef-All-Rights-Reserved": ["All rights reserved"],
 }
 #: Share of a template's words that must be there.
 LEAST_WORDS = 0.85
+#: Templates with fewer words are notices that refer to a license by name; longer ones are its terms.
+TERMS_WORDS = 60
+#: Words that tell one license from another, besides all words with a digit and Creative Commons' "attribution-...".
+NAMES = frozenset("affero apache boost bsd-style eclipse lesser library mit mit-style mozilla".split())
 #: Words too common to tell where a notice may be.
 COMMON = frozenset("a an and any are as at be by for from in is it not of on or that the this to with you your".split())
 
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
 
+def _is_name(word: str) -> bool:
+    return word in NAMES or word.startswith("attribution")
+
+
 def license_texts() -> dict[str, str]:
     """Terms of the common licenses by SPDX identifier, from the files beside this module."""
     files = resources.files("stratum.llm").joinpath("license_texts").iterdir()
@@ -116,17 +154,21 @@ class Template:
 
     def __init__(self, name: str, text: str, numbers: dict[str, int]):
         self.name, self.words = name, [w.lower() for w in _WORD.findall(text)]
-        codes = [numbers.setdefault(w, len(numbers) + 1) for w in self.words]
+        codes = [numbers[w] for w in self.words]
         size = len(codes)
         self.all = (1 << size) - 1
         self.spare = int((1 - LEAST_WORDS) * size + 1e-9)
         #: Words that a notice may take up, others between its own included.
-        self.span = size + 10 + size // 4
+        self.span = size + size // 4
         self.forward: dict[int, int] = {}
         self.backward: dict[int, int] = {}
         for k, code in enumerate(codes):
             self.forward[code] = self.forward.get(code, 0) | 1 << k
             self.backward[code] = self.backward.get(code, 0) | 1 << size - 1 - k
+        refers = size < TERMS_WORDS
+        #: Codes that a notice must have, and names of other licenses that it must not have.
+        self.needed = {c for c, w in zip(codes, self.words) if refers and (_is_name(w) or any(x.isdigit() for x in w))}
+        self.foreign = {c for w, c in numbers.items() if refers and _is_name(w)} - set(codes)
         rare = [c for c, w in zip(codes, self.words) if w not in COMMON]
         self.marks = rare if len(rare) > self.spare else codes
         raw = zstandard.ZstdCompressionDict(text.lower().encode().ljust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -166,8 +208,12 @@ class Template:
             found = self.read(codes[low:high], self.forward, size)
             stop = low + found[1]
             first = stop - self.read(codes[low:stop][::-1], self.backward, found[0])[1]
-            yield first, stop
-            start = stop
+            here = set(codes[first:stop])
+            if self.needed <= here and not self.foreign & here:
+                yield first, stop
+                start = stop
+            else:
+                start = first + 1
 
     def pairs(self, codes: list[int]) -> dict[int, int]:
         """Places of the template's words that are there, each with its place in ``codes``."""
@@ -190,7 +236,8 @@ class Template:
 @lru_cache(maxsize=4)
 def _templates(wordings: tuple) -> tuple[dict[str, int], list[Template], np.ndarray]:
     """Numbers of all words in the wordings, the templates, and which numbers are marks of each."""
-    numbers: dict[str, int] = {}
+    words = sorted({w.lower() for _, text in wordings for w in _WORD.findall(text)} | NAMES)
+    numbers = {w: k for k, w in enumerate(words, 1)}
     templates = [Template(name, text, numbers) for name, text in wordings]
     marks = np.zeros((len(templates), len(numbers) + 1), bool)
     for k, template in enumerate(templates):
@@ -240,8 +287,8 @@ def _scan(batches: Iterator[pa.RecordBatch], wordings: tuple, schema: StructType
 def _best(text: str, found: list[tuple[Template, int, list[int]]]) -> list[tuple[str, int, float, float, list[str]]]:
     """License, position, reduction, share and differences of a text's notices, in the text's order.
 
-    Of several templates that match mostly the same words, the one with the most of them
-    counts, then the one with the fewest differences, then the one that saves most.
+    Of several templates that match mostly the same words, the one that saves most bytes
+    counts, then the one with the most of these words, then the one with the fewest differences.
     """
     spans = [m.span() for m in _WORD.finditer(text)]
     ranked = []
@@ -250,15 +297,15 @@ def _best(text: str, found: list[tuple[Template, int, list[int]]]) -> list[tuple
         position = spans[start][0]
         raw = text[position : spans[start + len(codes) - 1][1]].lower().encode()
         alone = len(zstandard.ZstdCompressor(level=9, write_content_size=False).compress(raw))
-        reduction = 1 - len(template.compressor.compress(raw)) / alone
+        saved = alone - len(template.compressor.compress(raw))
         share = len(pairs) / len(template.words)
         missing = [f"-{w}" for i, w in enumerate(template.words) if i not in pairs]
         at = {start + j for j in pairs.values()}
-        ranked.append((-len(pairs), -share, -reduction, template.name, position, at, missing))
+        ranked.append((-saved, -len(pairs), -share, template.name, position, saved / alone, at, missing))
     taken: set[int] = set()
     result = []
-    for _, share, reduction, name, position, at, missing in sorted(ranked, key=lambda x: x[:5]):
+    for _, _, share, name, position, reduction, at, missing in sorted(ranked, key=lambda x: x[:5]):
         if 2 * len(at & taken) <= len(at):
             taken |= at
-            result.append((name, position, -reduction, -share, missing))
+            result.append((name, position, reduction, -share, missing))
     return sorted(result, key=lambda x: x[1])

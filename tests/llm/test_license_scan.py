@@ -69,6 +69,36 @@ def test_changed_wording_is_reported(spark):
     assert (row["license"], row["position"], row["differences"]) == ("GPL-3.0", 0, ["-general"])
 
 
+def test_older_versions_and_relatives_keep_their_names(spark):
+    known = [
+        ("LGPL-2.0", "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Library General Public License as published by the Free Software Foundation; either\nversion 2 of the License, or (at your option) any later version."),
+        ("LGPL-2.0", "This work is licensed under the GNU Library General Public License, version 2"),
+        ("GPL-1.0", "This work is licensed under the GNU General Public License, version 1."),
+        ("GPL-1.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 1, or (at your option) any later version."),
+        ("CC-BY-3.0", "This work is licensed under a Creative Commons Attribution 3.0 Unported License."),
+        ("CC-BY-SA-2.5", "licensed under a Creative Commons Attribution-ShareAlike 2.5 License"),
+        ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+        ("Apache-1.1", "Licensed under the Apache License, Version 1.1"),
+        ("Apache-1.1", "/* The Apache Software License,\n * Version 1.1 */"),
+        ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    ]
+    docs = spark.createDataFrame([(k, f"Some words. {text} More of them.") for k, (_, text) in enumerate(known)], "doc_id long, text string")
+    got = sorted((r["doc_id"], r["license"]) for r in scan_licenses(docs).collect())
+    assert got == [(k, name) for k, (name, _) in enumerate(known)]
+
+
+def test_prose_with_the_words_of_a_notice(spark):
+    texts = [
+        "The album was released in 2010 under the label of an MIT graduate who holds a license.",
+        "All members have voting rights and the front seats are reserved for guests.",
+        "Licensed under the Apache License, Version 7.0",
+        "Use of this source code is governed by an MIT-style license that can be found in the LICENSE file",
+        "This work is licensed under the GNU Affero Public License, version 2",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert scan_licenses(docs).collect() == []
+
+
 def test_other_texts(spark):
     rows = [(1, None), (2, ""), (3, "A driving licence is needed to drive on public roads here."), (None, "All rights reserved"), (None, "All rights reserved")]
     got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
