@@ -65,47 +65,57 @@ def judge_documents(
     max_share: float = MAX_SHARE,
     many_documents: int = MANY_DOCUMENTS,
 ) -> DataFrame:
-    """Per row: the id column, the statistics above, ``base_failed``, ``kept`` and ``n_boilerplate_words``.
+    """Per row: the id column, the statistics above, ``base_failed``, ``kept``, ``n_boilerplate_words`` and ``clean_text``.
 
     Lines are compared in lower case with single spaces. A line found in more than
     ``min_documents`` documents of a host, and in more than ``max_share`` of them or more than
-    ``many_documents``, is boilerplate there; equal texts count as one document. A document fails the base rules if it has fewer than 50 words or more
-    than half of them repeat; it is kept if it passes and is not depleted. Rows without a host
-    share one. Repeated rows are judged each.
+    ``many_documents``, is boilerplate there; equal texts count as one document. ``clean_text``
+    is the text without these lines, NULL for NULL.
+
+    A document fails the base rules if it has fewer than 50 words or more than half of them
+    repeat; it is kept if it passes and its clean text still has enough of its words. Rows
+    without a host share one. Repeated rows are judged each.
     """
     rows = docs.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), F.col(text_col).alias("text")
     )
-    frequent = frequent_lines(rows, min_documents, max_share, many_documents)
-    lines = rows.select("id", F.xxhash64("text").alias("sign"), "host", F.explode(_lines("text")).alias("line"))
-    lines = lines.select("id", "sign", "host", F.xxhash64("line").alias("line"), _word_count("line").alias("n"))
-    removed = lines.join(frequent, ["host", "line"]).groupBy(F.col("id").alias("other"), F.col("sign").alias("other_sign"))
-    removed = removed.agg(F.sum("n").alias("n"))
-    # Equal rows meet in one group; each has its own part of the sum.
-    stats = text_statistics(rows.withColumn("sign", F.xxhash64("text"))).drop("text")
-    same = stats.groupBy(F.col("id").alias("other"), F.col("sign").alias("other_sign")).agg(F.count("*").alias("rows"))
-    stats = stats.drop("host")
-    parts = removed.join(same, removed["other"].eqNullSafe(same["other"]) & (removed["other_sign"] == same["other_sign"]))
-    parts = parts.select(removed["other"], removed["other_sign"], (F.col("n") / F.col("rows")).cast("long").alias("n_boilerplate_words"))
-    joined = stats.join(parts, stats["id"].eqNullSafe(parts["other"]) & (stats["sign"] == parts["other_sign"]), "left")
+    cleaned = remove_lines(rows, frequent_lines(rows, min_documents, max_share, many_documents))
+    left = F.when(F.col("changed"), F.size(words_of(F.col("clean_text")))).otherwise(F.col("n_words"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (
-        joined.drop("other", "other_sign", "sign")
-        .withColumn("n_boilerplate_words", F.coalesce("n_boilerplate_words", F.lit(0)))
+        text_statistics(cleaned)
+        .withColumn("n_boilerplate_words", F.col("n_words") - left)
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("n_boilerplate_words") <= MAX_REMOVED * F.col("n_words")))
         .select(
             F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-            "base_failed", "kept", "n_boilerplate_words",
+            "base_failed", "kept", "n_boilerplate_words", "clean_text",
         )
     )
 
 
+def remove_lines(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``clean_text``, the text without its host's ``lines``, and ``changed``, whether it had any.
+
+    Their places are looked up once for all copies of a text on a host.
+    """
+    rows = rows.withColumn("sign", F.xxhash64("text"))
+    each = rows.select("host", "sign", _line_hashes("text").alias("hashes")).dropDuplicates(["host", "sign"])
+    places = each.select("host", "sign", F.posexplode("hashes").alias("place", "line")).where("line IS NOT NULL")
+    removed = places.join(lines, ["host", "line"]).groupBy("host", "sign").agg(F.collect_list("place").alias("removed"))
+    found = rows.join(removed, ["host", "sign"], "left").withColumn("changed", F.col("removed").isNotNull())
+    found = found.withColumn("all", F.when(F.col("changed"), F.split("text", "\n")))
+    # The array is read twice, so Spark splits the text once and not for every line.
+    left = F.array_except(F.sequence(F.lit(0), F.size("all") - 1), F.col("removed"))
+    clean = F.array_join(F.transform(left, lambda k: F.get("all", k)), "\n")
+    return found.withColumn("clean_text", F.when(F.col("changed"), clean).otherwise(F.col("text"))).drop("all", "removed", "sign")
+
+
 def frequent_lines(
     rows: DataFrame, min_documents: int = MIN_DOCUMENTS, max_share: float = MAX_SHARE, many_documents: int = MANY_DOCUMENTS
 ) -> DataFrame:
     """``host`` and hashed ``line`` of all boilerplate lines of rows with ``host`` and ``text``."""
-    lines = F.array_distinct(F.transform(_lines("text"), lambda x: F.xxhash64(x)))
+    lines = F.array_distinct(F.array_compact(_line_hashes("text")))
     # Copies of one document would make all its lines look shared.
     each = rows.select("host", F.xxhash64("text").alias("sign"), lines.alias("lines")).dropDuplicates(["host", "sign"])
     counts = each.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
@@ -114,12 +124,6 @@ def frequent_lines(
     return counts.where(F.col("n") > min_documents).join(sizes, "host").where(often).select("host", "line")
 
 
-def without_lines(text: Column, lines: Column) -> Column:
-    """``text`` without the lines whose hashes are in the array ``lines``."""
-    kept = F.filter(F.split(text, "\n"), lambda x: ~F.array_contains(lines, F.xxhash64(_normal(x))))
-    return F.array_join(kept, "\n")
-
-
 def words_of(text: Column) -> Column:
     return F.filter(F.split(text, SPACE + "+"), lambda x: x != "")
 
@@ -128,9 +132,7 @@ def _normal(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), SPACE + "+", " "))
 
 
-def _lines(text: str) -> Column:
-    return F.filter(F.transform(F.split(text, "\n"), _normal), lambda x: x != "")
-
-
-def _word_count(line: str) -> Column:
-    return F.length(line) - F.length(F.replace(F.col(line), F.lit(" "))) + 1
+def _line_hashes(text: str) -> Column:
+    """A hash of each line's words, NULL for lines without any."""
+    lines = F.transform(F.split(text, "\n"), _normal)
+    return F.transform(lines, lambda x: F.when(x != "", F.xxhash64(x)))

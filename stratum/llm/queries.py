@@ -38,7 +38,7 @@ def tokenizer_file(name: str) -> str:
 
 def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Statistics of every document, and whether the base rules and its share of boilerplate let it pass."""
-    return line_frequency.judge_documents(table(spark, source_dir, "documents"))
+    return line_frequency.judge_documents(table(spark, source_dir, "documents")).drop("clean_text")
 
 
 def substring_dedup(spark: SparkSession, source_dir: str) -> DataFrame:

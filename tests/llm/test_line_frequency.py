@@ -3,9 +3,7 @@
 import random
 import re
 
-from pyspark.sql import functions as F
-
-from stratum.llm.line_frequency import frequent_lines, judge_documents, text_statistics, without_lines
+from stratum.llm.line_frequency import frequent_lines, judge_documents, text_statistics
 
 
 def expected(text):
@@ -38,10 +36,34 @@ def test_boilerplate(spark):
     verdicts = sorted(((r["doc_id"], r["n_boilerplate_words"], r["kept"]) for r in got.collect()), key=str)
     own_words = [(k, 84, True) for k in range(20)] + [(100, 84, False)] * 2 + [(101, 84, False), (102, 84, False), (200, 0, True)]
     assert verdicts == sorted(own_words + [(201, 0, False), (202, 0, False), (None, 0, True)], key=str)
-    hosts = docs.select(F.col("source").alias("host"), "text", "doc_id")
-    lines = frequent_lines(hosts, 10, 0.5).groupBy("host").agg(F.collect_list("line").alias("lines"))
-    left = hosts.join(lines, "host").where("doc_id = 3").select(without_lines(F.col("text"), F.col("lines"))).first()[0]
-    assert left == rows[3][1].split("\n")[1]
+    texts = {r["doc_id"]: r["clean_text"] for r in got.collect()}
+    assert texts[3] == rows[3][1].split("\n")[1] and texts[200] == rows[23][1]
+    assert texts[201] is None and texts[202] == ""
+
+
+def test_random_hosts_against_plain_python(spark):
+    rng = random.Random(6)
+    shared = [" ".join(f"{c}{k}" for k in range(rng.randint(1, 40))) for c in "abcdefgh"] + ["", "  "]
+    rows = []
+    for k in range(300):
+        own = [" ".join(f"w{k}x{n}x{i}" for i in range(rng.randint(1, 40))) for n in range(2)]
+        lines = own + rng.sample(shared, rng.randint(0, 8)) + rng.choices(shared, k=1)
+        rng.shuffle(lines)
+        rows.append((k, "\n".join(x.upper() if rng.random() < 0.3 else x for x in lines), rng.choice("xyz")))
+    rows += [(1000 + k, text, host) for k, text, host in rows[:40]]
+    normal = lambda line: " ".join(line.lower().split())
+    wanted = {}
+    for doc, text, host in rows:
+        texts = {t for _, t, h in rows if h == host}
+        often = lambda x: sum(x in map(normal, t.split("\n")) for t in texts) > max(30, 0.3 * len(texts))
+        clean = "\n".join(x for x in text.split("\n") if not (normal(x) and often(normal(x))))
+        n_words, _, _, _, repeated = expected(text)
+        left = len(clean.split())
+        wanted[doc] = (clean, n_words - left, n_words >= 50 and 2 * repeated <= n_words and n_words - left <= 0.7 * n_words)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = judge_documents(docs, min_documents=30, max_share=0.3).collect()
+    assert {r["doc_id"]: (r["clean_text"], r["n_boilerplate_words"], r["kept"]) for r in got} == wanted
+    assert len(got) == len(rows) and len({kept for *_, kept in wanted.values()}) == 2
 
 
 def test_boilerplate_of_small_and_large_hosts(spark):
