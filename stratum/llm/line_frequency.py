@@ -79,13 +79,10 @@ def judge_documents(
     rows = docs.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), F.col(text_col).alias("text")
     )
-    cleaned = remove_lines(rows, frequent_lines(rows, min_documents, max_share, many_documents))
-    left = F.when(F.col("changed"), F.size(words_of(F.col("clean_text")))).otherwise(F.col("n_words"))
+    judged = remove_lines(text_statistics(rows), frequent_lines(rows, min_documents, max_share, many_documents))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (
-        text_statistics(cleaned)
-        .withColumn("n_boilerplate_words", F.col("n_words") - left)
-        .withColumn("base_failed", failed)
+        judged.withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("n_boilerplate_words") <= MAX_REMOVED * F.col("n_words")))
         .select(
             F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -95,27 +92,34 @@ def judge_documents(
 
 
 def remove_lines(rows: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add ``clean_text``, the text without its host's ``lines``, and ``changed``, whether it had any.
+    """Add ``clean_text``, the text without its host's ``lines``, and ``n_boilerplate_words``, the words removed.
 
-    Their places are looked up once for all copies of a text on a host.
+    Their places are looked up once for all copies of a text on a host. Spark shuffles the
+    texts themselves only if ``clean_text`` is used.
     """
     rows = rows.withColumn("sign", F.xxhash64("text"))
-    each = rows.select("host", "sign", _line_hashes("text").alias("hashes")).dropDuplicates(["host", "sign"])
-    places = each.select("host", "sign", F.posexplode("hashes").alias("place", "line")).where("line IS NOT NULL")
-    removed = places.join(lines, ["host", "line"]).groupBy("host", "sign").agg(F.collect_list("place").alias("removed"))
-    found = rows.join(removed, ["host", "sign"], "left").withColumn("changed", F.col("removed").isNotNull())
-    found = found.withColumn("all", F.when(F.col("changed"), F.split("text", "\n")))
+    each = rows.select("host", "sign", _line_keys("text").alias("keys")).dropDuplicates(["host", "sign"])
+    places = each.select("host", "sign", F.posexplode("keys").alias("place", "key")).where("key IS NOT NULL")
+    places = places.select("host", "sign", "place", "key.*").join(lines, ["host", "line"])
+    removed = places.groupBy("host", "sign").agg(F.sum("n").alias("n_removed"), F.collect_list("place").alias("removed"))
+    found = rows.join(removed, ["host", "sign"], "left")
+    found = found.withColumn("all", F.when(F.col("removed").isNotNull(), F.split("text", "\n")))
     # The array is read twice, so Spark splits the text once and not for every line.
     left = F.array_except(F.sequence(F.lit(0), F.size("all") - 1), F.col("removed"))
     clean = F.array_join(F.transform(left, lambda k: F.get("all", k)), "\n")
-    return found.withColumn("clean_text", F.when(F.col("changed"), clean).otherwise(F.col("text"))).drop("all", "removed", "sign")
+    return found.withColumns(
+        {
+            "clean_text": F.when(F.col("removed").isNotNull(), clean).otherwise(F.col("text")),
+            "n_boilerplate_words": F.coalesce("n_removed", F.lit(0)).cast("long"),
+        }
+    ).drop("all", "removed", "n_removed", "sign")
 
 
 def frequent_lines(
     rows: DataFrame, min_documents: int = MIN_DOCUMENTS, max_share: float = MAX_SHARE, many_documents: int = MANY_DOCUMENTS
 ) -> DataFrame:
     """``host`` and hashed ``line`` of all boilerplate lines of rows with ``host`` and ``text``."""
-    lines = F.array_distinct(F.array_compact(_line_hashes("text")))
+    lines = F.array_distinct(F.array_compact(F.transform(_line_keys("text"), lambda x: x["line"])))
     # Copies of one document would make all its lines look shared.
     each = rows.select("host", F.xxhash64("text").alias("sign"), lines.alias("lines")).dropDuplicates(["host", "sign"])
     counts = each.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
@@ -132,7 +136,8 @@ def _normal(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), SPACE + "+", " "))
 
 
-def _line_hashes(text: str) -> Column:
-    """A hash of each line's words, NULL for lines without any."""
-    lines = F.transform(F.split(text, "\n"), _normal)
-    return F.transform(lines, lambda x: F.when(x != "", F.xxhash64(x)))
+def _line_keys(text: str) -> Column:
+    """Per line a hash of its words, ``line``, and their number, ``n``; NULL for lines without any."""
+    n_words = lambda x: F.length(x) - F.length(F.replace(x, F.lit(" "))) + 1
+    key = lambda x: F.struct(F.xxhash64(x).alias("line"), n_words(x).alias("n"))
+    return F.transform(F.transform(F.split(text, "\n"), _normal), lambda x: F.when(x != "", key(x)))
