@@ -18,10 +18,12 @@ from stratum.operators.quality import preview, table_row_counts
 from stratum.plans import analytics as A
 from stratum.plans import behaviour
 from stratum.plans import bronze as B
+from stratum.plans import deltas
 from stratum.plans import discovery
 from stratum.plans import pipelines as P
 from stratum.plans import quantiles
 from stratum.plans import reports as R
+from stratum.plans import sequences
 from stratum.plans import silver as S
 from stratum.plans.layers import Layers
 from stratum.rules import DEFAULT, HAND_RUN, SCRIPTED
@@ -238,6 +240,7 @@ product_margin_by_year = _report(behaviour.product_margin_by_year)
 products_bought_together = _report(behaviour.products_bought_together)
 customer_retention = _report(behaviour.customer_retention)
 customer_rfm_scores = _report(behaviour.customer_rfm_scores)
+purchase_sequences = _report(sequences.purchase_sequences)
 
 # -- checks and audits ----------------------------------------------------------------
 duplicate_customer_ids = _report(R.duplicate_customer_ids)
@@ -295,3 +298,8 @@ def foreign_key_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
 def price_quantiles(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Monthly price summaries are stored first; the yearly quantiles come from these alone."""
     return quantiles.yearly_prices(quantiles.store_price_summaries(_layers(spark, source_dir), _wh(spark, warehouse)))
+
+
+def sales_report_deltas(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Monthly product sales, stored as delivered and then corrected by the repaired lines alone."""
+    return deltas.corrected_totals(_layers(spark, source_dir), _wh(spark, warehouse))
