@@ -208,6 +208,13 @@ def test_hot_keys_are_looked_for_once_before_any_join(spark, monkeypatch):
     assert len(searched) == 1  # small dimensions are broadcast without a search
 
 
+def test_a_narrow_lookup_of_millions_of_rows_is_broadcast(spark):
+    keys = spark.createDataFrame([], "customer_id long, customer_key long")
+    assert joins.fits_broadcast(keys, 4_000_000) and not joins.fits_broadcast(keys, 6_000_000)
+    wide = spark.createDataFrame([], "customer_id long, first_name string, last_name string")
+    assert not joins.fits_broadcast(wide, 4_000_000)
+
+
 def test_hot_share_follows_the_partition_count(spark):
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     try:
