@@ -1,11 +1,12 @@
 """Physical plans: no Python in the hot path, pruned scans, partial limits and aggregates."""
 
 import contextlib
+import datetime as dt
 import io
 
 import pytest
 
-from stratum.plans import jobs
+from stratum.plans import gold, jobs
 
 
 def plan_text(df) -> str:
@@ -75,3 +76,21 @@ def test_null_filters_reach_the_scan(spark, sf001):
 def test_top_products_is_a_partial_top_n(spark, sf001):
     text = plan_text(jobs.top_products_by_revenue(spark, sf001))
     assert "TakeOrderedAndProject" in text or "Limit" in text
+
+
+def test_sales_lines_are_shuffled_once_with_millions_of_products_and_customers(spark):
+    day = dt.date(2024, 5, 1)
+    sales = spark.createDataFrame(
+        [("SO1", "P1", 7, day, day, day, 10, 1, 10), ("SO2", "P2", None, day, day, day, 20, 1, 20)],
+        "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date, sls_ship_dt date, "
+        "sls_due_dt date, sls_sales int, sls_quantity int, sls_price int",
+    )
+    products = spark.createDataFrame([(3, "P1")], "product_key bigint, product_number string")
+    customers = spark.createDataFrame([(4, 7)], "customer_key bigint, customer_id bigint")
+    fact = gold.fact_sales(sales, products, customers, products_rows=4_000_000, customers_rows=24_000_000)
+    plan = fact._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert len(joins) == 2
+    assert [("product" in j, "strategy=broadcast" in j) for j in sorted(joins, key=lambda j: "product" in j)] == [(False, False), (True, True)]
+    found = {(r.order_number, r.product_key, r.customer_key) for r in fact.collect()}
+    assert found == {("SO1", 3, 4), ("SO2", None, None)}
